@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import as_timestamp, flag_event, is_valid_timestamp, parse_time_text
@@ -88,3 +88,42 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: str = "event_id",
             .when(_changed([c for c in columns if c != key], "o", "n"), "updated"))
     return j.select(F.coalesce(F.col(f"o.{key}"), F.col(f"n.{key}")).alias(key),
                     kind.alias("change_type")).filter(F.col("change_type").isNotNull())
+
+
+def replay_daily_runs(logs: DataFrame, first_run: str, last_run: str,
+                      columns: Sequence[str] = HISTORY_COLUMNS,
+                      tracked: Sequence[str] = TRACKED) -> DataFrame:
+    """The history that merging one run per midnight from ``first_run`` to ``last_run`` gives.
+
+    Equal to applying :func:`scd2_merge` with :func:`landed_snapshot` at each
+    cutoff in turn, but computed in one pass: a landed copy becomes visible at
+    the first cutoff not before its landing and event time and stays visible;
+    each key's source row at a cutoff is its latest visible copy; a version
+    opens where the tracked flags differ from the previous state.  All windows
+    are per event id, so there is one shuffle and no hot key.
+    """
+    first, last = as_timestamp(first_run + " 00:00:00"), as_timestamp(last_run + " 00:00:00")
+    staged = logs.filter(F.col("event_id").isNotNull()).withColumns({
+        "event_time": parse_time_text("event_time"),
+        "success": text_to_boolean("success")})
+    seen = F.greatest(F.col("landed_at"), F.col("event_time"))
+    day = F.date_trunc("day", seen)
+    visible = F.greatest(first, F.when(day == seen, day).otherwise(day + F.expr("INTERVAL 1 DAY")))
+    copies = (staged.filter(F.col("event_time") >= as_timestamp("2020-01-01 00:00:00"))
+              .withColumn("_visible", visible).filter(F.col("_visible") <= last)
+              .withColumns({name: flag_event("event_type", label)
+                            for name, label in SECURITY_FLAGS}))
+    rank = F.struct("landed_at", "source_file", *columns)
+    per_cutoff = copies.groupBy("event_id", "_visible").agg(F.max(rank).alias("_best"))
+    by_key = Window.partitionBy("event_id").orderBy("_visible")
+    states = per_cutoff.withColumn(
+        "_state", F.max("_best").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
+    flags = F.struct(*[F.col("_state")[c].alias(c) for c in tracked])
+    states = states.withColumn("_flags", flags).withColumn(
+        "_prev", F.lag("_flags").over(by_key))
+    opened = states.filter(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("_flags")))
+    return opened.select(
+        *[F.col("_state")[c].alias(c) for c in columns],
+        F.col("_visible").alias("valid_from"),
+        F.lead("_visible").over(Window.partitionBy("event_id").orderBy("_visible"))
+        .alias("valid_to"))

@@ -85,10 +85,16 @@ def replay_snapshot_runs(logs: DataFrame, cutoffs: list[str], out_root: str) ->
 
 
 def incident_status_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 history of flagged events after the daily runs of May and early June."""
+    """Type-2 history of flagged events after the daily runs of May and early June.
+
+    Computed in one pass (:func:`history.replay_daily_runs`); the nightly job
+    that merges one run into the stored snapshot is
+    :func:`tidewatch.plans.batch.model_build_run`, and
+    :func:`replay_snapshot_runs` re-merges run by run.
+    """
     lay = Layers(spark, root)
-    out = f"{work_dir(spark)}/tidewatch/incident_status_snapshot"
-    return replay_snapshot_runs(lay.feeds.security_logs, daily_cutoffs(), out)
+    return history.replay_daily_runs(lay.feeds.security_logs, SNAPSHOT_FIRST_RUN,
+                                     SNAPSHOT_LAST_RUN)
 
 
 def history_as_of(spark: SparkSession, root: str, ts: str = HISTORY_READ_AT) -> DataFrame:
