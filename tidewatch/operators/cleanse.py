@@ -70,22 +70,27 @@ def _passes(rule: CleaningRule) -> Column:
 def latest_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``: the latest ``landed_at``, then the greatest ``source_file``.
 
-    A ranking window filtered to rank 1; Spark plans it with a partial
-    per-partition group limit before the shuffle, so repeated copies are
-    dropped map-side.  Keys are ids, so no key is hot.
+    Copies still tied are ordered by their other columns, so the survivor
+    does not depend on partitioning.  A ranking window filtered to rank 1;
+    Spark plans it with a partial per-partition group limit before the
+    shuffle, so repeated copies are dropped map-side.  Keys are ids, so no
+    key is hot.
     """
+    rest = [F.col(c).asc_nulls_last() for c in df.columns
+            if c not in (key, "landed_at", "source_file") and not c.startswith("_")]
     w = Window.partitionBy(key).orderBy(F.col("landed_at").desc_nulls_last(),
-                                        F.col("source_file").desc_nulls_last())
+                                        F.col("source_file").desc_nulls_last(), *rest)
     return (df.withColumn("_rank", F.row_number().over(w))
             .filter(F.col("_rank") == 1).drop("_rank"))
 
 
 def _clean(df: DataFrame, rule: CleaningRule, as_of: str) -> DataFrame:
-    kept = df.withColumn(rule.time_column, parse_time_text(rule.time_column))
-    kept = kept.filter(F.col(rule.time_column).isNotNull())
+    kept = df.withColumn("_time", parse_time_text(rule.time_column))
+    kept = kept.filter(F.col("_time").isNotNull())
     for c in rule.required:
         kept = kept.filter(F.col(c).isNotNull())
     kept = latest_per_key(kept, rule.key)
+    kept = kept.withColumn(rule.time_column, F.col("_time")).drop("_time")
     changes = {c: F.lower(F.trim(c)) for c in rule.lower}
     changes.update({c: F.upper(F.trim(c)) for c in rule.upper})
     return kept.withColumns(changes).withColumns({

@@ -57,7 +57,8 @@ def trailing_counts(anchors: DataFrame, anchor_key: str, anchor_ts: str,
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    rows = rows.filter(F.col("_key").isNotNull())
+    # Events without a key match nothing; anchors without one keep zero counts.
+    rows = rows.filter(F.col("_key").isNotNull() | F.col("_anchor").isNotNull())
     # Anchors only need their home bucket; events reach forward by ``within``.
     rows = replicate_by_time(rows, "_time", back=within, ahead=0, bucket_seconds=bucket)
     rows = rows.filter(F.col("_anchor").isNull() | F.col(OWN))
