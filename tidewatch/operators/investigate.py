@@ -37,7 +37,7 @@ def login_failure_bursts(logs: DataFrame, key: str = "source_ip", n: int = 10,
     return out.filter(F.col(OWN) & (F.col("_fail") == 1) & (F.col("failures_in_window") >= n)) \
         .select("event_id", "key_value", "event_time",
                 F.col("failures_in_window").cast("bigint").alias("failures_in_window"),
-                (F.col("_after") > 0).alias("followed_by_success"))
+                (F.coalesce(F.col("_after"), F.lit(0)) > 0).alias("followed_by_success"))
 
 
 def region_hops(logs: DataFrame, within: int = 3600, bucket_seconds: int = 86400) -> DataFrame:

@@ -18,7 +18,9 @@ from tidewatch.config import (DEFAULT_AS_OF, NULL_SPIKE_ERRORS, ROW_COUNT_ERRORS
 from tidewatch.functions import as_timestamp
 from tidewatch.operators.quality import job_latest_runs
 
-P90_EXACT = F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY duration_seconds)")
+def p90_exact():
+    """Smallest duration with at least 90% of the job's durations at or below it."""
+    return F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY duration_seconds)")
 
 RUN_COLUMNS = ("run_id", "pipeline_name", "status", "start_time", "end_time",
                "duration_seconds", "records_processed", "error_message", "trigger_type")
@@ -30,7 +32,7 @@ def run_stats(runs: DataFrame, exact: bool = False, accuracy: int = 10000) -> Da
     With ``exact=False`` the percentile is ``percentile_approx`` (rank error at
     most ``n / accuracy``); with ``exact=True`` it is the discrete percentile.
     """
-    p90 = P90_EXACT if exact else F.percentile_approx("duration_seconds", 0.9, accuracy)
+    p90 = p90_exact() if exact else F.percentile_approx("duration_seconds", 0.9, accuracy)
     return runs.groupBy("pipeline_name").agg(
         F.round(F.avg("duration_seconds"), 1).alias("avg_duration_seconds"),
         p90.cast("int").alias("p90_duration_seconds"),
@@ -58,7 +60,7 @@ def score_runs(runs: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Reliability score (0-100) of every run with its six penalty flags."""
     stats = runs.groupBy("pipeline_name").agg(
         F.round(F.avg("duration_seconds"), 1).alias("avg_duration_seconds"),
-        P90_EXACT.cast("int").alias("p90_duration_seconds"))
+        p90_exact().cast("int").alias("p90_duration_seconds"))
     err = F.col("error_message")
     flags = {
         "is_failed": F.col("status") == "failed",
