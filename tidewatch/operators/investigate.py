@@ -194,3 +194,12 @@ def baseline_anomalies(runs: DataFrame, metric: str = "records_processed", lookb
     return out.filter(F.abs(F.col("z_score")) > z).select(
         "run_id", "pipeline_name", "start_time", "value", "baseline_mean", "baseline_stddev",
         "z_score")
+
+
+def failure_cause_summary(triage: DataFrame) -> DataFrame:
+    """Failed runs per (job, cause, severity) and those with any nearby evidence."""
+    evidence = F.col("admin_evidence") + F.col("token_evidence") + F.col("security_evidence")
+    return (triage.groupBy("pipeline_name", "cause", "severity")
+            .agg(F.count(F.lit(1)).alias("failed_runs"),
+                 F.count_if(evidence > 0).alias("runs_with_evidence"))
+            .orderBy(F.col("failed_runs").desc(), "pipeline_name", "cause", "severity"))

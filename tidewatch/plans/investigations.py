@@ -43,3 +43,16 @@ def baseline_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def correlate_token_failure(spark: SparkSession, root: str) -> DataFrame:
     lay = Layers(spark, root)
     return correlate.correlate_token_failure(lay.clean_runs, lay.feeds.api_token_events)
+
+
+def duration_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose duration lies more than three deviations from the job's previous 20 runs."""
+    return investigate.baseline_anomalies(Layers(spark, root).clean_runs,
+                                          metric="duration_seconds")
+
+
+def failure_cause_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Failed runs per job, likely cause and severity, with how many had nearby evidence."""
+    lay = Layers(spark, root)
+    return investigate.failure_cause_summary(
+        investigate.triage_failures(lay.clean_runs, _timeline(lay)))
