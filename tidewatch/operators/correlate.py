@@ -180,12 +180,25 @@ def correlate_token_failure(runs: DataFrame, tokens: DataFrame, within: int = 18
         (band_gap_seconds("r_start_time", "k_time") / F.lit(60.0)).alias("minutes_before"))
 
 
+SECURITY_PAIR_LABELS = ("privilege_escalation", "api_token_rotation", "large_data_export",
+                        "impossible_travel")
+
+
 def all_correlations(runs: DataFrame, flagged_admin: DataFrame, flagged_logs: DataFrame,
-                     as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The correlations table: the three published rules, all pairs kept."""
+                     as_of: str = DEFAULT_AS_OF, materialize: bool = True) -> DataFrame:
+    """The correlations table: the three published rules, all pairs kept.
+
+    The two security rules read four labelled views of the security table.
+    With ``materialize`` the labelled rows (a small fraction) are filtered
+    once and checkpointed, so the large table is scanned once, not four times.
+    """
+    labelled = flagged_logs.filter(F.col("event_type").isin(list(SECURITY_PAIR_LABELS))).select(
+        "event_id", "event_type", "user_email", "event_time")
+    if materialize:
+        labelled = labelled.checkpoint(eager=True)
     return (correlate_config_failure(runs, flagged_admin, as_of)
-            .unionByName(correlate_lateral_movement(flagged_logs, as_of))
-            .unionByName(correlate_exfiltration(flagged_logs, as_of)))
+            .unionByName(correlate_lateral_movement(labelled, as_of))
+            .unionByName(correlate_exfiltration(labelled, as_of)))
 
 
 def correlation_records(corr: DataFrame) -> DataFrame:

@@ -102,13 +102,57 @@ def detect_config_change(flagged_admin: DataFrame, as_of: str = DEFAULT_AS_OF) -
         "target_service")
 
 
+LABEL_RULES = (BRUTE_FORCE, IMPOSSIBLE_TRAVEL, PRIVILEGE_ESCALATION, LARGE_EXPORT)
+
+
+def _by_rule(column: Column, values: dict[str, object], default=None) -> Column:
+    out = F.lit(default)
+    for alert_type, value in values.items():
+        out = F.when(column == alert_type, F.lit(value)).otherwise(out)
+    return out
+
+
+def label_alerts(flagged: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The four label rules in one pass: one filter, one aggregate, one shuffle.
+
+    Each labelled event is keyed by (rule, user, region), region being
+    ``multiple`` for impossible travel, so the security table is scanned once
+    for all four rules.
+    """
+    t = F.col("event_type")
+    labels = [r.alert_type for r in LABEL_RULES]
+    keyed = flagged.filter(t.isin(labels)).select(
+        t.alias("alert_type"), "user_email",
+        F.when(t == IMPOSSIBLE_TRAVEL.alert_type, F.lit("multiple")).otherwise(F.col("region"))
+        .alias("region"), "event_time")
+    agg = _rollup(keyed, ["alert_type", "user_email", "region"])
+    a, user, region = F.col("alert_type"), F.col("user_email"), F.col("region")
+    prefix = _by_rule(a, {r.alert_type: r.id_prefix for r in LABEL_RULES})
+    alert_id = F.when(a == IMPOSSIBLE_TRAVEL.alert_type, F.concat(prefix, user)).otherwise(
+        F.concat(prefix, user, F.lit("_"), region))
+    description = (
+        F.when(a == BRUTE_FORCE.alert_type, F.format_string(
+            "%d brute force login attempts against %s in %s", F.col("event_count"), user, region))
+        .when(a == IMPOSSIBLE_TRAVEL.alert_type, F.format_string(
+            "Sign-ins of %s from distant regions too close in time", user))
+        .when(a == PRIVILEGE_ESCALATION.alert_type,
+              F.format_string("Privilege escalation by %s", user))
+        .otherwise(F.format_string("Large data export by %s", user)))
+    return agg.select(
+        alert_id.alias("alert_id"), "alert_type", "user_email", "region",
+        _by_rule(a, {r.alert_type: r.severity for r in LABEL_RULES}).alias("severity"),
+        _by_rule(a, {r.alert_type: r.confidence for r in LABEL_RULES}).cast("double")
+        .alias("confidence_score"),
+        description.alias("description"), "event_count", "first_seen", "last_seen",
+        as_timestamp(as_of).alias("detected_at"))
+
+
 def all_alerts(flagged: DataFrame, flagged_admin: DataFrame,
                as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The alerts table: the rows of all five rules on their eleven shared columns."""
-    parts = [detect_brute_force(flagged, as_of), detect_impossible_travel(flagged, as_of),
-             detect_privilege_escalation(flagged, as_of), detect_large_export(flagged, as_of),
-             detect_config_change(flagged_admin, as_of)]
-    out = parts[0].select(*ALERT_COLUMNS)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*ALERT_COLUMNS))
-    return out
+    """The alerts table: the rows of all five rules on their eleven shared columns.
+
+    The four label rules share one scan and aggregate (:func:`label_alerts`);
+    the config-change rule reads the admin table.
+    """
+    return label_alerts(flagged, as_of).select(*ALERT_COLUMNS).unionByName(
+        detect_config_change(flagged_admin, as_of).select(*ALERT_COLUMNS))
