@@ -48,7 +48,7 @@ def correlate_config_failure(runs: DataFrame, flagged_admin: DataFrame,
                              within: int = 1800) -> DataFrame:
     """Failed runs paired with config changes up to ``within`` seconds before their start.
 
-    ``match='loose'`` keeps the published rule: the job name must contain the
+    ``match='loose'`` is the default rule: the job name must contain the
     ``<word>-pipeline`` part of the target service, which is empty (and so
     matches every job) for services without that suffix.  ``match='exact'``
     requires the target service to equal the job name, and joins on it.
@@ -186,7 +186,7 @@ SECURITY_PAIR_LABELS = ("privilege_escalation", "api_token_rotation", "large_dat
 
 def all_correlations(runs: DataFrame, flagged_admin: DataFrame, flagged_logs: DataFrame,
                      as_of: str = DEFAULT_AS_OF, materialize: bool = True) -> DataFrame:
-    """The correlations table: the three published rules, all pairs kept.
+    """The correlations table: config-change, lateral-movement and exfiltration pairs.
 
     The two security rules read four labelled views of the security table.
     With ``materialize`` the labelled rows (a small fraction) are filtered

@@ -117,7 +117,7 @@ def correlate_token_failure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_correlations(spark: SparkSession, root: str) -> DataFrame:
-    """The correlations table: the three published rules."""
+    """The correlations table: config-change, lateral-movement and exfiltration rules."""
     return Layers(spark, root).correlations
 
 
