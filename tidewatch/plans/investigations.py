@@ -23,17 +23,19 @@ def suspicious_exports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _timeline(lay: Layers) -> DataFrame:
-    return investigate.failure_evidence_timeline(lay.clean_runs, lay.clean_admin,
+    return investigate.failure_evidence_timeline(lay.shared_runs, lay.clean_admin,
                                                  lay.feeds.api_token_events, lay.flagged_logs)
 
 
 def failure_evidence_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return _timeline(Layers(spark, root))
+    lay = Layers(spark, root)
+    return investigate.failure_evidence_timeline(lay.clean_runs, lay.clean_admin,
+                                                 lay.feeds.api_token_events, lay.flagged_logs)
 
 
 def triage_failures(spark: SparkSession, root: str) -> DataFrame:
     lay = Layers(spark, root)
-    return investigate.triage_failures(lay.clean_runs, _timeline(lay))
+    return investigate.triage_failures(lay.shared_runs, _timeline(lay))
 
 
 def baseline_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -55,4 +57,4 @@ def failure_cause_summary(spark: SparkSession, root: str) -> DataFrame:
     """Failed runs per job, likely cause and severity, with how many had nearby evidence."""
     lay = Layers(spark, root)
     return investigate.failure_cause_summary(
-        investigate.triage_failures(lay.clean_runs, _timeline(lay)))
+        investigate.triage_failures(lay.shared_runs, _timeline(lay)))

@@ -22,10 +22,11 @@ class Layers:
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                 fmt: str = "parquet"):
+                 fmt: str = "parquet", materialize: bool = True):
         self.spark = configure(spark)
         self.root = root
         self.as_of = as_of
+        self.materialize = materialize
         self.feeds = Feeds(spark, root, fmt)
 
     # Staging and model layer.
@@ -82,6 +83,14 @@ class Layers:
     def clean_runs(self) -> DataFrame:
         return cleanse.clean_run_logs(self.feeds.pipeline_logs, self.as_of)
 
+    @cached_property
+    def shared_runs(self) -> DataFrame:
+        """Cleaned runs checkpointed once, for jobs that read them in several
+        branches (per-job statistics joined back to runs, checks plus
+        freshness, triage of failed runs plus their evidence); otherwise Spark
+        repeats the scan and the de-duplication shuffle in every branch."""
+        return self.clean_runs.checkpoint(eager=True) if self.materialize else self.clean_runs
+
     def landed(self) -> dict[str, DataFrame]:
         """The four landed feeds by dataset name."""
         return {"orders": self.feeds.order_feed, "security_logs": self.feeds.security_logs,
@@ -109,7 +118,7 @@ class Layers:
 
     @cached_property
     def run_checks(self) -> DataFrame:
-        return quality.run_quality_checks(self.clean_runs, self.feeds.order_feed.columns,
+        return quality.run_quality_checks(self.shared_runs, self.feeds.order_feed.columns,
                                           self.feeds.pipeline_logs.columns)
 
     @cached_property
@@ -118,7 +127,7 @@ class Layers:
 
     @cached_property
     def scored_runs(self) -> DataFrame:
-        return reliability.score_runs(self.clean_runs, self.as_of)
+        return reliability.score_runs(self.shared_runs, self.as_of)
 
     @cached_property
     def run_incident_rows(self) -> DataFrame:
@@ -165,5 +174,5 @@ class Layers:
     @cached_property
     def quality_summary(self) -> DataFrame:
         return documents.quality_summary_document(
-            self.check_results, reliability.run_failure_rates(self.clean_runs),
-            self.incident_events, self.clean_runs, self.as_of)
+            self.check_results, reliability.run_failure_rates(self.shared_runs),
+            self.incident_events, self.shared_runs, self.as_of)

@@ -33,7 +33,7 @@ def run_stats_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_freshness(spark: SparkSession, root: str) -> DataFrame:
-    return reliability.run_freshness(Layers(spark, root).clean_runs)
+    return reliability.run_freshness(Layers(spark, root).shared_runs)
 
 
 def run_failure_rates(spark: SparkSession, root: str) -> DataFrame:
