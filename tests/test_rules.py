@@ -223,3 +223,35 @@ def test_detectors_on_planted_scenario(spark):
     hours = summary.hourly_incident_summary(flagged, AS_OF).filter(
         F.col("brute_force_count") > 0).collect()
     assert [r.brute_force_count for r in hours] == [50]
+
+
+def test_cleaners_tolerate_other_feed_layouts(spark):
+    # Made-up CSV-style feed: messy headers, a differently named time column, no lineage.
+    df = spark.createDataFrame(
+        [("O1", "C1", "2026-05-02 10:00:00", 5.0), ("O1", "C1", "2026-05-02 10:00:00", 5.0),
+         ("O2", None, "junk", 7.0)],
+        "` Order-ID ` string, `Customer.Id` string, order_time string, amount double")
+    clean = cleanse.clean_orders(df, AS_OF).collect()
+    assert [(r.order_id, r.created_at) for r in clean] == [("O1", t("2026-05-02 10:00:00"))]
+    assert clean[0].currency is None
+    counts = {r.rule_failed: r.bad_record_count
+              for r in cleanse.bad_records_summary({"orders": df}, AS_OF).collect()}
+    assert counts == {"invalid_or_missing_timestamp": 1, "missing_order_id": 0,
+                      "missing_customer_id": 1, "duplicate_records_removed": 1}
+
+
+def test_feed_without_time_column_keeps_and_counts_all(spark):
+    df = spark.createDataFrame([("E1", "u", "10.0.0.1"), ("E2", "v", None)],
+                               "event_id string, user_email string, source_ip string")
+    assert cleanse.clean_security_logs(df, AS_OF).count() == 1
+    counts = {r.rule_failed: r.bad_record_count
+              for r in cleanse.bad_records_summary({"security_logs": df}, AS_OF).collect()}
+    assert counts["missing_timestamp_column"] == 2 and counts["missing_source_ip"] == 1
+
+
+def test_admin_key_falls_back_to_event_id(spark):
+    df = spark.createDataFrame(
+        [("E1", "root", "config_changed", "2026-05-02 10:00:00"),
+         ("E1", "root", "config_changed", "2026-05-02 10:00:00")],
+        "event_id string, admin_user string, action string, event_time string")
+    assert cleanse.clean_admin_events(df, AS_OF).count() == 1

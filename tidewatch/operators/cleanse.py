@@ -21,30 +21,53 @@ from tidewatch.operators.staging import text_to_boolean
 
 @dataclass(frozen=True)
 class CleaningRule:
-    """How one feed is cleaned."""
+    """How one feed is cleaned.
+
+    The first present column of ``time_candidates`` is parsed as the event
+    time (output under the first candidate's name); with none present every
+    row is kept and counted under ``missing_time_rule``.  Required columns
+    are checked only where they exist.  The first present column of
+    ``key_candidates`` is the de-duplication key, else the whole row.
+    """
 
     dataset: str
-    time_column: str
+    time_candidates: tuple[str, ...]
     time_rule: str
+    missing_time_rule: str
     required: tuple[str, ...]
-    key: str
+    key_candidates: tuple[str, ...]
     lower: tuple[str, ...] = ()
     upper: tuple[str, ...] = ()
 
-
-ORDERS = CleaningRule("orders", "created_at", "invalid_or_missing_timestamp",
-                      ("order_id", "customer_id"), "order_id",
-                      lower=("order_status", "region"), upper=("currency",))
-SECURITY_LOGS = CleaningRule("security_logs", "event_time", "invalid_or_missing_timestamp",
-                             ("event_id", "user_email", "source_ip"), "event_id",
-                             lower=("event_type", "region"))
-ADMIN_EVENTS = CleaningRule("admin_events", "event_time", "invalid_or_missing_timestamp",
-                            ("admin_event_id", "admin_user", "action"), "admin_event_id",
-                            lower=("action", "target_service", "region"))
-PIPELINE_LOGS = CleaningRule("pipeline_logs", "start_time", "invalid_or_missing_start_time",
-                             ("run_id", "pipeline_name"), "run_id",
-                             lower=("status", "pipeline_name", "region", "trigger_type",
-                                    "error_message"))
+    @property
+    def time_column(self) -> str:
+        return self.time_candidates[0]
+
+    @property
+    def key(self) -> str:
+        return self.key_candidates[0]
+
+
+# Candidate event-time columns, required fields and keys of each landed feed.
+ORDERS = CleaningRule(
+    "orders", ("created_at", "order_timestamp", "event_timestamp", "timestamp", "order_time"),
+    "invalid_or_missing_timestamp", "missing_timestamp_column", ("order_id", "customer_id"),
+    ("order_id",), lower=("order_status", "region"), upper=("currency",))
+SECURITY_LOGS = CleaningRule(
+    "security_logs",
+    ("event_time", "event_timestamp", "timestamp", "login_timestamp", "created_at"),
+    "invalid_or_missing_timestamp", "missing_timestamp_column",
+    ("event_id", "user_email", "source_ip"), ("event_id",), lower=("event_type", "region"))
+ADMIN_EVENTS = CleaningRule(
+    "admin_events",
+    ("event_time", "event_timestamp", "admin_event_timestamp", "timestamp", "created_at"),
+    "invalid_or_missing_timestamp", "missing_timestamp_column",
+    ("admin_event_id", "admin_user", "action"), ("admin_event_id", "event_id"),
+    lower=("action", "target_service", "region"))
+PIPELINE_LOGS = CleaningRule(
+    "pipeline_logs", ("start_time",), "invalid_or_missing_start_time",
+    "missing_start_time_column", ("run_id", "pipeline_name"), ("run_id",),
+    lower=("status", "pipeline_name", "region", "trigger_type", "error_message"))
 
 RULES = {r.dataset: r for r in (ORDERS, SECURITY_LOGS, ADMIN_EVENTS, PIPELINE_LOGS)}
 
@@ -60,10 +83,22 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def _passes(rule: CleaningRule) -> Column:
-    ok = parse_time_text(rule.time_column).isNotNull()
+def _first_present(df: DataFrame, candidates: tuple[str, ...]) -> str | None:
+    return next((c for c in candidates if c in df.columns), None)
+
+
+def resolve_event_time(df: DataFrame, rule: CleaningRule) -> Column | None:
+    """The parsed event time of the first candidate column present, or None."""
+    found = _first_present(df, rule.time_candidates)
+    return parse_time_text(found) if found else None
+
+
+def _passes(df: DataFrame, rule: CleaningRule) -> Column:
+    t = resolve_event_time(df, rule)
+    ok = t.isNotNull() if t is not None else F.lit(True)
     for c in rule.required:
-        ok = ok & F.col(c).isNotNull()
+        if c in df.columns:
+            ok = ok & F.col(c).isNotNull()
     return ok
 
 
@@ -76,82 +111,117 @@ def latest_per_key(df: DataFrame, key: str) -> DataFrame:
     shuffle, so repeated copies are dropped map-side.  Keys are ids, so no
     key is hot.
     """
+    lineage = [F.col(c).desc_nulls_last() for c in ("landed_at", "source_file")
+               if c in df.columns]
     rest = [F.col(c).asc_nulls_last() for c in df.columns
             if c not in (key, "landed_at", "source_file") and not c.startswith("_")]
-    w = Window.partitionBy(key).orderBy(F.col("landed_at").desc_nulls_last(),
-                                        F.col("source_file").desc_nulls_last(), *rest)
+    w = Window.partitionBy(key).orderBy(*lineage, *rest)
     return (df.withColumn("_rank", F.row_number().over(w))
             .filter(F.col("_rank") == 1).drop("_rank"))
 
 
+def deduplicate(df: DataFrame, key_candidates: tuple[str, ...]) -> DataFrame:
+    """One row per the first present key column (latest landed copy), else distinct rows."""
+    key = _first_present(df, key_candidates)
+    return latest_per_key(df, key) if key else df.dropDuplicates()
+
+
 def _clean(df: DataFrame, rule: CleaningRule, as_of: str) -> DataFrame:
-    kept = df.withColumn("_time", parse_time_text(rule.time_column))
-    kept = kept.filter(F.col("_time").isNotNull())
+    df = normalize_columns(df)
+    t = resolve_event_time(df, rule)
+    kept = df.withColumn("_time", t if t is not None else F.lit(None).cast("timestamp"))
+    if t is not None:
+        kept = kept.filter(F.col("_time").isNotNull())
     for c in rule.required:
-        kept = kept.filter(F.col(c).isNotNull())
-    kept = latest_per_key(kept, rule.key)
+        if c in df.columns:
+            kept = kept.filter(F.col(c).isNotNull())
+    kept = deduplicate(kept, rule.key_candidates)
     kept = kept.withColumn(rule.time_column, F.col("_time")).drop("_time")
-    changes = {c: F.lower(F.trim(c)) for c in rule.lower}
-    changes.update({c: F.upper(F.trim(c)) for c in rule.upper})
+    changes = {c: F.lower(F.trim(c)) for c in rule.lower if c in df.columns}
+    changes.update({c: F.upper(F.trim(c)) for c in rule.upper if c in df.columns})
     return kept.withColumns(changes).withColumns({
         "silver_load_timestamp": as_timestamp(as_of),
         "silver_load_date": as_of_date(as_of),
     })
 
 
+def _select(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns in order; a column the feed lacks comes out as NULL text."""
+    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c)
+                       for c in columns])
+
+
 def clean_orders(orders: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Silver orders: valid creation time, ids present, one row per order; negatives kept."""
-    out = _clean(orders, ORDERS, as_of).withColumn("updated_at", parse_time_text("updated_at"))
-    return out.select("order_id", "customer_id", "service_name", "order_status", "amount",
-                      "currency", "region", "created_at", "updated_at", "payment_method",
-                      "is_priority_order", "silver_load_timestamp", "silver_load_date")
+    out = _clean(orders, ORDERS, as_of)
+    if "updated_at" in out.columns:
+        out = out.withColumn("updated_at", parse_time_text("updated_at"))
+    return _select(out, ["order_id", "customer_id", "service_name", "order_status", "amount",
+                         "currency", "region", "created_at", "updated_at", "payment_method",
+                         "is_priority_order", "silver_load_timestamp", "silver_load_date"])
 
 
 def clean_security_logs(logs: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Silver security events: valid time, required fields, one row per event id."""
-    out = _clean(logs, SECURITY_LOGS, as_of).withColumn(
-        "success", text_to_boolean("success", trim=False))
-    return out.select("event_id", "event_type", "user_email", "source_ip", "region",
-                      "event_time", "success", "risk_score", "device_type",
-                      "silver_load_timestamp", "silver_load_date")
+    out = _clean(logs, SECURITY_LOGS, as_of)
+    if "success" in out.columns:
+        out = out.withColumn("success", text_to_boolean("success", trim=False))
+    return _select(out, ["event_id", "event_type", "user_email", "source_ip", "region",
+                         "event_time", "success", "risk_score", "device_type",
+                         "silver_load_timestamp", "silver_load_date"])
 
 
 def clean_admin_events(admin: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Silver admin events: valid time, required fields, one row per admin event id."""
     out = _clean(admin, ADMIN_EVENTS, as_of)
-    return out.select("admin_event_id", "admin_user", "action", "target_service", "region",
-                      "event_time", "change_summary", "risk_level", "source_ip",
-                      "silver_load_timestamp", "silver_load_date")
+    return _select(out, ["admin_event_id", "admin_user", "action", "target_service", "region",
+                         "event_time", "change_summary", "risk_level", "source_ip",
+                         "silver_load_timestamp", "silver_load_date"])
 
 
 def clean_run_logs(runs: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Silver job runs: valid start time, ids present, one row per run, integer counts."""
-    out = _clean(runs, PIPELINE_LOGS, as_of).withColumns({
-        "end_time": parse_time_text("end_time"),
-        "duration_seconds": F.col("duration_seconds").cast("int"),
-        "records_processed": F.col("records_processed").cast("bigint"),
-    })
-    return out.select("run_id", "pipeline_name", "region", "status", "start_time", "end_time",
-                      "duration_seconds", "records_processed", "error_message", "trigger_type",
-                      "silver_load_timestamp", "silver_load_date")
+    out = _clean(runs, PIPELINE_LOGS, as_of)
+    casts = {"end_time": parse_time_text("end_time"),
+             "duration_seconds": F.col("duration_seconds").try_cast("int"),
+             "records_processed": F.col("records_processed").try_cast("bigint")}
+    out = out.withColumns({c: e for c, e in casts.items() if c in out.columns})
+    return _select(out, ["run_id", "pipeline_name", "region", "status", "start_time", "end_time",
+                         "duration_seconds", "records_processed", "error_message", "trigger_type",
+                         "silver_load_timestamp", "silver_load_date"])
 
 
 def feed_profile(df: DataFrame, rule: CleaningRule) -> DataFrame:
     """One row of cleaning counts for a landed feed, in a single aggregate.
 
     ``rows`` counts everything landed; the time and ``missing_*`` counts are
-    taken before any drop; ``kept`` counts rows passing all of them and
-    ``distinct_kept`` their distinct ids, which is the silver row count.
+    taken before any drop (a feed without a time column counts every row
+    under the rule's missing-column name); ``kept`` counts rows passing all
+    rules and ``distinct_kept`` their distinct keys, the silver row count.
     """
-    passes = _passes(rule)
-    aggs = [F.count(F.lit(1)).alias("rows"),
-            F.count_if(parse_time_text(rule.time_column).isNull()).alias(rule.time_rule)]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"missing_{c}") for c in rule.required]
-    aggs += [F.count_if(passes).alias("kept"),
-             F.count_distinct(F.when(passes, F.col(rule.key))).alias("distinct_kept")]
+    df = normalize_columns(df)
+    t = resolve_event_time(df, rule)
+    passes = _passes(df, rule)
+    time_count = (F.count_if(t.isNull()).alias(rule.time_rule) if t is not None
+                  else F.count(F.lit(1)).alias(rule.missing_time_rule))
+    aggs = [F.count(F.lit(1)).alias("rows"), time_count]
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"missing_{c}")
+             for c in rule.required if c in df.columns]
+    key = _first_present(df, rule.key_candidates)
+    distinct = F.when(passes, F.col(key)) if key else F.when(passes, F.struct(*df.columns))
+    aggs += [F.count_if(passes).alias("kept"), F.count_distinct(distinct).alias("distinct_kept")]
     return df.agg(*aggs).withColumn("dataset_name", F.lit(rule.dataset))
 
 
+def profile_rules(df: DataFrame, rule: CleaningRule) -> list[str]:
+    """The rule names :func:`feed_profile` reports for this feed, in order."""
+    df = normalize_columns(df)
+    time_rule = rule.time_rule if resolve_event_time(df, rule) is not None else (
+        rule.missing_time_rule)
+    return [time_rule] + [f"missing_{c}" for c in rule.required if c in df.columns] + [
+        "duplicate_records_removed"]
+
+
 def bad_records_summary(feeds: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Rejected-row counts per dataset and cleaning rule, zero counts included.
 
@@ -163,8 +233,7 @@ def bad_records_summary(feeds: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF)
         rule = RULES[dataset]
         prof = feed_profile(df, rule).withColumn(
             "duplicate_records_removed", F.col("kept") - F.col("distinct_kept"))
-        rules = [rule.time_rule] + [f"missing_{c}" for c in rule.required] + [
-            "duplicate_records_removed"]
+        rules = profile_rules(df, rule)
         parts.append(prof.select("dataset_name", F.inline(F.array(*[
             F.struct(F.lit(r).alias("rule_failed"),
                      F.col(r).cast("bigint").alias("bad_record_count")) for r in rules]))))
