@@ -100,3 +100,8 @@ def incident_timeline(alert_events: DataFrame, records: DataFrame, limit: int =
     return (alerts.unionByName(corr)
             .orderBy(F.col("event_time").desc(), F.col("source").asc(),
                      F.col("description").asc()).limit(limit))
+
+
+def table_preview(df: DataFrame, order_by: list[str], limit: int = 10) -> DataFrame:
+    """The first ``limit`` rows of a table in the given order (a per-task top-k merge)."""
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(limit)
