@@ -31,37 +31,64 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _first_arrival(lateness_ms: int | None, order: list[str]):
+    """Per event id: emit the earliest landed copy once, then remember the id."""
+    import pandas as pd
+
+    def step(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = list(batches)
+        if state.exists:
+            return
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(order, na_position="last", kind="mergesort")
+        state.update((True,))
+        if lateness_ms is not None:
+            newest = int(pd.Timestamp(rows["landed_at"].max()).value // 1_000_000)
+            state.setTimeoutTimestamp(max(newest, state.getCurrentWatermarkMs()) + lateness_ms)
+        yield rows.head(1)
+
+    return step
+
+
 def ingest_security_logs(spark: SparkSession, landing: str, bronze: str, checkpoint: str,
-                         as_of: str = DEFAULT_AS_OF, files_per_trigger: int = 50) -> None:
+                         as_of: str = DEFAULT_AS_OF, files_per_trigger: int = 50,
+                         lateness: str | None = None) -> None:
     """Append newly landed security events to bronze, dropping re-delivered ids.
 
-    Each micro-batch keeps the first arrival of every id in it (least
-    ``landed_at``, then least ``source_file``), drops ids that an earlier batch
-    already wrote, and writes its own folder.  Rows without an id are kept.
-    Progress is checkpointed, and a re-run batch replaces its own folder and
-    ignores it in the id check, so restarts never lose or repeat rows.
+    Rows are keyed by event id in streaming state: the first arrival (least
+    ``landed_at``, then least ``source_file``) is emitted once and later copies
+    are dropped.  With ``lateness`` (for example ``"10 days"``) an id is
+    forgotten once the landing-time watermark has passed it by that much;
+    without it ids are kept for good, which is exact for re-sends at any
+    distance.  Rows without an id are kept.  Progress and state are
+    checkpointed and each micro-batch writes its own folder, so a restart
+    neither loses nor repeats rows.
     """
     schema = SCHEMAS["security_logs"]
     cols = [f.name for f in schema.fields]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rest = [F.col(c).asc_nulls_last() for c in cols
-                if c not in ("event_id", "landed_at", "source_file")]
-        w = Window.partitionBy("event_id").orderBy(F.col("landed_at").asc_nulls_last(),
-                                                   F.col("source_file").asc_nulls_last(), *rest)
-        keyed = batch.filter(F.col("event_id").isNotNull())
-        first = keyed.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
-        seen = read_table(spark, bronze)
-        if seen is not None:
-            earlier = seen.filter(F.col(BATCH) < batch_id).select("event_id").filter(
-                F.col("event_id").isNotNull())
-            first = first.join(earlier, "event_id", "left_anti")
-        out = first.select(*cols).unionByName(batch.filter(F.col("event_id").isNull()))
-        write_batch(out.withColumn("ingestion_timestamp", as_timestamp(as_of)), bronze, batch_id)
-
-    q = (landed_stream(spark, landing, "security_logs", files_per_trigger).writeStream
-         .foreachBatch(write).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    order = ["landed_at", "source_file"] + [c for c in cols
+                                            if c not in ("event_id", "landed_at", "source_file")]
+    lateness_ms = None
+    if lateness is not None:
+        n, unit = lateness.split()
+        lateness_ms = int(n) * {"day": 86_400_000, "days": 86_400_000, "hour": 3_600_000,
+                                "hours": 3_600_000}[unit]
+    logs = landed_stream(spark, landing, "security_logs", files_per_trigger)
+    if lateness is not None:
+        logs = logs.withWatermark("landed_at", lateness)
+    timeout = "EventTimeTimeout" if lateness is not None else "NoTimeout"
+    firsts = logs.filter(F.col("event_id").isNotNull()).groupBy("event_id").applyInPandasWithState(
+        _first_arrival(lateness_ms, order), outputStructType=schema,
+        stateStructType="seen boolean", outputMode="append", timeoutConf=timeout)
+    rows = firsts.unionByName(logs.filter(F.col("event_id").isNull()))
+    out = rows.withColumn("ingestion_timestamp", as_timestamp(as_of))
+    q = (out.writeStream.outputMode("append")
+         .foreachBatch(lambda df, i: write_batch(df, bronze, i))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
 
 
