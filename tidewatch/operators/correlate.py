@@ -40,7 +40,8 @@ def _config_changes(flagged_admin: DataFrame) -> DataFrame:
 
 
 def _finish(df: DataFrame) -> DataFrame:
-    return df.select(*CORRELATION_COLUMNS)
+    """The fourteen correlation columns, plus any ``_run_*`` copy identity columns."""
+    return df.select(*CORRELATION_COLUMNS, *[c for c in df.columns if c.startswith("_run_")])
 
 
 def correlate_config_failure(runs: DataFrame, flagged_admin: DataFrame,
@@ -64,6 +65,11 @@ def correlate_config_failure(runs: DataFrame, flagged_admin: DataFrame,
                           0, within, residual=F.col("r_pipeline_name").contains(F.col("a_part")))
     else:
         raise ValueError(f"unknown match mode {match!r}")
+    return config_change_rows(pairs, as_of)
+
+
+def config_change_rows(pairs: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Correlation rows from (failed run, config change) pairs of ``r_*`` and ``a_*`` columns."""
     gap = band_gap_seconds("r_start_time", "a_time")
     return _finish(pairs.select(
         F.concat(F.lit("CORR1_"), "r_run_id", F.lit("_"), "a_id").alias("correlation_id"),
@@ -80,7 +86,8 @@ def correlate_config_failure(runs: DataFrame, flagged_admin: DataFrame,
         F.lit(0.90).alias("confidence_score"),
         F.format_string("Review the recent change to %s made by %s before rerunning the job",
                         F.col("a_target"), F.col("a_user")).alias("recommendation"),
-        as_timestamp(as_of).alias("correlated_at")))
+        as_timestamp(as_of).alias("correlated_at"),
+        *[c for c in pairs.columns if c.startswith("_run_")]))
 
 
 def _labelled(flagged: DataFrame, label: str, prefix: str) -> DataFrame:
@@ -89,7 +96,7 @@ def _labelled(flagged: DataFrame, label: str, prefix: str) -> DataFrame:
         F.col("event_time").alias(f"{prefix}_time"))
 
 
-def _security_pair(pairs: DataFrame, corr_prefix: str, corr_type: str, event_type: str,
+def security_pair_rows(pairs: DataFrame, corr_prefix: str, corr_type: str, event_type: str,
                    first: str, second: str, gap, confidence: float, advice: str,
                    as_of: str) -> DataFrame:
     null_text = F.lit(None).cast("string")
@@ -116,7 +123,7 @@ def correlate_lateral_movement(flagged: DataFrame, as_of: str = DEFAULT_AS_OF,
     esc = _labelled(flagged, "privilege_escalation", "e")
     rot = _labelled(flagged, "api_token_rotation", "t")
     pairs = band_join(rot, esc, "t_time", "e_time", 0, within, keys=[("t_user", "e_user")])
-    return _security_pair(pairs, "CORR2_", "lateral_movement",
+    return security_pair_rows(pairs, "CORR2_", "lateral_movement",
                           "privilege_escalation_then_token_rotation", "e", "t",
                           band_gap_seconds("t_time", "e_time"), 0.88,
                           "Check the new rights and rotated tokens of %s", as_of)
@@ -129,7 +136,7 @@ def correlate_exfiltration(flagged: DataFrame, as_of: str = DEFAULT_AS_OF,
     trv = _labelled(flagged, "impossible_travel", "v")
     keys = [("x_user", "v_user")] if same_user else []
     pairs = band_join(exp, trv, "x_time", "v_time", -(within - 1), within - 1, keys=keys)
-    return _security_pair(pairs, "CORR3_", "data_exfiltration",
+    return security_pair_rows(pairs, "CORR3_", "data_exfiltration",
                           "large_export_with_impossible_travel", "x", "v",
                           F.abs(band_gap_seconds("x_time", "v_time")), 0.85,
                           "Verify the data export made by %s and the sign-in locations", as_of)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.config import DEFAULT_AS_OF
 from tidewatch.functions import as_timestamp
-from tidewatch.operators import correlate, staging
+from tidewatch.operators import correlate, detect, staging
 from tidewatch.operators.cleanse import RULES
 from tidewatch.operators.detect import ALERT_COLUMNS
 from tidewatch.operators.summary import summary_aggregates
@@ -124,9 +124,6 @@ def read_hourly_summary(spark: SparkSession, table: str, as_of: str = DEFAULT_AS
     return rows.withColumn("summary_generated_at", as_timestamp(as_of))
 
 
-ALERT_KEYS = ("alert_type", "user_email", "region", "target_service")
-
-
 def alerts(spark: SparkSession, security_landing: str, admin_landing: str, table: str,
            checkpoint: str, as_of: str = DEFAULT_AS_OF, files_per_trigger: int = 50) -> None:
     """Keep the five alert rules up to date over the security and admin streams.
@@ -135,62 +132,19 @@ def alerts(spark: SparkSession, security_landing: str, admin_landing: str, table
     update-mode aggregate counts them; alert keys are never evicted.
     """
     flagged = _flagged_stream(spark, security_landing, as_of, files_per_trigger)
-    by_region = flagged.filter(F.col("event_type").isin(
-        "brute_force", "privilege_escalation", "large_data_export")).select(
-        F.col("event_type").alias("alert_type"), "user_email", "region",
-        F.lit(None).cast("string").alias("target_service"), "event_time")
-    travel = flagged.filter(F.col("event_type") == "impossible_travel").select(
-        F.col("event_type").alias("alert_type"), "user_email", F.lit("multiple").alias("region"),
-        F.lit(None).cast("string").alias("target_service"), "event_time")
     admin = staging.flag_admin_events(staging.stage_admin_events(
         landed_stream(spark, admin_landing, "admin_events", files_per_trigger)), as_of)
-    changes = admin.filter((F.col("action") == "config_changed") | F.col("is_config_change")).select(
-        F.lit("suspicious_config_change").alias("alert_type"),
-        F.col("admin_user").alias("user_email"), "region", "target_service", "event_time")
-    agg = by_region.unionByName(travel).unionByName(changes).groupBy(*ALERT_KEYS).agg(
-        F.count(F.lit(1)).alias("event_count"), F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"))
+    events = detect.rule_events(flagged).unionByName(detect.config_change_events(admin))
+    agg = detect.count_events(events)
     q = (agg.writeStream.outputMode("update").foreachBatch(upsert_sink(table))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
 
 
-# Rule constants by alert type: id prefix, severity, confidence.
-ALERT_RULES = (
-    ("brute_force", "BF_", "high", 0.90),
-    ("impossible_travel", "IT_", "critical", 0.95),
-    ("privilege_escalation", "PE_", "critical", 0.92),
-    ("large_data_export", "LDE_", "high", 0.85),
-    ("suspicious_config_change", "CC_", "high", 0.80),
-)
-
-
 def read_alerts(spark: SparkSession, table: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The alerts table from the upserted rule counts, in the batch table's columns."""
-    rows = read_upserted(spark, table, list(ALERT_KEYS))
-    t = F.col("alert_type")
-    prefix, severity, conf = F.lit(None), F.lit(None), F.lit(None)
-    for name, p, s, c in ALERT_RULES:
-        prefix = F.when(t == name, F.lit(p)).otherwise(prefix)
-        severity = F.when(t == name, F.lit(s)).otherwise(severity)
-        conf = F.when(t == name, F.lit(c)).otherwise(conf)
-    user, region, svc = F.col("user_email"), F.col("region"), F.col("target_service")
-    alert_id = (F.when(t == "impossible_travel", F.concat(prefix, user))
-                .when(t == "suspicious_config_change", F.concat(prefix, user, F.lit("_"), svc))
-                .otherwise(F.concat(prefix, user, F.lit("_"), region)))
-    description = (
-        F.when(t == "brute_force", F.format_string(
-            "%d brute force login attempts against %s in %s", F.col("event_count"), user, region))
-        .when(t == "impossible_travel", F.format_string(
-            "Sign-ins of %s from distant regions too close in time", user))
-        .when(t == "privilege_escalation", F.format_string("Privilege escalation by %s", user))
-        .when(t == "large_data_export", F.format_string("Large data export by %s", user))
-        .otherwise(F.format_string("Configuration of %s changed by %s", svc, user)))
-    return rows.select(alert_id.alias("alert_id"), "alert_type", "user_email", "region",
-                       severity.alias("severity"), conf.cast("double").alias("confidence_score"),
-                       description.alias("description"), "event_count", "first_seen",
-                       "last_seen", as_timestamp(as_of).alias("detected_at")
-                       ).select(*ALERT_COLUMNS)
+    counts = read_upserted(spark, table, list(detect.ALERT_KEYS))
+    return detect.finish_alerts(counts, as_of).select(*ALERT_COLUMNS)
 
 
 def _stream_band_join(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str,
@@ -272,19 +226,7 @@ def correlations(spark: SparkSession, security_landing: str, admin_landing: str,
     ).withWatermark("a_time", wm)
     j2 = _stream_band_join(failed, changes, "r_start_time", "a_time", 0, 1800,
                            residual=F.col("r_pipeline_name").contains(F.col("a_part")))
-    gap = F.unix_timestamp("r_start_time") - F.unix_timestamp("a_time")
-    cfg = j2.select(
-        F.concat(F.lit("CORR1_"), "r_run_id", F.lit("_"), "a_id").alias("correlation_id"),
-        F.lit("security_to_pipeline").alias("correlation_type"),
-        F.col("r_run_id").alias("pipeline_run_id"), F.col("r_pipeline_name").alias("pipeline_name"),
-        F.col("r_start_time").alias("pipeline_failed_at"),
-        F.col("r_error_message").alias("error_message"), F.col("a_id").alias("security_event_id"),
-        F.col("a_action").alias("security_event_type"), F.col("a_time").alias("security_event_at"),
-        F.col("a_user").alias("involved_user"), (gap / F.lit(60.0)).alias("time_diff_minutes"),
-        F.lit(0.90).alias("confidence_score"),
-        F.format_string("Review the recent change to %s made by %s before rerunning the job",
-                        F.col("a_target"), F.col("a_user")).alias("recommendation"),
-        as_timestamp(as_of).alias("correlated_at"), "_run_file", "_run_row")
+    cfg = correlate.config_change_rows(j2, as_of)
 
     def labelled(label: str, p: str) -> DataFrame:
         flagged = _flagged_stream(spark, security_landing, as_of, files_per_trigger)
@@ -295,13 +237,13 @@ def correlations(spark: SparkSession, security_landing: str, admin_landing: str,
     lat = _stream_band_join(labelled("api_token_rotation", "t"),
                             labelled("privilege_escalation", "e"), "t_time", "e_time", 0, 600,
                             keys=[("t_user", "e_user")])
-    lat = correlate._security_pair(lat, "CORR2_", "lateral_movement",
+    lat = correlate.security_pair_rows(lat, "CORR2_", "lateral_movement",
                                    "privilege_escalation_then_token_rotation", "e", "t",
                                    F.unix_timestamp("t_time") - F.unix_timestamp("e_time"), 0.88,
                                    "Check the new rights and rotated tokens of %s", as_of)
     exf = _stream_band_join(labelled("large_data_export", "x"), labelled("impossible_travel", "v"),
                             "x_time", "v_time", -7199, 7199)
-    exf = correlate._security_pair(exf, "CORR3_", "data_exfiltration",
+    exf = correlate.security_pair_rows(exf, "CORR3_", "data_exfiltration",
                                    "large_export_with_impossible_travel", "x", "v",
                                    F.abs(F.unix_timestamp("x_time") - F.unix_timestamp("v_time")),
                                    0.85, "Verify the data export made by %s and the sign-in "
