@@ -59,3 +59,16 @@ def test_snapshot_changes(spark):
     new = history.landed_snapshot(logs, "2026-05-06 12:00:00")
     got = {r.event_id: r.change_type for r in history.snapshot_changes(old, new).collect()}
     assert got == {"E1": "updated", "E3": "inserted"}
+
+
+def test_replayed_versions_never_overlap(spark, tiny):
+    from tidewatch.plans.layers import Layers
+    logs = Layers(spark, tiny).feeds.security_logs
+    hist = history.replay_daily_runs(logs, "2026-05-02", "2026-06-08")
+    a, b = hist.alias("a"), hist.alias("b")
+    overlaps = a.join(b, (F.col("a.event_id") == F.col("b.event_id"))
+                      & (F.col("a.valid_from") < F.col("b.valid_from"))
+                      & (F.col("a.valid_to").isNull() | (F.col("a.valid_to") > F.col("b.valid_from"))))
+    assert overlaps.count() == 0
+    assert hist.filter(F.col("valid_to").isNull()).groupBy("event_id").count().filter(
+        "count > 1").count() == 0

@@ -255,3 +255,19 @@ def test_admin_key_falls_back_to_event_id(spark):
          ("E1", "root", "config_changed", "2026-05-02 10:00:00")],
         "event_id string, admin_user string, action string, event_time string")
     assert cleanse.clean_admin_events(df, AS_OF).count() == 1
+
+
+def test_cleaning_twice_changes_nothing(spark, sf001):
+    from tidewatch.plans.layers import Layers
+    logs = Layers(spark, sf001).feeds.security_logs
+    once = cleanse.clean_security_logs(logs, AS_OF)
+    relanded = once.select(
+        "event_id", "event_type", "user_email", "source_ip", "region",
+        F.date_format("event_time", "yyyy-MM-dd HH:mm:ss").alias("event_time"),
+        F.lower(F.col("success").cast("string")).alias("success"), "risk_score", "device_type",
+        F.lit("landing/again.csv").alias("source_file"),
+        F.lit(t("2026-06-02 00:00:00")).alias("landed_at"))
+    twice = cleanse.clean_security_logs(relanded, AS_OF)
+    cols = [c for c in once.columns if not c.startswith("silver_load")]
+    assert once.select(cols).exceptAll(twice.select(cols)).count() == 0
+    assert twice.select(cols).exceptAll(once.select(cols)).count() == 0

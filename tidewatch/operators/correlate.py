@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidewatch.config import DEFAULT_AS_OF
 from tidewatch.functions import as_timestamp, parse_time_text
 from tidewatch.operators.bandjoin import band_gap_seconds, band_join
+from tidewatch.session import materialize as checkpointed
 
 CORRELATION_COLUMNS = (
     "correlation_id", "correlation_type", "pipeline_run_id", "pipeline_name",
@@ -192,17 +193,17 @@ SECURITY_PAIR_LABELS = ("privilege_escalation", "api_token_rotation", "large_dat
 
 
 def all_correlations(runs: DataFrame, flagged_admin: DataFrame, flagged_logs: DataFrame,
-                     as_of: str = DEFAULT_AS_OF, materialize: bool = True) -> DataFrame:
+                     as_of: str = DEFAULT_AS_OF, materialize: bool | None = None) -> DataFrame:
     """The correlations table: config-change, lateral-movement and exfiltration pairs.
 
     The two security rules read four labelled views of the security table.
-    With ``materialize`` the labelled rows (a small fraction) are filtered
-    once and checkpointed, so the large table is scanned once, not four times.
+    The labelled rows (a small fraction) are filtered once and checkpointed
+    (by default when the session has a checkpoint folder), so the large table
+    is scanned once, not four times.
     """
     labelled = flagged_logs.filter(F.col("event_type").isin(list(SECURITY_PAIR_LABELS))).select(
         "event_id", "event_type", "user_email", "event_time")
-    if materialize:
-        labelled = labelled.checkpoint(eager=True)
+    labelled = checkpointed(labelled, materialize)
     return (correlate_config_failure(runs, flagged_admin, as_of)
             .unionByName(correlate_lateral_movement(labelled, as_of))
             .unionByName(correlate_exfiltration(labelled, as_of)))

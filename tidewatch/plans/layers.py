@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewatch.config import DEFAULT_AS_OF
 from tidewatch.operators import (cleanse, correlate, detect, documents, incidents, quality,
                                  reliability, reports, staging, summary)
-from tidewatch.session import configure
+from tidewatch.session import configure, materialize
 from tidewatch.sources.feeds import Feeds
 
 
@@ -22,7 +22,7 @@ class Layers:
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                 fmt: str = "parquet", materialize: bool = True):
+                 fmt: str = "parquet", materialize: bool | None = None):
         self.spark = configure(spark)
         self.root = root
         self.as_of = as_of
@@ -89,7 +89,7 @@ class Layers:
         branches (per-job statistics joined back to runs, checks plus
         freshness, triage of failed runs plus their evidence); otherwise Spark
         repeats the scan and the de-duplication shuffle in every branch."""
-        return self.clean_runs.checkpoint(eager=True) if self.materialize else self.clean_runs
+        return materialize(self.clean_runs, self.materialize)
 
     def landed(self) -> dict[str, DataFrame]:
         """The four landed feeds by dataset name."""

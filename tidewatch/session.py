@@ -34,3 +34,20 @@ def work_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
     return found.rstrip("/")
+
+
+def can_checkpoint(spark: SparkSession) -> bool:
+    """Whether the session names a checkpoint folder (reliable checkpoints are possible)."""
+    sc = spark.sparkContext
+    return bool(sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def materialize(df, enabled: bool | None = None):
+    """``df`` checkpointed to the cluster's checkpoint folder when enabled.
+
+    By default it is enabled when the session has a checkpoint folder; without
+    one the plan is returned unchanged (same rows, lineage not cut).
+    """
+    if enabled is None:
+        enabled = can_checkpoint(df.sparkSession)
+    return df.checkpoint(eager=True) if enabled else df
