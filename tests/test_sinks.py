@@ -56,3 +56,20 @@ def test_batch_resumes_without_rewriting(spark, tiny, tmp_path):
     assert first["silver_security_logs"] == lay.clean_logs.count()
     assert spark.read.parquet(f"{out}/serving/correlations").count() == first["correlations"]
     assert F is not None
+
+
+def test_export_reports_every_source(spark, tiny, tmp_path):
+    lay = Layers(spark, tiny)
+    docs = lay.runbook_docs.select("doc_id", "source", "text")
+    report = {r.source: r.doc_count for r in document_export(
+        docs, lay.quality_summary, str(tmp_path), "2026-06-01").collect()}
+    assert report == {"correlations": 0, "alerts": 0, "incidents": 0, "runbooks": 8,
+                      "quality_summary": 1}
+
+
+def test_table_overwrite_registers_and_replaces(spark, tmp_path):
+    from tidewatch.sources.tables import table_overwrite, table_scan
+    path = str(tmp_path / "t")
+    table_overwrite(spark.range(5), "tidewatch_test_table", path)
+    out = table_overwrite(spark.range(3), "tidewatch_test_table", path)
+    assert out.count() == 3 and table_scan(spark, "tidewatch_test_table").count() == 3

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators.combine import union_all
 
+# Document kinds, each written to its own folder.
+DOCUMENT_SOURCES = ("correlations", "alerts", "incidents", "runbooks")
+
 
 def document_export(docs: DataFrame, summary: DataFrame, out_root: str,
                     as_of_day: str) -> DataFrame:
@@ -24,8 +27,10 @@ def document_export(docs: DataFrame, summary: DataFrame, out_root: str,
     sum_path = f"{out_root.rstrip('/')}/quality_summary/{as_of_day}"
     summary.select(F.col("summary_json").alias("value")).coalesce(1).write.mode(
         "overwrite").text(sum_path)
-    back = spark.read.json(doc_path).groupBy("source").agg(
+    counts = spark.read.json(doc_path).groupBy("source").agg(
         F.count(F.lit(1)).alias("doc_count"))
+    sources = spark.createDataFrame([(s,) for s in DOCUMENT_SOURCES], "source string")
+    back = sources.join(counts, "source", "left").fillna(0, ["doc_count"])
     summary_back = spark.read.text(sum_path).agg(F.count(F.lit(1)).alias("doc_count")).select(
         F.lit("quality_summary").alias("source"), "doc_count")
     return union_all([back, summary_back])

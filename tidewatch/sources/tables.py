@@ -18,11 +18,12 @@ def table_overwrite(df: DataFrame, name: str | None, path: str, fmt: str = "parq
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    out = spark.read.format(fmt).load(path)
     if name:
-        spark.catalog.createTable(name, path=path, source=fmt) if not spark.catalog.tableExists(
-            name) else spark.catalog.refreshTable(name)
-    return out
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, path=path, source=fmt)
+    return spark.read.format(fmt).load(path)
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
