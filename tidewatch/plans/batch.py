@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from tidewatch.operators import (assertions, cleanse, correlate, detect, documents, incidents,
-                                 quality, reliability, reports, staging, summary)
+from tidewatch.operators import (assertions, cleanse, correlate, detect, documents, governance,
+                                 incidents, quality, reliability, reports, staging, summary)
 from tidewatch.operators.combine import union_all
 from tidewatch.plans.layers import Layers
 from tidewatch.session import work_dir
@@ -97,9 +97,16 @@ def full_batch_run(spark: SparkSession, root: str, out: str | None = None) -> Da
                             lambda: staging.security_alert_events(flagged, as_of))
     hourly = st.table("flag", "gold_incident_summary",
                       lambda: summary.hourly_incident_summary(flagged, as_of))
-    st.table("detect", "alerts", lambda: detect.all_alerts(flagged, admin, as_of))
+    checked = governance.quarantine_bad_rows(bronze["orders"], as_of)
+    accepted, held = governance.split_quarantine(checked)
+    st.table("quarantine", "accepted_orders", lambda: accepted)
+    st.table("quarantine", "quarantined_orders", lambda: held)
+    alerts = st.table("detect", "alerts", lambda: detect.all_alerts(flagged, admin, as_of))
     corr = st.table("correlate", "correlations",
                     lambda: correlate.all_correlations(runs, admin, flagged, as_of))
+    missing = assertions.assert_not_null(corr, "confidence_score").limit(1).count()
+    if missing:
+        raise ValueError("correlation records with a NULL confidence_score")
     refresh_serving({"data_quality_results": flags, "security_alerts": alert_events,
                      "correlations": corr, "incident_summary": hourly}, f"{out}/serving")
     docs = documents.evidence_documents(
@@ -109,7 +116,12 @@ def full_batch_run(spark: SparkSession, root: str, out: str | None = None) -> Da
     summary_doc = documents.quality_summary_document(
         checks, reliability.run_failure_rates(runs), incident_rows, runs, as_of)
     document_export(docs, summary_doc, f"{out}/published", as_of[:10])
-    return st.counts()
+    per_rule = corr.groupBy("correlation_type").agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit("correlate").alias("stage"),
+        F.concat(F.lit("correlations:"), "correlation_type").alias("table_name"), "row_count")
+    alert_count = alerts.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit("detect").alias("stage"), F.lit("alerts:all").alias("table_name"), "row_count")
+    return st.counts().unionByName(per_rule).unionByName(alert_count)
 
 
 def model_build_run(spark: SparkSession, root: str, out: str | None = None,

@@ -11,6 +11,7 @@ from tidewatch.operators.combine import union_all
 from tidewatch.plans.layers import Layers
 from tidewatch.session import work_dir
 from tidewatch.sources.bronze import bronze_ingest as bronze_report
+from tidewatch.sources.bronze import write_bronze
 from tidewatch.sources.feeds import LANDED_FEEDS
 
 # Daily runs replayed into the flagged-event history, and the default reads of it.
@@ -22,10 +23,17 @@ CHANGES_NEW_CUTOFF = "2026-05-27 00:00:00"
 DRIFT_CUTOFF = "2026-05-16 00:00:00"
 
 
-def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed row of the four feeds with its lineage."""
+def bronze_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace the four bronze tables and report every landed row with its lineage.
+
+    The report is read back from the written bronze tables (default folder:
+    under the shared work folder), so its counts are what bronze holds.
+    """
     lay = Layers(spark, root)
-    return bronze_report({t: lay.feeds.table(t) for t, _, _ in LANDED_FEEDS}, lay.as_of)
+    out = out or f"{work_dir(spark)}/tidewatch/bronze"
+    write_bronze({t: lay.feeds.table(t) for t, _, _ in LANDED_FEEDS}, out, lay.as_of)
+    written = {t: spark.read.parquet(f"{out}/bronze_{ds}") for t, ds, _ in LANDED_FEEDS}
+    return bronze_report(written, lay.as_of)
 
 
 def assertion_report(spark: SparkSession, root: str) -> DataFrame:

@@ -29,10 +29,14 @@ def bronze_ingest(feeds: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF) -> Da
     """
     parts = []
     for table, dataset, key in LANDED_FEEDS:
-        parts.append(feeds[table].select(
-            F.lit(dataset).alias("dataset_name"), F.col(key).cast("string").alias("record_key"),
-            "source_file", "landed_at", as_timestamp(as_of).alias("ingestion_timestamp"),
-            as_of_date(as_of).alias("bronze_load_date")))
+        df = feeds[table]
+        if "_dataset_name" not in df.columns:
+            df = with_lineage(df, dataset, as_of)
+        parts.append(df.select(
+            F.col("_dataset_name").alias("dataset_name"),
+            F.col(key).cast("string").alias("record_key"), "source_file", "landed_at",
+            F.col("_ingestion_timestamp").alias("ingestion_timestamp"),
+            F.col("_bronze_load_date").alias("bronze_load_date")))
     return union_all(parts)
 
 
