@@ -1,25 +1,31 @@
-"""Writers: re-runs replace instead of doubling, exports read back unchanged, the batch resumes."""
+"""Writers: versions instead of deletes, exports read back unchanged, the batch resumes."""
 
 import os
 
-from pyspark.sql import functions as F
-
 from tidewatch.plans import batch
 from tidewatch.plans.layers import Layers
-from tidewatch.sources.bronze import write_bronze
-from tidewatch.sources.documents import document_export, read_documents
+from tidewatch.sources.bronze import bronze_counts, write_bronze
+from tidewatch.sources.documents import document_export, documents_path, read_documents
 from tidewatch.sources.feeds import LANDED_FEEDS
 from tidewatch.sources.serving import serving_refresh
+from tidewatch.sources.tables import latest_version, publish_table, table_scan
+
 
+def _latest(spark, base):
+    return latest_version(spark, base)
 
-def test_bronze_rerun_replaces(spark, tiny, tmp_path):
+
+def test_bronze_rerun_publishes_a_new_version(spark, tiny, tmp_path):
     lay = Layers(spark, tiny)
     feeds = {t: lay.feeds.table(t) for t, _, _ in LANDED_FEEDS}
-    first = {r.table_name: r.row_count for r in write_bronze(feeds, str(tmp_path)).collect()}
-    second = {r.table_name: r.row_count for r in write_bronze(feeds, str(tmp_path)).collect()}
-    assert first == second
-    assert first["bronze_orders"] == lay.feeds.order_feed.count()
-    cols = spark.read.parquet(f"{tmp_path}/bronze_orders").columns
+    first = write_bronze(feeds, str(tmp_path))
+    second = write_bronze(feeds, str(tmp_path))
+    c1 = {r.table_name: r.row_count for r in bronze_counts(spark, first).collect()}
+    c2 = {r.table_name: r.row_count for r in bronze_counts(spark, second).collect()}
+    assert c1 == c2 and c1["bronze_orders"] == lay.feeds.order_feed.count()
+    assert os.path.isdir(first["orders"]) and first["orders"] != second["orders"]
+    assert _latest(spark, str(tmp_path / "bronze_orders")).count() == c2["bronze_orders"]
+    cols = spark.read.parquet(second["orders"]).columns
     assert {"_dataset_name", "_ingestion_timestamp", "_bronze_load_date", "_source_file"} <= set(cols)
 
 
@@ -27,13 +33,23 @@ def test_evidence_export_round_trip(spark, tiny, tmp_path):
     lay = Layers(spark, tiny)
     docs = lay.evidence_docs
     report = {r.source: r.doc_count for r in document_export(
-        docs, lay.quality_summary, str(tmp_path), "2026-06-01").collect()}
-    back = read_documents(spark, str(tmp_path)).select("doc_id", "source", "text")
+        docs, lay.quality_summary, str(tmp_path), "2026-06-01", version="v1").collect()}
+    back = read_documents(spark, documents_path(str(tmp_path), "v1")).select(
+        "doc_id", "source", "text")
     assert back.exceptAll(docs).count() == 0 and docs.exceptAll(back).count() == 0
     assert report["quality_summary"] == 1
     assert sum(v for k, v in report.items() if k != "quality_summary") == docs.count()
 
 
+def test_export_reports_every_source(spark, tiny, tmp_path):
+    lay = Layers(spark, tiny)
+    docs = lay.runbook_docs.select("doc_id", "source", "text")
+    report = {r.source: r.doc_count for r in document_export(
+        docs, lay.quality_summary, str(tmp_path), "2026-06-01").collect()}
+    assert report == {"correlations": 0, "alerts": 0, "incidents": 0, "runbooks": 8,
+                      "quality_summary": 1}
+
+
 def test_serving_refresh_replaces_tables(spark, tiny, tmp_path):
     lay = Layers(spark, tiny)
     tables = {"security_alerts": lay.alert_events, "incident_summary": lay.incident_summary}
@@ -43,6 +59,15 @@ def test_serving_refresh_replaces_tables(spark, tiny, tmp_path):
     counts = {r.table_name: r.row_count for r in serving_refresh(empty, str(tmp_path)).collect()}
     assert counts["security_alerts"] == 0
     assert counts["incident_summary"] == lay.incident_summary.count()
+    assert _latest(spark, str(tmp_path / "security_alerts")).count() == 0
+
+
+def test_publish_table_repoints_the_catalog(spark, tmp_path):
+    base = str(tmp_path / "t")
+    publish_table(spark.range(5), "tidewatch_test_table", base)
+    out = publish_table(spark.range(3), "tidewatch_test_table", base)
+    assert out.count() == 3 and table_scan(spark, "tidewatch_test_table").count() == 3
+    assert len([d for d in os.listdir(base) if d.startswith("version=")]) == 2
 
 
 def test_batch_resumes_without_rewriting(spark, tiny, tmp_path):
@@ -54,22 +79,4 @@ def test_batch_resumes_without_rewriting(spark, tiny, tmp_path):
     lay = Layers(spark, tiny)
     assert first["correlations"] == lay.correlations.count()
     assert first["silver_security_logs"] == lay.clean_logs.count()
-    assert spark.read.parquet(f"{out}/serving/correlations").count() == first["correlations"]
-    assert F is not None
-
-
-def test_export_reports_every_source(spark, tiny, tmp_path):
-    lay = Layers(spark, tiny)
-    docs = lay.runbook_docs.select("doc_id", "source", "text")
-    report = {r.source: r.doc_count for r in document_export(
-        docs, lay.quality_summary, str(tmp_path), "2026-06-01").collect()}
-    assert report == {"correlations": 0, "alerts": 0, "incidents": 0, "runbooks": 8,
-                      "quality_summary": 1}
-
-
-def test_table_overwrite_registers_and_replaces(spark, tmp_path):
-    from tidewatch.sources.tables import table_overwrite, table_scan
-    path = str(tmp_path / "t")
-    table_overwrite(spark.range(5), "tidewatch_test_table", path)
-    out = table_overwrite(spark.range(3), "tidewatch_test_table", path)
-    assert out.count() == 3 and table_scan(spark, "tidewatch_test_table").count() == 3
+    assert _latest(spark, f"{out}/serving/correlations").count() == first["correlations"]

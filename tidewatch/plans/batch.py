@@ -12,7 +12,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tidewatch.operators import (assertions, cleanse, correlate, detect, documents, governance,
                                  incidents, quality, reliability, reports, staging, summary)
@@ -23,6 +22,7 @@ from tidewatch.sources.bronze import with_lineage
 from tidewatch.sources.documents import document_export
 from tidewatch.sources.feeds import LANDED_FEEDS
 from tidewatch.sources.serving import serving_refresh as refresh_serving
+from tidewatch.sources.tables import count_rows, new_version_id, read_if_present, write_new
 from tidewatch.operators import history
 
 
@@ -34,25 +34,25 @@ class Stage:
         self.report: list[tuple[str, str, bool]] = []
 
     def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return None
+        found = read_if_present(self.spark, f"{self.root}/{name}")
+        return None if found is None else found.drop("attempt")
 
     def table(self, stage: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table's committed data, written first if no attempt has committed yet.
+
+        Each attempt writes its own folder; a stopped attempt leaves no
+        committed files, so the next run simply writes another attempt.
+        """
         done = self._read(name)
         if done is None:
-            build().write.mode("overwrite").parquet(f"{self.root}/{name}")
+            write_new(build(), f"{self.root}/{name}/attempt={new_version_id()}")
             done = self._read(name)
         self.report.append((stage, name, done is not None))
         return done
 
     def counts(self) -> DataFrame:
-        return union_all([
-            self.spark.read.parquet(f"{self.root}/{name}")
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(stage).alias("stage"), F.lit(name).alias("table_name"), "row_count")
-            for stage, name, _ in self.report])
+        return union_all([count_rows(self._read(name), stage=stage, table_name=name)
+                          for stage, name, _ in self.report])
 
 
 def _out(spark: SparkSession, job: str, as_of: str, out: str | None) -> str:

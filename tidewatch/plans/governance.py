@@ -13,6 +13,7 @@ from tidewatch.session import work_dir
 from tidewatch.sources.bronze import bronze_ingest as bronze_report
 from tidewatch.sources.bronze import write_bronze
 from tidewatch.sources.feeds import LANDED_FEEDS
+from tidewatch.sources.tables import write_new
 
 # Daily runs replayed into the flagged-event history, and the default reads of it.
 SNAPSHOT_FIRST_RUN = "2026-05-02"
@@ -24,15 +25,16 @@ DRIFT_CUTOFF = "2026-05-16 00:00:00"
 
 
 def bronze_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Replace the four bronze tables and report every landed row with its lineage.
+    """Publish new versions of the four bronze tables and report every landed row.
 
-    The report is read back from the written bronze tables (default folder:
-    under the shared work folder), so its counts are what bronze holds.
+    The report is read back from the versions just written (default folder:
+    under the shared work folder), so its counts are what bronze now holds;
+    earlier versions are left in place, never doubled into the new one.
     """
     lay = Layers(spark, root)
     out = out or f"{work_dir(spark)}/tidewatch/bronze"
-    write_bronze({t: lay.feeds.table(t) for t, _, _ in LANDED_FEEDS}, out, lay.as_of)
-    written = {t: spark.read.parquet(f"{out}/bronze_{ds}") for t, ds, _ in LANDED_FEEDS}
+    paths = write_bronze({t: lay.feeds.table(t) for t, _, _ in LANDED_FEEDS}, out, lay.as_of)
+    written = {t: spark.read.parquet(paths[ds]) for t, ds, _ in LANDED_FEEDS}
     return bronze_report(written, lay.as_of)
 
 
@@ -87,8 +89,7 @@ def replay_snapshot_runs(logs: DataFrame, cutoffs: list[str], out_root: str) ->
     for cutoff in cutoffs:
         merged = history.scd2_merge(hist, history.landed_snapshot(logs, cutoff), cutoff)
         path = f"{out_root.rstrip('/')}/run={cutoff[:10]}"
-        merged.write.mode("overwrite").parquet(path)
-        hist = spark.read.parquet(path)
+        hist = spark.read.parquet(write_new(merged, path))
     return hist
 
 

@@ -9,6 +9,7 @@ from tidewatch.config import DEFAULT_AS_OF
 from tidewatch.functions import as_of_date, as_timestamp
 from tidewatch.operators.combine import union_all
 from tidewatch.sources.feeds import LANDED_FEEDS
+from tidewatch.sources.tables import count_rows, new_version_id, write_version
 
 
 def with_lineage(df: DataFrame, dataset: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -40,18 +41,21 @@ def bronze_ingest(feeds: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF) -> Da
     return union_all(parts)
 
 
-def write_bronze(feeds: dict[str, DataFrame], out_root: str,
-                 as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Replace one bronze table per feed under ``out_root`` and report row counts.
+def write_bronze(feeds: dict[str, DataFrame], out_root: str, as_of: str = DEFAULT_AS_OF,
+                 version: str | None = None) -> dict[str, str]:
+    """Write a new version of one bronze table per feed under ``out_root``.
 
-    Re-running replaces the tables, so they never double.  Counts are read
-    back from what was written.
+    Returns dataset name -> folder of the version written.  Re-running writes
+    another version beside the old one, so tables never double and nothing is
+    deleted; readers take the newest version.
     """
-    spark = next(iter(feeds.values())).sparkSession
-    rows = []
-    for table, dataset, _ in LANDED_FEEDS:
-        path = f"{out_root.rstrip('/')}/bronze_{dataset}"
-        with_lineage(feeds[table], dataset, as_of).write.mode("overwrite").parquet(path)
-        rows.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-                    .select(F.lit(f"bronze_{dataset}").alias("table_name"), "row_count"))
-    return union_all(rows)
+    version = version or new_version_id()
+    return {dataset: write_version(with_lineage(feeds[table], dataset, as_of),
+                                   f"{out_root.rstrip('/')}/bronze_{dataset}", version=version)
+            for table, dataset, _ in LANDED_FEEDS}
+
+
+def bronze_counts(spark, paths: dict[str, str]) -> DataFrame:
+    """Row count of each written bronze table, read back from storage."""
+    return union_all([count_rows(spark.read.parquet(p), table_name=f"bronze_{d}")
+                      for d, p in paths.items()])

@@ -1,9 +1,10 @@
 """Serving tables: full replacement of the tables the dashboard and API read.
 
-With a JDBC URL the tables are truncated and reloaded through Spark's JDBC
-writer, in parallel from the executors; otherwise they are Parquet tables
-under a serving folder.  Either way an empty input empties its table and
-counts are read back after the load.  A JDBC reload spans several
+With a JDBC URL the database tables are truncated and reloaded through
+Spark's JDBC writer, in parallel from the executors; otherwise each table is
+published as a new Parquet version under a serving folder (older versions are
+left in place).  Either way an empty input empties its table and counts are
+read back after the load.  A JDBC reload spans several
 transactions (one per task), so readers can see a partial load; point
 readers at the table only after the returned counts are checked.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.combine import union_all
+from tidewatch.sources.tables import new_version_id, write_version
 
 SERVING_TABLES = ("data_quality_results", "security_alerts", "correlations", "incident_summary")
 
@@ -27,6 +29,7 @@ def serving_refresh(tables: dict[str, DataFrame], target: str,
     ``write_partitions`` caps concurrent database connections.
     """
     spark = next(iter(tables.values())).sparkSession
+    version = new_version_id()
     counts = []
     for name, df in tables.items():
         out = df.coalesce(write_partitions) if write_partitions else df
@@ -36,8 +39,7 @@ def serving_refresh(tables: dict[str, DataFrame], target: str,
                 target, name, properties=props)
             back = spark.read.jdbc(target, name, properties=props)
         else:
-            path = f"{target.rstrip('/')}/{name}"
-            out.write.mode("overwrite").parquet(path)
+            path = write_version(out, f"{target.rstrip('/')}/{name}", version=version)
             back = spark.read.parquet(path)
         counts.append(back.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))

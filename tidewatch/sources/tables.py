@@ -1,29 +1,72 @@
-"""Catalog tables: replace, read and cut lineage through written tables."""
+"""Publishing tables without deleting anything.
+
+Every write goes to a new folder (``version=<id>`` or ``attempt=<id>``) with
+``errorifexists``, so earlier output is never removed: a table is replaced by
+publishing a newer version and pointing the catalog (or the reader) at it.
+Version ids start with the UTC write time, so they sort by age.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def table_overwrite(df: DataFrame, name: str | None, path: str, fmt: str = "parquet",
-                    partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace the data (and schema) at ``path`` and optionally register it as ``name``.
+_last_ns = 0
 
-    Returns the written table read back, so later steps start from storage
-    rather than re-running the plan that produced it.  Never call it with a
-    ``path`` that ``df`` itself reads: Parquet overwrite deletes first.
-    """
-    spark = df.sparkSession
-    writer = df.write.format(fmt).mode("overwrite")
+
+def new_version_id() -> str:
+    """A fresh folder id that sorts by creation time (microseconds, UTC)."""
+    global _last_ns
+    now = max(time.time_ns(), _last_ns + 1000)
+    _last_ns = now
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1_000_000_000))
+    return f"{stamp}{(now // 1000) % 1_000_000:06d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_new(df: DataFrame, path: str, fmt: str = "parquet",
+              partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` to ``path``, which must not exist yet; returns ``path``."""
+    writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    if name:
-        if spark.catalog.tableExists(name):
-            spark.catalog.refreshTable(name)
-        else:
-            spark.catalog.createTable(name, path=path, source=fmt)
-    return spark.read.format(fmt).load(path)
+    return path
+
+
+def write_version(df: DataFrame, base: str, fmt: str = "parquet",
+                  partition_by: tuple[str, ...] = (), version: str | None = None) -> str:
+    """Write ``df`` as a new version folder under ``base``; returns the folder."""
+    return write_new(df, f"{base.rstrip('/')}/version={version or new_version_id()}", fmt,
+                     partition_by)
+
+
+def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The committed data at ``path``, or None when nothing has been committed there."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException:
+        return None
+
+
+def publish_table(df: DataFrame, name: str, base: str, fmt: str = "parquet") -> DataFrame:
+    """Publish ``df`` as a new version of catalog table ``name``, stored under ``base``.
+
+    The catalog entry is created or pointed at the new version; older versions
+    stay where they are.  Returns the published table.
+    """
+    spark = df.sparkSession
+    path = write_version(df, base, fmt)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source=fmt)
+    return spark.table(name)
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
@@ -33,5 +76,22 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def table_append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    df.write.format(fmt).mode("append").save(path)
+def count_rows(df: DataFrame, **labels: str) -> DataFrame:
+    """One row: the labels as literal columns and ``row_count``."""
+    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        *[F.lit(v).alias(k) for k, v in labels.items()], "row_count")
+
+
+def latest_version(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
+    """The newest version written by :func:`write_version` under ``base``.
+
+    Versions are found from the committed file listing, so an empty newest
+    version (a schema-only file) still wins over older, non-empty ones.
+    """
+    found = read_if_present(spark, base, fmt)
+    if found is None:
+        return None
+    versions = {seg.split("=", 1)[1] for f in found.inputFiles() for seg in f.split("/")
+                if seg.startswith("version=")}
+    newest = max(versions)
+    return spark.read.format(fmt).load(f"{base.rstrip('/')}/version={newest}")

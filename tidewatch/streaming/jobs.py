@@ -12,7 +12,7 @@ from tidewatch.operators.cleanse import RULES
 from tidewatch.operators.detect import ALERT_COLUMNS
 from tidewatch.operators.summary import summary_aggregates
 from tidewatch.sources.feeds import SCHEMAS
-from tidewatch.streaming.sinks import BATCH, read_table, read_upserted, upsert_sink, write_batch
+from tidewatch.streaming.sinks import file_sink, read_upserted, upsert_sink
 
 # Lateness accepted behind the newest valid event time seen.
 LATENESS = "10 days"
@@ -65,7 +65,7 @@ def ingest_security_logs(spark: SparkSession, landing: str, bronze: str, checkpo
     forgotten once the landing-time watermark has passed it by that much;
     without it ids are kept for good, which is exact for re-sends at any
     distance.  Rows without an id are kept.  Progress and state are
-    checkpointed and each micro-batch writes its own folder, so a restart
+    checkpointed and the file sink commits each batch once, so a restart
     neither loses nor repeats rows.
     """
     schema = SCHEMAS["security_logs"]
@@ -86,14 +86,11 @@ def ingest_security_logs(spark: SparkSession, landing: str, bronze: str, checkpo
         stateStructType="seen boolean", outputMode="append", timeoutConf=timeout)
     rows = firsts.unionByName(logs.filter(F.col("event_id").isNull()))
     out = rows.withColumn("ingestion_timestamp", as_timestamp(as_of))
-    q = (out.writeStream.outputMode("append")
-         .foreachBatch(lambda df, i: write_batch(df, bronze, i))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
+    _run(file_sink(out, bronze, checkpoint))
 
 
 def read_bronze_security_logs(spark: SparkSession, bronze: str) -> DataFrame:
-    return read_table(spark, bronze).drop(BATCH)
+    return spark.read.parquet(bronze)
 
 
 def _flagged_stream(spark: SparkSession, landing: str, as_of: str, files: int) -> DataFrame:
@@ -204,9 +201,7 @@ def correlations(spark: SparkSession, security_landing: str, admin_landing: str,
     wm = LATENESS
     copies = _valid_run_copies(spark, runs_landing, files_per_trigger)
     copy_rows = copies.select("run_id", "landed_at", "source_file", *RUN_TIES, "_file", "_row")
-    q1 = (copy_rows.writeStream.foreachBatch(lambda df, i: write_batch(df, runs_table, i))
-          .option("checkpointLocation", f"{checkpoint}/runs").trigger(availableNow=True).start())
-    _run(q1)
+    _run(file_sink(copy_rows, runs_table, f"{checkpoint}/runs"))
 
     failed = copies.select(
         F.col("run_id").alias("r_run_id"),
@@ -251,16 +246,13 @@ def correlations(spark: SparkSession, security_landing: str, admin_landing: str,
     no_copy = [F.lit(None).cast("string").alias("_run_file"),
                F.lit(None).cast("long").alias("_run_row")]
     pairs = cfg.unionByName(lat.select("*", *no_copy)).unionByName(exf.select("*", *no_copy))
-    q2 = (pairs.writeStream.outputMode("append")
-          .foreachBatch(lambda df, i: write_batch(df, pairs_table, i))
-          .option("checkpointLocation", f"{checkpoint}/pairs").trigger(availableNow=True).start())
-    _run(q2)
+    _run(file_sink(pairs, pairs_table, f"{checkpoint}/pairs"))
 
 
 def read_correlations(spark: SparkSession, pairs_table: str, runs_table: str) -> DataFrame:
     """Correlation pairs, config-change pairs restricted to each run's latest landed copy."""
-    pairs = read_table(spark, pairs_table).drop(BATCH)
-    copies = read_table(spark, runs_table).drop(BATCH)
+    pairs = spark.read.parquet(pairs_table)
+    copies = spark.read.parquet(runs_table)
     w = Window.partitionBy("run_id").orderBy(
         F.col("landed_at").desc_nulls_last(), F.col("source_file").desc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in RUN_TIES], "_file", "_row")

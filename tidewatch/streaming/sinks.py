@@ -1,4 +1,11 @@
-"""Idempotent micro-batch sinks and the reads that resolve them."""
+"""Micro-batch sinks that never delete, and the reads that resolve them.
+
+Append-only streams use Spark's file sink, whose commit log makes each batch
+visible exactly once.  Update-mode aggregates use :func:`upsert_sink`: every
+attempt of batch ``N`` writes ``_batch=N/attempt=<id>``; a re-run batch adds
+an attempt instead of replacing one, and :func:`read_upserted` keeps one
+attempt per batch and the newest row per key.
+"""
 
 from __future__ import annotations
 
@@ -6,41 +13,37 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-
-BATCH = "_batch"
-
 
-def batch_path(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/{BATCH}={batch_id:012d}"
+from tidewatch.sources.tables import new_version_id, read_if_present, write_new
 
-
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder, replacing an earlier attempt of it."""
-    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+BATCH = "_batch"
 
 
-def read_table(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
-    """All committed batches of a sink table, with their ``_batch`` number."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(table)
-    except AnalysisException:
-        return None
+def upsert_sink(table: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer for an update-mode aggregate: each batch's changed rows."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_new(df, f"{table.rstrip('/')}/{BATCH}={batch_id:012d}/attempt={new_version_id()}")
+    return write
 
 
 def read_upserted(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame | None:
-    """The latest row per key of an upsert sink (rows of later batches win)."""
-    rows = read_table(spark, table)
+    """The newest row per key of an upsert sink.
+
+    One attempt is kept per batch (the newest committed one; attempts of a
+    batch hold the same rows), then later batches win per key.
+    """
+    rows = read_if_present(spark, table)
     if rows is None:
         return None
+    chosen = rows.select(BATCH, "attempt").distinct().groupBy(BATCH).agg(
+        F.max("attempt").alias("attempt"))
+    rows = rows.join(chosen, [BATCH, "attempt"], "left_semi")
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop(
-        "_r", BATCH)
+    return (rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
+            .drop("_r", BATCH, "attempt"))
 
 
-def upsert_sink(table: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer for an update-mode aggregate: each batch's changed rows."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, table, batch_id)
-    return write
+def file_sink(df: DataFrame, path: str, checkpoint: str):
+    """Start an append-mode stream into a Parquet folder (exactly once via its commit log)."""
+    return (df.writeStream.format("parquet").outputMode("append").option("path", path)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
