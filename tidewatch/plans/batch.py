@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import (assertions, cleanse, correlate, detect, documents, governance,
-                                 incidents, quality, reliability, reports, staging, summary)
+                                 history, incidents, quality, reliability, reports, staging,
+                                 summary)
 from tidewatch.operators.combine import union_all
 from tidewatch.plans.layers import Layers
 from tidewatch.session import work_dir
@@ -23,7 +24,6 @@ from tidewatch.sources.documents import document_export
 from tidewatch.sources.feeds import LANDED_FEEDS
 from tidewatch.sources.serving import serving_refresh as refresh_serving
 from tidewatch.sources.tables import count_rows, new_version_id, read_if_present, write_new
-from tidewatch.operators import history
 
 
 class Stage:
