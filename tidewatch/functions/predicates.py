@@ -40,7 +40,7 @@ def parse_time_text(c: Column | str) -> Column:
     text = F.trim(_col(c))
     return F.when(
         text.rlike(TIME_TEXT_PATTERN),
-        F.try_to_timestamp(F.regexp_replace(text, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")),
+        F.try_to_timestamp(F.translate(text, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")),
     )
 
 
