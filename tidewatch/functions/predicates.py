@@ -27,6 +27,7 @@ def as_timestamp(value: str) -> Column:
 
 
 def as_of_date(value: str) -> Column:
+    """The date of an ``as_of`` time text."""
     return F.to_date(as_timestamp(value))
 
 

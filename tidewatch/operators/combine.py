@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union of frames with the same columns, matched by name."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

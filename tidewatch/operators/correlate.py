@@ -98,8 +98,9 @@ def _labelled(flagged: DataFrame, label: str, prefix: str) -> DataFrame:
 
 
 def security_pair_rows(pairs: DataFrame, corr_prefix: str, corr_type: str, event_type: str,
-                   first: str, second: str, gap, confidence: float, advice: str,
-                   as_of: str) -> DataFrame:
+                       first: str, second: str, gap, confidence: float, advice: str,
+                       as_of: str) -> DataFrame:
+    """Correlation rows from pairs of two labelled security events (``first`` is reported)."""
     null_text = F.lit(None).cast("string")
     return _finish(pairs.select(
         F.concat(F.lit(corr_prefix), f"{first}_id", F.lit("_"), f"{second}_id")

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tidewatch.config import ACCEPTED_CURRENCIES, DEFAULT_AS_OF
 from tidewatch.functions import as_timestamp, is_valid_timestamp, parse_time_text
+from tidewatch.functions.predicates import TIME_TEXT_PATTERN
 from tidewatch.operators.assertions import assert_unique
 from tidewatch.operators.combine import union_all
 
@@ -119,8 +120,8 @@ FEED_CONTRACTS = {
         required=("order_id", "customer_id", "created_at"), unique=("order_id",),
         allowed={"currency": ACCEPTED_CURRENCIES},
         constraints={"amount_positive": "amount > 0",
-                     "created_at_is_time": "created_at IS NULL OR trim(created_at) RLIKE "
-                                           "'^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$'"},
+                     "created_at_is_time": f"created_at IS NULL OR trim(created_at) RLIKE "
+                                           f"'{TIME_TEXT_PATTERN}'"},
         freshness_column="landed_at", max_age_hours=24, min_rows=100),
     "security_logs": DataContract(
         "security_logs",

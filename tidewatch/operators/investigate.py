@@ -106,7 +106,7 @@ TIMELINE_COLUMNS = ("run_id", "source", "event_id", "event_time", "event_type",
 
 def failure_evidence_timeline(runs: DataFrame, admin: DataFrame, tokens: DataFrame,
                               flagged: DataFrame, within: int = 1800) -> DataFrame:
-    """Per failed run, the admin, token and suspicious security events in the ``within`` s before."""
+    """Per failed run, the admin, token and suspicious security events ``within`` s before it."""
     failed = runs.filter(F.col("status") == "failed").select(
         F.col("run_id").alias("r_id"), F.col("pipeline_name").alias("r_job"),
         F.col("start_time").alias("r_start"))
@@ -141,6 +141,7 @@ def failure_evidence_timeline(runs: DataFrame, admin: DataFrame, tokens: DataFra
 
 
 def failure_cause():
+    """Cause class of a failed run from its error message; ``unknown`` otherwise."""
     cause = F.lit("unknown")
     for name, errors in reversed(FAILURE_CAUSES):
         cause = F.when(F.col("error_message").isin(list(errors)), F.lit(name)).otherwise(cause)

@@ -17,6 +17,7 @@ SUMMARY_COUNTS = (
 
 
 def summary_aggregates():
+    """All-event count plus one count per suspicious flag of the hourly summary."""
     return [F.count(F.lit(1)).alias("total_events")] + [
         F.count_if(F.col(flag)).alias(name) for name, flag in SUMMARY_COUNTS]
 

@@ -41,6 +41,7 @@ def bronze_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def assertion_report(spark: SparkSession, root: str) -> DataFrame:
+    """Failures and status of the fourteen declared assertions on the model tables."""
     lay = Layers(spark, root)
     return assertions.assertion_report({
         "valid_orders": lay.valid_orders, "flag_security_logs": lay.flagged_logs,
@@ -49,6 +50,7 @@ def assertion_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assert_no_impossible_travel(spark: SparkSession, root: str) -> DataFrame:
+    """Users in several regions whose whole history spans under an hour."""
     return assertions.assert_no_impossible_travel(Layers(spark, root).clean_logs)
 
 
@@ -60,6 +62,7 @@ def validate_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed order with the ordered list of rules it breaks."""
     lay = Layers(spark, root)
     checked = governance.quarantine_bad_rows(lay.feeds.order_feed, lay.as_of)
     return checked.select("order_id", "source_file", "landed_at", "failed_rules", "quarantined")
@@ -73,6 +76,7 @@ def profile_drift(spark: SparkSession, root: str, cutoff: str = DRIFT_CUTOFF) ->
 
 
 def daily_cutoffs(first: str = SNAPSHOT_FIRST_RUN, last: str = SNAPSHOT_LAST_RUN) -> list[str]:
+    """Midnights from ``first`` to ``last`` (inclusive) as time texts."""
     start, end = date.fromisoformat(first), date.fromisoformat(last)
     return [f"{start + timedelta(days=i)} 00:00:00" for i in range((end - start).days + 1)]
 
@@ -107,10 +111,12 @@ def incident_status_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_as_of(spark: SparkSession, root: str, ts: str = HISTORY_READ_AT) -> DataFrame:
+    """The flagged-event history as it stood at ``ts``."""
     return history.history_as_of(incident_status_snapshot(spark, root), ts)
 
 
 def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged events inserted, updated or deleted between two landing cutoffs."""
     logs = Layers(spark, root).feeds.security_logs
     return history.snapshot_changes(history.landed_snapshot(logs, CHANGES_OLD_CUTOFF),
                                     history.landed_snapshot(logs, CHANGES_NEW_CUTOFF))

@@ -9,14 +9,17 @@ from tidewatch.plans.layers import Layers
 
 
 def login_failure_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Failed logins completing a burst of ten from one address in five minutes."""
     return investigate.login_failure_bursts(Layers(spark, root).clean_logs)
 
 
 def region_hops(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive events of one user in two regions less than an hour apart."""
     return investigate.region_hops(Layers(spark, root).clean_logs)
 
 
 def suspicious_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Risky exports with the user's permission, login and token events before."""
     lay = Layers(spark, root)
     return investigate.suspicious_exports(lay.feeds.warehouse_exports, lay.clean_admin,
                                           lay.clean_logs, lay.feeds.api_token_events)
@@ -28,21 +31,25 @@ def _timeline(lay: Layers) -> DataFrame:
 
 
 def failure_evidence_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per failed run, the admin, token and suspicious events of the 30 minutes before."""
     lay = Layers(spark, root)
     return investigate.failure_evidence_timeline(lay.clean_runs, lay.clean_admin,
                                                  lay.feeds.api_token_events, lay.flagged_logs)
 
 
 def triage_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Likely cause, evidence counts and severity of every failed run."""
     lay = Layers(spark, root)
     return investigate.triage_failures(lay.shared_runs, _timeline(lay))
 
 
 def baseline_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose records processed lie far from the job's previous 20 runs."""
     return investigate.baseline_anomalies(Layers(spark, root).clean_runs)
 
 
 def correlate_token_failure(spark: SparkSession, root: str) -> DataFrame:
+    """Failed runs paired with that job's token problems in the 30 minutes before."""
     lay = Layers(spark, root)
     return correlate.correlate_token_failure(lay.clean_runs, lay.feeds.api_token_events)
 

@@ -12,4 +12,5 @@ _HERE = Path(__file__).parent / "sql"
 
 
 def reference_sql() -> dict[str, str]:
+    """Query name -> DuckDB SQL of the ``sql/`` folder beside this module."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

@@ -54,26 +54,31 @@ def hourly_incident_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detect_brute_force(spark: SparkSession, root: str) -> DataFrame:
+    """Brute-force alerts per user and region."""
     lay = Layers(spark, root)
     return detect.detect_brute_force(lay.flagged_logs, lay.as_of)
 
 
 def detect_impossible_travel(spark: SparkSession, root: str) -> DataFrame:
+    """Impossible-travel alerts per user."""
     lay = Layers(spark, root)
     return detect.detect_impossible_travel(lay.flagged_logs, lay.as_of)
 
 
 def detect_privilege_escalation(spark: SparkSession, root: str) -> DataFrame:
+    """Privilege-escalation alerts per user and region."""
     lay = Layers(spark, root)
     return detect.detect_privilege_escalation(lay.flagged_logs, lay.as_of)
 
 
 def detect_large_export(spark: SparkSession, root: str) -> DataFrame:
+    """Large-export alerts per user and region."""
     lay = Layers(spark, root)
     return detect.detect_large_export(lay.flagged_logs, lay.as_of)
 
 
 def detect_config_change(spark: SparkSession, root: str) -> DataFrame:
+    """Suspicious config-change alerts per administrator, service and region."""
     lay = Layers(spark, root)
     return detect.detect_config_change(lay.flagged_admin, lay.as_of)
 
@@ -97,21 +102,25 @@ def correlate_config_failure_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correlate_lateral_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Escalations followed by a token rotation of the same user within ten minutes."""
     lay = Layers(spark, root)
     return correlate.correlate_lateral_movement(lay.flagged_logs, lay.as_of)
 
 
 def correlate_exfiltration(spark: SparkSession, root: str) -> DataFrame:
+    """Large exports within two hours of impossible travel, any users."""
     lay = Layers(spark, root)
     return correlate.correlate_exfiltration(lay.flagged_logs, lay.as_of)
 
 
 def correlate_brute_force_failure(spark: SparkSession, root: str) -> DataFrame:
+    """Failed runs paired with brute-force events in the hour before."""
     lay = Layers(spark, root)
     return correlate.correlate_brute_force_failure(lay.clean_runs, lay.flagged_logs, lay.as_of)
 
 
 def correlate_token_failure(spark: SparkSession, root: str) -> DataFrame:
+    """Failed runs paired with that job's token problems in the 30 minutes before."""
     lay = Layers(spark, root)
     return correlate.correlate_token_failure(lay.clean_runs, lay.feeds.api_token_events)
 
@@ -122,8 +131,10 @@ def all_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correlation_records(spark: SparkSession, root: str) -> DataFrame:
+    """The served fourteen-column correlation records."""
     return correlate.correlation_records(Layers(spark, root).correlations)
 
 
 def correlation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean and highest confidence per correlation type."""
     return correlate.correlation_summary(Layers(spark, root).correlations)

@@ -38,6 +38,7 @@ def document_export(docs: DataFrame, summary: DataFrame, out_root: str, as_of_da
 
 
 def documents_path(out_root: str, version: str) -> str:
+    """Folder of one export version's documents."""
     return f"{out_root.rstrip('/')}/documents/version={version}"
 
 

@@ -90,6 +90,7 @@ def ingest_security_logs(spark: SparkSession, landing: str, bronze: str, checkpo
 
 
 def read_bronze_security_logs(spark: SparkSession, bronze: str) -> DataFrame:
+    """The bronze security table written by :func:`ingest_security_logs`."""
     return spark.read.parquet(bronze)
 
 
@@ -117,6 +118,7 @@ def hourly_summary(spark: SparkSession, landing: str, table: str, checkpoint: st
 
 
 def read_hourly_summary(spark: SparkSession, table: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The hourly summary table from the upserted window counts."""
     rows = read_upserted(spark, table, ["incident_hour", "region"])
     return rows.withColumn("summary_generated_at", as_timestamp(as_of))
 
@@ -175,7 +177,8 @@ RUN_TIES = ("pipeline_name", "region", "status", "start_time", "end_time", "dura
 def _valid_run_copies(spark: SparkSession, landing: str, files: int) -> DataFrame:
     """Landed runs that pass the cleaning rules, with the identity of each landed copy."""
     runs = landed_stream(spark, landing, "pipeline_logs", files).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        "*", F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"))
     rule = RULES["pipeline_logs"]
     parsed = runs.withColumn("_start", parse_time_text("start_time"))
     ok = F.col("_start").isNotNull()
@@ -212,7 +215,8 @@ def correlations(spark: SparkSession, security_landing: str, admin_landing: str,
     ).filter(F.col("_status") == "failed").drop("_status").withWatermark("r_start_time", wm)
     admin = staging.flag_admin_events(staging.stage_admin_events(
         landed_stream(spark, admin_landing, "admin_events", files_per_trigger)), as_of)
-    changes = admin.filter((F.col("action") == "config_changed") | F.col("is_config_change")).select(
+    changed = (F.col("action") == "config_changed") | F.col("is_config_change")
+    changes = admin.filter(changed).select(
         F.col("admin_event_id").alias("a_id"), F.col("admin_user").alias("a_user"),
         F.col("action").alias("a_action"), F.col("target_service").alias("a_target"),
         F.col("event_time").alias("a_time"),
