@@ -72,3 +72,19 @@ def test_replayed_versions_never_overlap(spark, tiny):
     assert overlaps.count() == 0
     assert hist.filter(F.col("valid_to").isNull()).groupBy("event_id").count().filter(
         "count > 1").count() == 0
+
+
+def test_replay_breaks_ties_like_each_run(spark, tmp_path):
+    # Made-up copies of one id landed in the same file at the same time with different labels.
+    logs = landed(spark, "security_logs", [
+        {"event_id": "T1", "event_type": "brute_force", "user_email": "u",
+         "event_time": "2026-05-02 10:00:00", "landed_at": dt.datetime(2026, 5, 2, 11)},
+        {"event_id": "T1", "event_type": "api_token_rotation", "user_email": "u",
+         "event_time": "2026-05-02 10:00:00", "landed_at": dt.datetime(2026, 5, 2, 11)},
+        {"event_id": "T1", "event_type": "impossible_travel", "user_email": "a",
+         "event_time": "2026-05-02 10:00:00", "landed_at": dt.datetime(2026, 5, 4, 11)},
+    ])
+    merged = replay_snapshot_runs(logs, daily_cutoffs("2026-05-02", "2026-05-06"), str(tmp_path))
+    replay = history.replay_daily_runs(logs, "2026-05-02", "2026-05-06")
+    assert merged.exceptAll(replay).count() == 0 and replay.exceptAll(merged).count() == 0
+    assert replay.count() == 2

@@ -113,11 +113,19 @@ def replay_daily_runs(logs: DataFrame, first_run: str, last_run: str,
               .withColumn("_visible", visible).filter(F.col("_visible") <= last)
               .withColumns({name: flag_event("event_type", label)
                             for name, label in SECURITY_FLAGS}))
-    rank = F.struct("landed_at", "source_file", *columns)
-    per_cutoff = copies.groupBy("event_id", "_visible").agg(F.max(rank).alias("_best"))
+    # Rank every copy of an id in the order the per-run snapshot keeps them
+    # (latest landing, then file, then the other columns), so ties resolve alike.
+    ties = ["event_type", "user_email", "source_ip", "region", "event_time", "success",
+            "risk_score", "device_type"]
+    order = Window.partitionBy("event_id").orderBy(
+        F.col("landed_at").desc_nulls_last(), F.col("source_file").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ties])
+    copies = copies.withColumn("_rank", F.row_number().over(order))
+    per_cutoff = copies.groupBy("event_id", "_visible").agg(
+        F.min(F.struct("_rank", *columns)).alias("_best"))
     by_key = Window.partitionBy("event_id").orderBy("_visible")
     states = per_cutoff.withColumn(
-        "_state", F.max("_best").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
+        "_state", F.min("_best").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
     flags = F.struct(*[F.col("_state")[c].alias(c) for c in tracked])
     states = states.withColumn("_flags", flags).withColumn(
         "_prev", F.lag("_flags").over(by_key))
