@@ -119,8 +119,8 @@ def quality_summary_document(results: DataFrame, failure_rates: DataFrame,
         F.count_if(F.col("status") == "warn").alias("warned"),
         F.count_if(F.col("status") == "fail").alias("failed"),
         F.transform(F.array_sort(F.collect_list(issue)), lambda s: s["name"]).alias("issues"))
-    rates = failure_rates.agg(F.map_from_entries(F.collect_list(
-        F.struct("pipeline_name", "failure_rate"))).alias("failure_rates"))
+    rates = failure_rates.agg(F.map_from_entries(F.array_sort(F.collect_list(
+        F.struct("pipeline_name", "failure_rate")))).alias("failure_rates"))
     count = incidents.agg(F.count(F.lit(1)).alias("incident_count"))
     span = runs.agg(F.min("start_time").alias("data_from"), F.max("start_time").alias("data_to"))
     row = merge_single_rows(checks, rates, count, span)
