@@ -8,6 +8,7 @@ whose tables are already committed.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +56,10 @@ class Stage:
                           for stage, name, _ in self.report])
 
 
-def _out(spark: SparkSession, job: str, as_of: str, out: str | None) -> str:
-    return out or f"{work_dir(spark)}/tidewatch/{job}/{as_of[:10]}"
+def _out(spark: SparkSession, job: str, root: str, as_of: str, out: str | None) -> str:
+    """Output folder of one run: per job, input folder and ``as_of`` day."""
+    source = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return out or f"{work_dir(spark)}/tidewatch/{job}/{source}/{as_of[:10]}"
 
 
 def full_batch_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -66,7 +69,7 @@ def full_batch_run(spark: SparkSession, root: str, out: str | None = None) -> Da
     """
     lay = Layers(spark, root)
     as_of = lay.as_of
-    out = _out(spark, "batch", as_of, out)
+    out = _out(spark, "batch", root, as_of, out)
     st = Stage(spark, out)
     bronze = {ds: st.table("ingest", f"bronze_{ds}",
                            lambda t=t, ds=ds: with_lineage(lay.feeds.table(t), ds, as_of))
@@ -136,7 +139,7 @@ def model_build_run(spark: SparkSession, root: str, out: str | None = None,
     """
     lay = Layers(spark, root)
     as_of = lay.as_of
-    out = _out(spark, "models", as_of, out)
+    out = _out(spark, "models", root, as_of, out)
     lay.staged_orders.createOrReplaceTempView("stg_orders")
     lay.staged_logs.createOrReplaceTempView("stg_security_logs")
     lay.staged_admin.createOrReplaceTempView("stg_admin_events")
