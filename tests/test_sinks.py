@@ -80,3 +80,19 @@ def test_batch_resumes_without_rewriting(spark, tiny, tmp_path):
     assert first["correlations"] == lay.correlations.count()
     assert first["silver_security_logs"] == lay.clean_logs.count()
     assert _latest(spark, f"{out}/serving/correlations").count() == first["correlations"]
+
+
+def test_csv_landing_reads_like_parquet(spark, tiny, tmp_path):
+    from tidewatch.operators.cleanse import clean_orders
+    from tidewatch.sources.feeds import SCHEMAS, Feeds, csv_scan
+    lay = Layers(spark, tiny)
+    lay.feeds.order_feed.write.option("header", True).csv(str(tmp_path / "order_feed.csv"))
+    declared = Feeds(spark, str(tmp_path), fmt="csv").order_feed
+    assert declared.schema == SCHEMAS["order_feed"]
+    cols = clean_orders(lay.feeds.order_feed).columns
+    from_csv = clean_orders(declared).select(cols)
+    from_parquet = clean_orders(lay.feeds.order_feed).select(cols)
+    assert from_csv.exceptAll(from_parquet).count() == 0
+    assert from_parquet.exceptAll(from_csv).count() == 0
+    inferred = csv_scan(spark, str(tmp_path / "order_feed.csv"))
+    assert inferred.count() == lay.feeds.order_feed.count()
