@@ -56,3 +56,4 @@ FROM j)
 SELECT pipeline_name, cause, severity, count(*) AS failed_runs,
        count(*) FILTER (WHERE admin_evidence + token_evidence + security_evidence > 0) AS runs_with_evidence
 FROM t GROUP BY pipeline_name, cause, severity
+ORDER BY failed_runs DESC, pipeline_name ASC, cause ASC, severity ASC
