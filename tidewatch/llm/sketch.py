@@ -17,7 +17,7 @@ from tidewatch.llm.shared import saved
 SEPARATOR = " "
 
 
-def sketch(text: Column, shingle: int = 5, scale: int = 16) -> Column:
+def sketch(text: Column, shingle: int = 5, scale: int = 8) -> Column:
     """The shingle hashes of ``text`` below 1/``scale`` of the range, as sorted longs.
 
     A text with fewer than ``shingle`` words has one shingle, all of them.  If no
