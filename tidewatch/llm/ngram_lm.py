@@ -155,7 +155,7 @@ def train(docs: DataFrame, folder: str) -> None:
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordCache(lambda words: (i.tobytes() for i in find_words(place, numbered, words)[0].astype("<u4")))
         for lists in _texts(batches):
-            keys, counts = _counted(np.concatenate([_pairs(_looked_up(cache, words, "<u4")) for words in lists]))
+            keys, counts = _counted(np.concatenate([_pairs(ids) for ids in _looked_up(cache, lists, "<u4")]))
             shard = _shards(_mixed(keys), shards)
             order = np.argsort(shard, kind="stable")
             keys, counts = keys[order], counts[order].astype("<u4")
@@ -198,10 +198,14 @@ def _lowered(words: list[bytes]) -> list[bytes]:
     return [w.lower() for w in words]
 
 
-def _looked_up(cache: WordCache, words: list[bytes], kind: str | np.dtype) -> np.ndarray:
-    """What ``cache`` holds for each of ``words``, lower-cased."""
-    words = _lowered(words)
-    return np.frombuffer(b"".join(map(cache.of(words).__getitem__, words)), kind)
+def _looked_up(cache: WordCache, lists: list[list[bytes]], kind: str | np.dtype) -> list[np.ndarray]:
+    """What ``cache`` holds for the lower-cased words of each list.
+
+    All lists are looked up at once, so each file is opened once for a whole batch.
+    """
+    lists = [_lowered(words) for words in lists]
+    known = cache.of(list(chain.from_iterable(lists)))
+    return [np.frombuffer(b"".join(map(known.__getitem__, words)), kind) for words in lists]
 
 
 def _pairs(ids: np.ndarray) -> np.ndarray:
@@ -301,7 +305,7 @@ class BigramModel:
 
     def scored(self, cache: WordCache, lists: list[list[bytes]]) -> tuple[np.ndarray, ...]:
         """Tokens, known tokens, base score and score of each list of words."""
-        rows = [_looked_up(cache, words, WORD_ROW) for words in lists]
+        rows = _looked_up(cache, lists, WORD_ROW)
         before, own = np.concatenate([r[:-1] for r in rows]), np.concatenate([r[1:] for r in rows])
         both = np.flatnonzero((before["number"] >= 0) & (own["number"] >= 0))
         times = np.zeros(len(own), np.int64)
