@@ -87,7 +87,7 @@ def _load(path: str, kind: str) -> np.ndarray:
 
 
 def _numbered_texts(texts: Iterable[pa.Scalar]) -> Iterator[tuple[list[int], list[list[bytes]]]]:
-    """Texts as lists of words, a long one as several, about BATCH words at a time,
+    """Texts as lists of lower-cased words, a long one as several, about BATCH words at a time,
     and the place among ``texts`` that each list belongs to.
 
     Each list begins with the word before it, which for a text's first is END.
@@ -95,7 +95,7 @@ def _numbered_texts(texts: Iterable[pa.Scalar]) -> Iterator[tuple[list[int], lis
     places, held, size = [], [], 0
     for place, text in enumerate(texts):
         last = END
-        for run in chain(word_runs(text.as_py()), [[END]]):
+        for run in chain(word_runs(text.as_py().lower()), [[END]]):
             if run:
                 places.append(place)
                 held.append([last, *run])
@@ -132,7 +132,7 @@ def train(docs: DataFrame, folder: str) -> None:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lists in _texts(batches):
-            hashes = np.fromiter((xxh64_intdigest(w) for words in lists for w in _lowered(words)[1:]), np.uint64)
+            hashes = np.fromiter((xxh64_intdigest(w) for words in lists for w in words[1:]), np.uint64)
             keys, counts = _counted(hashes)
             yield _record([(shard, 0, _packed(keys[a:b], "<u8"), counts[a:b].astype("<u4").tobytes())
                            for shard, a, b in _slices(_shards(keys, shards))])
@@ -153,7 +153,7 @@ def train(docs: DataFrame, folder: str) -> None:
         raise ValueError("more than 2**32 distinct words")
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(lambda words: (i.tobytes() for i in find_words(place, numbered, words)[0].astype("<u4")))
+        cache = WordCache(lambda words: _each(find_words(place, numbered, words)[0].astype("<u4")))
         for lists in _texts(batches):
             keys, counts = _counted(np.concatenate([_pairs(ids) for ids in _looked_up(cache, lists, "<u4")]))
             shard = _shards(_mixed(keys), shards)
@@ -194,16 +194,17 @@ def train(docs: DataFrame, folder: str) -> None:
     links.write.parquet(f"{folder}/frequencies")
 
 
-def _lowered(words: list[bytes]) -> list[bytes]:
-    return [w.lower() for w in words]
+def _each(items: np.ndarray) -> Iterator[bytes]:
+    """The bytes of each item."""
+    data, size = items.tobytes(), items.itemsize
+    return (data[i:i + size] for i in range(0, len(data), size))
 
 
 def _looked_up(cache: WordCache, lists: list[list[bytes]], kind: str | np.dtype) -> list[np.ndarray]:
-    """What ``cache`` holds for the lower-cased words of each list.
+    """What ``cache`` holds for the words of each list.
 
     All lists are looked up at once, so each file is opened once for a whole batch.
     """
-    lists = [_lowered(words) for words in lists]
     known = cache.of(list(chain.from_iterable(lists)))
     return [np.frombuffer(b"".join(map(known.__getitem__, words)), kind) for words in lists]
 
@@ -283,7 +284,7 @@ class BigramModel:
         left = kinds @ self.single[1:] / self.pairs if self.pairs else 1.0
         own = (before - self.single[np.minimum(before, 3)]) / max(self.pairs, 1)
         rows["alone"] = own + left / (self.words + 1)
-        return (row.tobytes() for row in rows)
+        return _each(rows)
 
     def times(self, keys: np.ndarray) -> np.ndarray:
         """How often each pair occurs in the training texts."""
