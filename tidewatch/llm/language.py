@@ -8,6 +8,7 @@ penalty for every switch labels whole spans instead of single words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ SCRIPTS = {
 _letters = regex.compile(r"\p{L}+")
 
 
+@lru_cache(maxsize=1 << 16)
 def script_of(letter: str) -> str:
     point = ord(letter)
     return next((name for name, ranges in SCRIPTS.items() if any(a <= point <= b for a, b in ranges)), "other")
@@ -54,19 +56,21 @@ class LanguageModel:
         self.rows = {triple: row for row, triple in enumerate(counts)}
         self.scores = scores - scores.max(axis=1, keepdims=True, initial=-np.inf)
         #: For each script the languages that write at least a hundredth of their text in it.
-        self.written = {name: n >= 0.01 * total for name, n in scripts.items()}
-        self.cache = WordCache(self._all_scored)
-
-    def _all_scored(self, words: list[str]) -> Iterator[bytes]:
-        return map(self._scored, words)
-
-    def _scored(self, word: str) -> bytes:
-        padded, rest = f" {word} ", len(self.rows)
-        score = self.scores[[self.rows.get(padded[i:i + 3], rest) for i in range(len(word))]].sum(axis=0)
-        written = self.written.get(script_of(word[0]))
-        if written is not None and written.any():
-            score = np.where(written, score, score.min() - 2 * self.switch)
-        return (score - score.max()).astype("<f4").tobytes()
+        self.written = {name: n >= 0.01 * total for name, n in scripts.items() if (n >= 0.01 * total).any()}
+        self.any = np.ones(len(self.langs), bool)
+        self.cache = WordCache(self._scored)
+
+    def _scored(self, words: list[str]) -> Iterator[bytes]:
+        """A score for each language of each word; its best one has 0."""
+        get, rest = self.rows.get, len(self.rows)
+        triples = [get(padded[i:i + 3], rest) for padded in (f" {w} " for w in words) for i in range(len(padded) - 2)]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        scores = np.add.reduceat(self.scores[triples], np.cumsum(sizes) - sizes)
+        written = np.stack([self.written.get(script_of(w[0]), self.any) for w in words])
+        scores = np.where(written, scores, scores.min(axis=1, keepdims=True) - 2 * self.switch)
+        scores = (scores - scores.max(axis=1, keepdims=True)).astype("<f4")
+        data, size = scores.tobytes(), 4 * len(self.langs)
+        return (data[i:i + size] for i in range(0, len(data), size))
 
     def _path(self, scores: np.ndarray) -> np.ndarray:
         """The language of each word on the best path through ``scores``."""
