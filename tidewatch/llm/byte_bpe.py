@@ -41,7 +41,8 @@ def _vocabulary(path: str) -> tuple[WordCache, list[bytes]]:
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return WordCache(lambda found: (np.array(encoding.encode_ordinary(p), "<i4").tobytes() for p in found)), tokens
+    cache = WordCache(lambda found: (np.array(encoding.encode_ordinary(p), "<i4").tobytes() for p in found), 32 << 20)
+    return cache, tokens
 
 
 def encoder(ranks: str) -> Callable[[Column], Column]:

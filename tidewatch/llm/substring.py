@@ -40,7 +40,7 @@ BASE = 0x9E3779B97F4A7C15
 #: A window's hash within its anchor's block takes this many bytes in the shuffle.
 SHORT = 5
 #: Words that a task parses at once.
-BATCH = 1 << 20
+BATCH = 1 << 19
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
