@@ -2,7 +2,11 @@
 
 import os
 
-from tidewatch.plans import batch
+import pytest
+from pyspark.sql import functions as F
+
+from tidewatch.operators.incidents import security_incidents
+from tidewatch.plans import batch, governance
 from tidewatch.plans.layers import Layers
 from tidewatch.sources.bronze import bronze_counts, write_bronze
 from tidewatch.sources.documents import document_export, documents_path, read_documents
@@ -70,16 +74,60 @@ def test_publish_table_repoints_the_catalog(spark, tmp_path):
     assert len([d for d in os.listdir(base) if d.startswith("version=")]) == 2
 
 
-def test_batch_resumes_without_rewriting(spark, tiny, tmp_path):
+def test_batch_resumes_a_stopped_run_and_replaces_a_finished_one(spark, tiny, tmp_path, monkeypatch):
     out = str(tmp_path / "batch")
+
+    def stopped(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(batch.detect, "all_alerts", stopped)
+        with pytest.raises(RuntimeError):
+            batch.full_batch_run(spark, tiny, out)
+    # Made up for the test: an attempt that stopped while its files were moved into place.
+    spark.range(2).write.parquet(f"{out}/alerts/attempt=29990101T000000000000-half")
+    attempts = os.listdir(f"{out}/silver_orders")
     first = {r.table_name: r.row_count for r in batch.full_batch_run(spark, tiny, out).collect()}
-    stamp = os.path.getmtime(f"{out}/silver_orders")
-    second = {r.table_name: r.row_count for r in batch.full_batch_run(spark, tiny, out).collect()}
-    assert first == second and os.path.getmtime(f"{out}/silver_orders") == stamp
+    assert os.listdir(f"{out}/silver_orders") == attempts
     lay = Layers(spark, tiny)
     assert first["correlations"] == lay.correlations.count()
+    assert first["alerts"] == lay.alerts.count()
     assert first["silver_security_logs"] == lay.clean_logs.count()
     assert _latest(spark, f"{out}/serving/correlations").count() == first["correlations"]
+    second = {r.table_name: r.row_count for r in batch.full_batch_run(spark, tiny, out).collect()}
+    assert first == second and len(os.listdir(f"{out}/silver_orders")) == 2 * len(attempts)
+
+
+def test_model_builds_keep_one_growing_history(spark, tiny, tmp_path):
+    for day in ("a", "b"):
+        counts = {r.table_name: r.row_count for r in
+                  batch.model_build_run(spark, tiny, str(tmp_path / day)).collect()}
+    found = _latest(spark, str(tmp_path / "incident_snapshots"))
+    assert found.count() == counts["incident_status_snapshot"] == found.select("event_id").distinct().count()
+    assert len(os.listdir(tmp_path / "incident_snapshots")) == 2
+
+
+def test_an_absent_column_is_seen_and_empties_no_table(spark, tiny, tmp_path):
+    for name in ("order_feed", "pipeline_logs", "security_logs", "admin_events"):
+        table = spark.read.parquet(f"{tiny}/{name}.parquet")
+        table.drop("customer_id").write.parquet(str(tmp_path / f"{name}.parquet"))
+    lay = Layers(spark, str(tmp_path))
+    drift = lay.run_checks.where("check_name = 'schema_drift'").first()
+    assert (drift.status, drift.severity) == ("fail", "critical")
+    assert lay.clean_orders.count() > 0
+    terms = {(r.check, r.column_name): r.status for r in
+             governance.validate_contract(spark, str(tmp_path)).where("dataset = 'order_feed' or dataset = 'orders'").collect()}
+    assert terms["type", "customer_id"] == "fail" and terms["type", "order_id"] == "pass"
+
+
+def test_an_alert_keeps_its_incident_id_when_it_grows(spark, tiny):
+    lay = Layers(spark, tiny)
+    before = security_incidents(lay.alerts, lay.incident_events.limit(0))
+    grown = lay.alerts.withColumns({"event_count": F.col("event_count") + 1, "description": F.lit("more"),
+                                    "last_seen": F.col("last_seen") + F.expr("interval 1 hour")})
+    after = security_incidents(grown, lay.incident_events.limit(0))
+    assert {r.event_id for r in before.collect()} == {r.event_id for r in after.collect()}
+    assert before.count() == before.select("event_id").distinct().count() > 0
 
 
 def test_csv_landing_reads_like_parquet(spark, tiny, tmp_path):

@@ -150,15 +150,18 @@ FEED_CONTRACTS = {
 }
 
 
-def validate_contract(df: DataFrame, contract: DataContract,
-                      as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def validate_contract(df: DataFrame, contract: DataContract, as_of: str = DEFAULT_AS_OF,
+                      types: dict[str, str] | None = None) -> DataFrame:
     """One row per contract term: (dataset, check, column_name, failures, status).
 
-    Types are checked against the schema; row-level terms share one
-    aggregate; each unique column adds one grouped aggregate.
+    Types are checked against ``types``, those that the landed files have, or by
+    default the schema of ``df``; row-level terms share one aggregate; each unique
+    column adds one grouped aggregate.  A term on an absent column fails.
     """
     spark = df.sparkSession
-    actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    actual = types or {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    for name in {*contract.types, *contract.required, *contract.unique} - {*df.columns}:
+        df = df.withColumn(name, F.lit(None).cast(contract.types.get(name, "string")))
     meta = [("type", c, 0 if actual.get(c) == t else 1) for c, t in contract.types.items()]
     parts = [spark.createDataFrame(meta, "check string, column_name string, failures bigint")]
     aggs, labels = [F.count(F.lit(1)).alias("rows")], []

@@ -62,8 +62,8 @@ def security_incidents(alerts: DataFrame, incidents: DataFrame,
     """The incident diary with one added row per security alert."""
     evidence = F.to_json(F.struct("alert_id", "event_count", "first_seen", "last_seen",
                                   "region", "confidence_score"))
-    key = F.to_json(F.struct("alert_type", "alert_id", "user_email", "region", "description",
-                             "event_count", "first_seen", "last_seen"))
+    # Only what names the alert: its counts and times grow as events arrive.
+    key = F.to_json(F.struct("alert_type", "alert_id", "user_email", "region"))
     rows = alerts.select(
         F.concat(F.lit("ALERT_INCIDENT_"), F.md5(key)).alias("event_id"),
         F.col("last_seen").alias("event_time"), F.lit("security").alias("source"),

@@ -24,36 +24,64 @@ from tidewatch.sources.bronze import with_lineage
 from tidewatch.sources.documents import document_export
 from tidewatch.sources.feeds import LANDED_FEEDS
 from tidewatch.sources.serving import serving_refresh as refresh_serving
-from tidewatch.sources.tables import count_rows, new_version_id, read_if_present, write_new
+from tidewatch.sources.tables import (count_rows, latest_version, new_version_id, read_if_present,
+                                      write_new, write_version)
 
 
 class Stage:
-    """Writes named tables once per output folder and remembers what it did."""
+    """Writes the named tables of one run and remembers what it did.
 
-    def __init__(self, spark: SparkSession, out_root: str):
-        self.spark, self.root = spark, out_root.rstrip("/")
-        self.report: list[tuple[str, str, bool]] = []
+    Each write is an attempt in a folder of its own.  Once it is complete, a row in
+    ``commits`` names it, and only attempts named there are ever read.  A run that
+    was stopped is taken up again, if the landed rows are still the same ones;
+    after a finished run the next one writes every table anew.
+    """
 
-    def _read(self, name: str) -> DataFrame | None:
-        found = read_if_present(self.spark, f"{self.root}/{name}")
-        return None if found is None else found.drop("attempt")
+    COMMIT = "run string, name string, attempt string, source string"
+    FINISHED = "*"
+
+    def __init__(self, spark: SparkSession, out_root: str, source: str = ""):
+        self.spark, self.root, self.source = spark, out_root.rstrip("/"), source
+        self.report: list[tuple[str, str]] = []
+        self.commits = f"{self.root}/commits"
+        found = read_if_present(spark, self.commits)
+        rows = [] if found is None else found.collect()  # one for each table of a run
+        last = max((r.run for r in rows), default=None)
+        own = [r for r in rows if r.run == last and r.source == source]
+        resumed = own and not any(r.name == self.FINISHED for r in own)
+        self.run = last if resumed else new_version_id()
+        self.done = {r.name: r.attempt for r in own} if resumed else {}
+
+    def _commit(self, name: str, attempt: str) -> None:
+        row = self.spark.createDataFrame([(self.run, name, attempt, self.source)], self.COMMIT)
+        row.coalesce(1).write.mode("append").parquet(self.commits)
+        self.done[name] = attempt
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}/attempt={self.done[name]}")
 
     def table(self, stage: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table's committed data, written first if no attempt has committed yet.
-
-        Each attempt writes its own folder; a stopped attempt leaves no
-        committed files, so the next run simply writes another attempt.
-        """
-        done = self._read(name)
-        if done is None:
-            write_new(build(), f"{self.root}/{name}/attempt={new_version_id()}")
-            done = self._read(name)
-        self.report.append((stage, name, done is not None))
-        return done
+        """This run's committed table, written first if there is none."""
+        if name not in self.done:
+            attempt = new_version_id()
+            write_new(build(), f"{self.root}/{name}/attempt={attempt}")
+            self._commit(name, attempt)
+        self.report.append((stage, name))
+        return self._read(name)
+
+    def finish(self) -> None:
+        """Mark the run as complete: the next one starts afresh."""
+        self._commit(self.FINISHED, "")
 
     def counts(self) -> DataFrame:
         return union_all([count_rows(self._read(name), stage=stage, table_name=name)
-                          for stage, name, _ in self.report])
+                          for stage, name in self.report])
+
+
+def landed_state(lay: Layers) -> str:
+    """Tells whether rows have landed: each landed feed's row count and newest arrival."""
+    return str([tuple(map(str, lay.feeds.table(t).agg(F.count(F.lit(1)), F.max("landed_at")).first()))
+                for t, _, _ in LANDED_FEEDS])
 
 
 def _out(spark: SparkSession, job: str, root: str, as_of: str, out: str | None) -> str:
@@ -70,7 +98,7 @@ def full_batch_run(spark: SparkSession, root: str, out: str | None = None) -> Da
     lay = Layers(spark, root)
     as_of = lay.as_of
     out = _out(spark, "batch", root, as_of, out)
-    st = Stage(spark, out)
+    st = Stage(spark, out, landed_state(lay))
     bronze = {ds: st.table("ingest", f"bronze_{ds}",
                            lambda t=t, ds=ds: with_lineage(lay.feeds.table(t), ds, as_of))
               for t, ds, _ in LANDED_FEEDS}
@@ -85,8 +113,8 @@ def full_batch_run(spark: SparkSession, root: str, out: str | None = None) -> Da
     st.table("clean", "bad_records_summary", lambda: cleanse.bad_records_summary(bronze, as_of))
     checks = st.table("grade", "check_results", lambda: quality.quality_check_results(
         quality.order_quality_checks(orders),
-        quality.run_quality_checks(runs, bronze["orders"].columns,
-                                   bronze["pipeline_logs"].columns), as_of))
+        quality.run_quality_checks(runs, lay.feeds.order_feed.columns,
+                                   lay.feeds.pipeline_logs.columns), as_of))
     scored = st.table("score", "gold_scored_runs", lambda: reliability.score_runs(runs, as_of))
     incident_rows = st.table("score", "incident_events", lambda: incidents.incident_events(
         incidents.run_incidents(scored, as_of), incidents.check_incidents(checks, as_of)))
@@ -124,6 +152,7 @@ def full_batch_run(spark: SparkSession, root: str, out: str | None = None) -> Da
         F.concat(F.lit("correlations:"), "correlation_type").alias("table_name"), "row_count")
     alert_count = alerts.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("detect").alias("stage"), F.lit("alerts:all").alias("table_name"), "row_count")
+    st.finish()
     return st.counts().unionByName(per_rule).unionByName(alert_count)
 
 
@@ -131,8 +160,10 @@ def model_build_run(spark: SparkSession, root: str, out: str | None = None,
                     snapshot_from: str | None = None) -> DataFrame:
     """Staging views, model tables, the declared assertions, then one snapshot merge.
 
-    ``snapshot_from`` is the folder of the previous run's snapshot; the merged
-    snapshot is written to this run's folder, never over the one it reads.
+    The assertions have run, and their report is written, before the snapshot
+    changes.  Snapshots are versions in the folder ``incident_snapshots`` beside the
+    runs' output folders; each run merges into the newest, or into the one in
+    ``snapshot_from``, so history grows from day to day.
 
     Returns (stage, table_name, row_count) for the tables plus one
     ``assert`` row per failing assertion (row_count = its failures).
@@ -143,7 +174,7 @@ def model_build_run(spark: SparkSession, root: str, out: str | None = None,
     lay.staged_orders.createOrReplaceTempView("stg_orders")
     lay.staged_logs.createOrReplaceTempView("stg_security_logs")
     lay.staged_admin.createOrReplaceTempView("stg_admin_events")
-    st = Stage(spark, out)
+    st = Stage(spark, out, landed_state(lay))
     valid = st.table("silver", "valid_orders", lambda: spark.table("stg_orders").transform(
         lambda d: staging.valid_orders(d, as_of)))
     flagged = st.table("silver", "flag_security_logs", lambda: staging.flag_security_logs(
@@ -157,12 +188,15 @@ def model_build_run(spark: SparkSession, root: str, out: str | None = None,
              lambda: summary.hourly_incident_summary(flagged, as_of))
     records = st.table("gold", "correlation_records", lambda: correlate.correlation_records(
         correlate.all_correlations(lay.clean_runs, admin, flagged, as_of)))
-    report = assertions.assertion_report({
+    report = st.table("assert", "assertion_report", lambda: assertions.assertion_report({
         "valid_orders": valid, "flag_security_logs": flagged, "flag_admin_events": admin,
-        "security_alert_events": alerts, "correlation_records": records})
-    previous = spark.read.parquet(snapshot_from) if snapshot_from else None
-    st.table("snapshot", "incident_status_snapshot", lambda: history.scd2_merge(
+        "security_alert_events": alerts, "correlation_records": records}))
+    snapshots = f"{out.rstrip('/').rpartition('/')[0]}/incident_snapshots"
+    previous = spark.read.parquet(snapshot_from) if snapshot_from else latest_version(spark, snapshots)
+    merged = st.table("snapshot", "incident_status_snapshot", lambda: history.scd2_merge(
         previous, history.landed_snapshot(lay.feeds.security_logs, as_of), as_of))
+    write_version(merged, snapshots)
+    st.finish()
     failures = report.filter(F.col("failures") > 0).select(
         F.lit("assert").alias("stage"),
         F.concat_ws(".", "model", "column_name", "test").alias("table_name"),

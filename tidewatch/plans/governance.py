@@ -57,7 +57,8 @@ def assert_no_impossible_travel(spark: SparkSession, root: str) -> DataFrame:
 def validate_contract(spark: SparkSession, root: str) -> DataFrame:
     """Each landed feed checked against its declared contract."""
     lay = Layers(spark, root)
-    return union_all([governance.validate_contract(lay.feeds.table(name), contract, lay.as_of)
+    return union_all([governance.validate_contract(lay.feeds.table(name), contract, lay.as_of,
+                                                   lay.feeds.types(name))
                       for name, contract in governance.FEED_CONTRACTS.items()])
 
 

@@ -24,11 +24,13 @@ def configure(spark: SparkSession) -> SparkSession:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``; the jobs never pick a
-    machine-local folder themselves.
+    It is the cluster's ``spark.checkpoint.dir`` as configured, so a restarted
+    application finds the tables of the one before.  The folder that Spark derives
+    from it ends in a new id each time, and is used only where a program set the
+    folder itself.  The jobs never pick a machine-local folder themselves.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

@@ -1,9 +1,9 @@
 """Declared schemas and readers of the landed operational feeds.
 
-Every feed is read with a declared schema, so no inference pass touches the
-data and a missing or retyped column fails loudly at the scan instead of deep
-inside a job.  Parquet is the default landing format; CSV landing folders are
-read with the same schema.
+Every feed is read with the declared types of the columns that its files have.
+A column that the files lack stays absent, so the cleaners and checks can tell
+it from one full of NULLs, and a retyped column fails at the scan.  Parquet is the
+default landing format; CSV landing folders are read with the same types.
 """
 
 from __future__ import annotations
@@ -61,10 +61,33 @@ LANDED_FEEDS = (
 )
 
 
+def landed_types(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> dict[str, str]:
+    """The columns that the table's files have, and their types.
+
+    Only file footers or header lines are read.  CSV holds text, so its columns
+    count as having their declared types.
+    """
+    path = f"{root.rstrip('/')}/{name}.{fmt}"
+    if fmt == "csv":
+        declared = {f.name: f.dataType.simpleString() for f in SCHEMAS[name].fields}
+        return {c: declared.get(c, "string") for c in spark.read.options(header=True).csv(path).columns}
+    return {f.name: f.dataType.simpleString().removesuffix("_ntz")
+            for f in spark.read.format(fmt).load(path).schema.fields}
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read ``<root>/<name>.<fmt>`` (a file or folder) with its declared schema."""
+    """Read ``<root>/<name>.<fmt>`` (a file or folder) with its declared types.
+
+    Declared columns that the files lack are absent from the result.
+    """
     path = f"{root.rstrip('/')}/{name}.{fmt}"
-    reader = spark.read.schema(SCHEMAS[name])
+    landed = landed_types(spark, root, name, fmt)
+    if fmt == "csv":  # columns are matched by position, so the header decides their order
+        declared = {f.name: f for f in SCHEMAS[name].fields}
+        schema = T.StructType([declared.get(c, T.StructField(c, S)) for c in landed])
+    else:
+        schema = T.StructType([f for f in SCHEMAS[name].fields if f.name in landed])
+    reader = spark.read.schema(schema)
     if fmt == "csv":
         return reader.options(header=True, mode="PERMISSIVE").csv(path)
     return reader.format(fmt).load(path)
@@ -100,3 +123,7 @@ class Feeds:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def types(self, name: str) -> dict[str, str]:
+        """Column types as the table's files have them."""
+        return landed_types(self.spark, self.root, name, self.fmt)
