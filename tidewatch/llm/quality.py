@@ -124,7 +124,8 @@ def good_documents(docs: DataFrame, host: str = "source", most: float = 0.5) ->
     Texts are measured twice rather than shuffled: only host verdicts are joined.
     """
     name = unused(docs, "measured")
-    found = docs.withColumn(name, features(utf8()))
+    # Called nondeterministic so that no filter computes it a second time.
+    found = docs.withColumn(name, features.asNondeterministic()(utf8()))
     checked = found.select(F.col(host).cast("string").alias("host"), _any(HARD + SOFT, name).alias("failed"))
     bad = host_verdicts(checked, most).where("host_failed").select(F.col("host").alias(unused(docs, "bad_host")))
     strict = found.where(~_any(HARD, name))

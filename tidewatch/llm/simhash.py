@@ -173,7 +173,7 @@ def one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame
     mark, rank = unused(docs, "mark"), unused(docs, "rank")
     marks = groups.select(F.col("print").alias(mark), F.struct("component", "component_id").alias(rank))
     order = Window.partitionBy(f"{rank}.component").orderBy("text", *columns_of(docs))
-    first = (docs.join(unclear, same, "left_semi").withColumn(mark, simhash(shingle)(utf8()))
+    first = (docs.join(unclear, same, "left_semi").withColumn(mark, simhash(shingle).asNondeterministic()(utf8()))
              .join(marks, mark).where(F.col("doc_id").eqNullSafe(F.col(f"{rank}.component_id")))
              .withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1))
     return clear.unionByName(first.select(columns_of(docs)))
