@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tidewatch.llm.caches import WordCache
-from tidewatch.llm.shared import saved, unused
+from tidewatch.llm.shared import in_small_batches, saved, unused
 
 #: Contractions, letters, digits or other characters with a space before, white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -108,7 +108,7 @@ def encode_texts(docs: DataFrame, ranks: str, ids: str = "ids", chunk: int = 1 <
     row, at, piece, start, end = (unused(docs, n) for n in ("row", "at", "piece", "start", "end"))
     encode = encoder(ranks)
     short = F.coalesce(F.length("text"), F.lit(0)) <= chunk
-    whole = docs.where(short).withColumn(ids, encode(F.col("text")))
+    whole = in_small_batches(docs).where(short).withColumn(ids, encode(F.col("text")))
 
     long = saved(docs.where(~short).withColumn(row, F.monotonically_increasing_id()), "long-texts")
     chunks = (long.select(row, "text", F.explode(F.sequence(F.lit(0), F.expr(f"int((length(text) - 1) div {chunk})"))).alias(at))

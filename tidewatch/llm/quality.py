@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidewatch.llm.shared import columns_of, saved, unused, utf8
+from tidewatch.llm.shared import columns_of, in_small_batches, saved, unused, utf8
 from tidewatch.llm.words import word_runs
 
 SYMBOLS = b"#*$%&|<>"
@@ -110,7 +110,7 @@ def judged(docs: DataFrame, host: str = "source", most: float = 0.5) -> DataFram
     or unless it fails a SOFT rule and its host's shrunk failure rate is above
     ``most``.  Null texts have no words; a null host is a host.
     """
-    found = saved(docs.select("doc_id", F.col(host).cast("string").alias("host"), features(utf8()).alias("f")), "features")
+    found = saved(in_small_batches(docs).select("doc_id", F.col(host).cast("string").alias("host"), features(utf8()).alias("f")), "features")
     found = found.withColumns({"base_failed": _any(HARD, "f"), "failed": _any(HARD + SOFT, "f")})
     verdicts = host_verdicts(found, most).withColumnRenamed("host", "of_host")
     return found.join(verdicts, F.col("host").eqNullSafe(F.col("of_host"))).select(
@@ -125,7 +125,7 @@ def good_documents(docs: DataFrame, host: str = "source", most: float = 0.5) ->
     """
     name = unused(docs, "measured")
     # Called nondeterministic so that no filter computes it a second time.
-    found = docs.withColumn(name, features.asNondeterministic()(utf8()))
+    found = in_small_batches(docs).withColumn(name, features.asNondeterministic()(utf8()))
     checked = found.select(F.col(host).cast("string").alias("host"), _any(HARD + SOFT, name).alias("failed"))
     bad = host_verdicts(checked, most).where("host_failed").select(F.col("host").alias(unused(docs, "bad_host")))
     strict = found.where(~_any(HARD, name))

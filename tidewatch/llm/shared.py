@@ -29,6 +29,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose session from now on sends Python at most about 4 MB of rows at once.
+
+    Whole texts are large rows: at Spark's 64 MB, a batch and its copies in the
+    executor and in each Python worker take more memory than all else.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return docs
+
+
 def mounted(path: str) -> str:
     """``path`` as the file path under which every machine mounts it.
 

@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 
 from tidewatch.llm.bktree import BKTree
 from tidewatch.llm.components import components
-from tidewatch.llm.shared import columns_of, saved, unused, utf8
+from tidewatch.llm.shared import columns_of, in_small_batches, saved, unused, utf8
 from tidewatch.llm.words import overlapping_runs
 
 AGREEING = 4
@@ -66,7 +66,7 @@ def simhash(shingle: int = 3) -> Callable[[Column], Column]:
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """(doc_id, print): the fingerprint of each whole text."""
-    return docs.select("doc_id", simhash(shingle)(utf8()).alias("print"))
+    return in_small_batches(docs).select("doc_id", simhash(shingle)(utf8()).alias("print"))
 
 
 def _block_masks(radius: int) -> list[int]:

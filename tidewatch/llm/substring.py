@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidewatch.llm.shared import unused, utf8
+from tidewatch.llm.shared import in_small_batches, unused, utf8
 from tidewatch.llm.words import overlapping_runs
 
 #: An odd multiplier: powers of it have inverses modulo 2**64.
@@ -249,7 +249,7 @@ def without_repeats(docs: DataFrame, n_words: str = "n_words", n_removed: str =
     a hash of their text, and exact repeats of a row count as one document.
     """
     ident, tag, span = (unused(docs, name) for name in ("ident", "tag", "spans"))
-    docs = docs.withColumns({ident: F.coalesce("doc_id", F.lit(-(1 << 63))),
+    docs = in_small_batches(docs).withColumns({ident: F.coalesce("doc_id", F.lit(-(1 << 63))),
                              tag: F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFFFF))})
     spans = (repeated_spans(docs.select(F.col(ident).alias("id"), F.col(tag).alias("tag"), utf8().alias("text")), window)
              .groupBy(F.col("id").alias(ident), F.col("tag").alias(tag))
