@@ -77,3 +77,13 @@ def test_context_assembly(spark):
     assert out[1].sources == ["a", "b"] and out[1].has_evidence
     assert "q one" in out[1].prompt and out[1].context in out[1].prompt
     assert out[2].context == "" and out[2].sources == [] and not out[2].has_evidence
+
+
+def test_no_limit_keeps_every_correlation(spark):
+    records = spark.range(250).selectExpr(
+        "concat('C', id) correlation_id", "'t' correlation_type", "'r' pipeline_run_id",
+        "'job' pipeline_name", "timestamp'2026-05-01' pipeline_failed_at", "'e' error_message",
+        "'s' security_event_id", "'k' security_event_type", "'u' involved_user",
+        "1.0D time_diff_minutes", "if(id = 0, 0.5D, 0.9D) confidence_score")
+    assert documents.correlation_documents(records).count() == 200
+    assert documents.correlation_documents(records, limit=None).count() == 249

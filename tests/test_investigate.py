@@ -91,3 +91,27 @@ def test_baseline_anomalies_equal_brute_force(spark):
             if sd > 0 and abs(v - mean) > 3 * sd:
                 want[rid] = round((v - mean) / sd, 6)
     assert got == want
+
+
+def test_evidence_is_counted_within_half_an_hour(spark):
+    # Made up for the test: one failed run at noon, events around the edges of its window.
+    noon = dt.datetime(2026, 5, 2, 12)
+
+    def at(*seconds):
+        return [noon - dt.timedelta(seconds=s) for s in seconds]
+
+    runs = spark.createDataFrame([("R", "job", "failed", noon), ("OK", "job", "success", noon)],
+                                 "run_id string, pipeline_name string, status string, start_time timestamp")
+    admin = spark.createDataFrame(
+        [("a", t, "x", "u", job) for job in ("job", "other", None) for t in at(-1, 0, 1800, 1800, 1801)],
+        "admin_event_id string, event_time timestamp, action string, admin_user string, target_service string")
+    tokens = spark.createDataFrame(
+        [("t", str(t), "x", "u", "job") for t in at(5, 4000)],
+        "token_event_id string, event_time string, event_type string, user_email string, service_name string")
+    flags = investigate.SECURITY_FLAG_COLUMNS
+    flagged = spark.createDataFrame(
+        [("s", t, "x", "u", *[on] * len(flags)) for on in (True, False) for t in at(7, 8, -8)],
+        "event_id string, event_time timestamp, event_type string, user_email string, "
+        + ", ".join(f"{c} boolean" for c in flags))
+    counts = investigate.evidence_counts(runs, admin, tokens, flagged)
+    assert [tuple(r) for r in counts.collect()] == [("R", 3, 1, 2)]

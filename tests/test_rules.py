@@ -152,6 +152,14 @@ def test_exfiltration_edges(spark):
         ["XCORR3_X_V-7199", "XCORR3_X_V7199"])
 
 
+def test_exfiltration_of_the_same_user(spark):
+    rows = [{"event_id": i, "event_type": kind, "user_email": user, "event_time": "2026-05-22 03:00:00"}
+            for i, kind, user in (("X", "large_data_export", "u"), ("V1", "impossible_travel", "u"),
+                                  ("V2", "impossible_travel", "w"))]
+    out = correlate.correlate_exfiltration(_flagged(spark, rows), same_user=True).collect()
+    assert [r.correlation_id for r in out] == ["CORR3_X_V1"]
+
+
 def test_scores(spark):
     rows = [{"run_id": f"R{i}", "pipeline_name": "silver-job", "status": "success",
              "start_time": "2026-05-02 10:00:00", "duration_seconds": d}

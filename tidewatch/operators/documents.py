@@ -36,11 +36,11 @@ def _lines(*pairs: tuple[str, Column]) -> Column:
 
 
 def correlation_documents(records: DataFrame, min_confidence: float = 0.8,
-                          limit: int = 200) -> DataFrame:
-    """One document per high-confidence correlation (best ``limit`` by confidence)."""
-    kept = (records.filter(F.col("confidence_score") >= min_confidence)
-            .orderBy(F.col("confidence_score").desc(), F.col("correlation_id").asc())
-            .limit(limit))
+                          limit: int | None = 200) -> DataFrame:
+    """One document per high-confidence correlation: the best ``limit``, or all if it is None."""
+    kept = records.filter(F.col("confidence_score") >= min_confidence)
+    if limit is not None:
+        kept = kept.orderBy(F.col("confidence_score").desc(), "correlation_id").limit(limit)
     minutes = F.format_number(F.col("time_diff_minutes"), 1)
     text = _lines(("Correlation ID", _show(F.col("correlation_id"))),
                   ("Type", _show(F.col("correlation_type"))),

@@ -104,6 +104,24 @@ TIMELINE_COLUMNS = ("run_id", "source", "event_id", "event_time", "event_type",
                     "seconds_before")
 
 
+def _evidence(admin: DataFrame, tokens: DataFrame, flagged: DataFrame) -> list[DataFrame]:
+    """Admin, token and suspicious security events in common columns; the last have no job."""
+    adm = admin.select(F.lit("admin").alias("e_source"), F.col("admin_event_id").alias("e_id"),
+                       F.col("event_time").alias("e_time"), F.col("action").alias("e_type"),
+                       F.col("admin_user").alias("e_actor"),
+                       F.col("target_service").alias("e_job"))
+    tok = tokens.select(F.lit("token").alias("e_source"), F.col("token_event_id").alias("e_id"),
+                        parse_time_text("event_time").alias("e_time"),
+                        F.col("event_type").alias("e_type"), F.col("user_email").alias("e_actor"),
+                        F.col("service_name").alias("e_job"))
+    any_flag = F.greatest(*[F.col(c) for c in SECURITY_FLAG_COLUMNS])
+    sec = flagged.filter(any_flag).select(
+        F.lit("security").alias("e_source"), F.col("event_id").alias("e_id"),
+        F.col("event_time").alias("e_time"), F.col("event_type").alias("e_type"),
+        F.col("user_email").alias("e_actor"))
+    return [adm, tok, sec]
+
+
 def failure_evidence_timeline(runs: DataFrame, admin: DataFrame, tokens: DataFrame,
                               flagged: DataFrame, within: int = 1800) -> DataFrame:
     """Per failed run, the admin, token and suspicious security events ``within`` s before it."""
@@ -119,19 +137,7 @@ def failure_evidence_timeline(runs: DataFrame, admin: DataFrame, tokens: DataFra
             F.col("e_type").alias("event_type"), F.col("e_actor").alias("actor"),
             band_gap_seconds("r_start", "e_time").cast("bigint").alias("seconds_before"))
 
-    adm = admin.select(F.lit("admin").alias("e_source"), F.col("admin_event_id").alias("e_id"),
-                       F.col("event_time").alias("e_time"), F.col("action").alias("e_type"),
-                       F.col("admin_user").alias("e_actor"),
-                       F.col("target_service").alias("e_job"))
-    tok = tokens.select(F.lit("token").alias("e_source"), F.col("token_event_id").alias("e_id"),
-                        parse_time_text("event_time").alias("e_time"),
-                        F.col("event_type").alias("e_type"), F.col("user_email").alias("e_actor"),
-                        F.col("service_name").alias("e_job"))
-    any_flag = F.greatest(*[F.col(c) for c in SECURITY_FLAG_COLUMNS])
-    sec = flagged.filter(any_flag).select(
-        F.lit("security").alias("e_source"), F.col("event_id").alias("e_id"),
-        F.col("event_time").alias("e_time"), F.col("event_type").alias("e_type"),
-        F.col("user_email").alias("e_actor"))
+    adm, tok, sec = _evidence(admin, tokens, flagged)
     rows = (side(adm, [("r_job", "e_job")]).unionByName(side(tok, [("r_job", "e_job")]))
             .unionByName(side(sec, [])))
     w = Window.partitionBy("run_id").orderBy("event_time", "source", "event_id")
@@ -140,6 +146,24 @@ def failure_evidence_timeline(runs: DataFrame, admin: DataFrame, tokens: DataFra
         "seconds_before")
 
 
+def evidence_counts(runs: DataFrame, admin: DataFrame, tokens: DataFrame, flagged: DataFrame,
+                    within: int = 1800) -> DataFrame:
+    """(run_id, admin_evidence, token_evidence, security_evidence) of every failed run.
+
+    The counts are those of the rows in :func:`failure_evidence_timeline`, but come
+    from running sums over time, so their cost does not grow with the pairs.
+    """
+    adm, tok, sec = _evidence(admin, tokens, flagged)
+    failed = runs.filter(F.col("status") == "failed").select(
+        "run_id", "pipeline_name", "start_time", F.lit("any").alias("every_job"))
+    by_job = trailing_counts(failed, "pipeline_name", "start_time", {
+        name: df.select(F.col("e_job").alias("key"), F.col("e_time").alias("time"))
+        for name, df in (("admin_evidence", adm), ("token_evidence", tok))}, within)
+    events = sec.select(F.lit("any").alias("key"), F.col("e_time").alias("time"))
+    return trailing_counts(by_job, "every_job", "start_time", {"security_evidence": events},
+                           within).drop("pipeline_name", "start_time", "every_job")
+
+
 def failure_cause():
     """Cause class of a failed run from its error message; ``unknown`` otherwise."""
     cause = F.lit("unknown")
@@ -148,12 +172,11 @@ def failure_cause():
     return cause
 
 
-def triage_failures(runs: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Likely cause, evidence counts and severity of every failed run."""
-    counts = timeline.groupBy("run_id").agg(
-        F.count_if(F.col("source") == "admin").alias("admin_evidence"),
-        F.count_if(F.col("source") == "token").alias("token_evidence"),
-        F.count_if(F.col("source") == "security").alias("security_evidence"))
+def triage_failures(runs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Likely cause, evidence counts and severity of every failed run.
+
+    ``counts`` comes from :func:`evidence_counts`.
+    """
     failed = runs.filter(F.col("status") == "failed").select(
         "run_id", "pipeline_name", "start_time", "error_message")
     out = failed.join(counts, "run_id", "left").fillna(

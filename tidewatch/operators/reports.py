@@ -52,11 +52,15 @@ def recent_questions(history: DataFrame, limit: int = 20) -> DataFrame:
     return history.orderBy(F.col("asked_at").desc(), F.col("question_id").asc()).limit(limit)
 
 
-def busiest_incident_hours(summary: DataFrame, above: int = 5, limit: int = 100) -> DataFrame:
-    """Hour-and-region summaries with more than ``above`` events, busiest first."""
-    return (summary.filter(F.col("total_events") > above)
-            .orderBy(F.col("total_events").desc(), F.col("incident_hour").desc(),
-                     F.col("region").asc_nulls_first()).limit(limit))
+def busiest_incident_hours(summary: DataFrame, above: int = 5,
+                           limit: int | None = 100) -> DataFrame:
+    """Hour-and-region summaries with more than ``above`` events: the ``limit`` busiest
+    in order, or all, unordered, if it is None."""
+    busy = summary.filter(F.col("total_events") > above)
+    if limit is None:
+        return busy
+    return busy.orderBy(F.col("total_events").desc(), F.col("incident_hour").desc(),
+                        F.col("region").asc_nulls_first()).limit(limit)
 
 
 FILTER_COLUMNS = ("correlation_id", "correlation_type", "pipeline_name", "error_message",

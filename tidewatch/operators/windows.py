@@ -41,29 +41,31 @@ def trailing_counts(anchors: DataFrame, anchor_key: str, anchor_ts: str,
     """For each anchor row, count events of each kind with its key in ``[ts - within, ts]``.
 
     ``events`` maps an output column name to a DataFrame with columns ``key``
-    and ``time``.  Anchors and events are unioned and counted by a range
-    frame, so no anchor-event pairs are materialised.
+    and ``time``.  Events are first counted per key and second, which bounds the
+    rows of a frame however busy a key is.  Anchors and counts are unioned and
+    summed by a range frame, so no anchor-event pairs are materialised.
     """
     bucket = bucket_seconds or max(4 * within, 3600)
     anchor_cols = anchors.columns
     a = anchors.select(F.col(anchor_key).alias("_key"), F.col(anchor_ts).alias("_time"),
-                       F.lit(None).cast("string").alias("_kind"),
+                       F.lit(None).cast("string").alias("_kind"), F.lit(0).cast("bigint").alias("_n"),
                        F.struct(*anchor_cols).alias("_anchor"))
     parts = [a]
     for name, ev in events.items():
-        parts.append(ev.select(F.col("key").alias("_key"), F.col("time").alias("_time"),
-                               F.lit(name).alias("_kind"),
+        # Events without a key match nothing; anchors without one keep zero counts.
+        seconds = (ev.filter(F.col("key").isNotNull())
+                   .groupBy(F.col("key").alias("_key"), F.date_trunc("second", "time").alias("_time"))
+                   .agg(F.count(F.lit(1)).alias("_n")))
+        parts.append(seconds.select("_key", "_time", F.lit(name).alias("_kind"), "_n",
                                F.lit(None).cast(a.schema["_anchor"].dataType).alias("_anchor")))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    # Events without a key match nothing; anchors without one keep zero counts.
-    rows = rows.filter(F.col("_key").isNotNull() | F.col("_anchor").isNotNull())
     # Anchors only need their home bucket; events reach forward by ``within``.
     rows = replicate_by_time(rows, "_time", back=within, ahead=0, bucket_seconds=bucket)
     rows = rows.filter(F.col("_anchor").isNull() | F.col(OWN))
     frame = (Window.partitionBy("_key", BUCKET).orderBy(SEC).rangeBetween(-within, 0))
-    counts = {name: F.sum(F.when(F.col("_kind") == name, 1).otherwise(0)).over(frame)
+    counts = {name: F.sum(F.when(F.col("_kind") == name, F.col("_n")).otherwise(0)).over(frame)
               for name in events}
     out = rows.withColumns(counts).filter(F.col("_anchor").isNotNull())
     return out.select("_anchor.*", *[F.col(n).cast("bigint").alias(n) for n in events])

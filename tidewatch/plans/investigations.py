@@ -25,9 +25,9 @@ def suspicious_exports(spark: SparkSession, root: str) -> DataFrame:
                                           lay.clean_logs, lay.feeds.api_token_events)
 
 
-def _timeline(lay: Layers) -> DataFrame:
-    return investigate.failure_evidence_timeline(lay.shared_runs, lay.clean_admin,
-                                                 lay.feeds.api_token_events, lay.flagged_logs)
+def _counts(lay: Layers) -> DataFrame:
+    return investigate.evidence_counts(lay.shared_runs, lay.clean_admin,
+                                       lay.feeds.api_token_events, lay.flagged_logs)
 
 
 def failure_evidence_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +40,7 @@ def failure_evidence_timeline(spark: SparkSession, root: str) -> DataFrame:
 def triage_failures(spark: SparkSession, root: str) -> DataFrame:
     """Likely cause, evidence counts and severity of every failed run."""
     lay = Layers(spark, root)
-    return investigate.triage_failures(lay.shared_runs, _timeline(lay))
+    return investigate.triage_failures(lay.shared_runs, _counts(lay))
 
 
 def baseline_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -64,4 +64,4 @@ def failure_cause_summary(spark: SparkSession, root: str) -> DataFrame:
     """Failed runs per job, likely cause and severity, with how many had nearby evidence."""
     lay = Layers(spark, root)
     return investigate.failure_cause_summary(
-        investigate.triage_failures(lay.shared_runs, _timeline(lay)))
+        investigate.triage_failures(lay.shared_runs, _counts(lay)))

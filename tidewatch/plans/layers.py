@@ -19,14 +19,19 @@ class Layers:
     Each property is computed once per ``Layers`` object, so a job that needs
     the flagged logs twice shares one logical subtree, which Spark reuses
     through exchange reuse when both branches land in one plan.
+
+    Evidence documents cover the ``correlations_kept`` best correlations and the
+    ``hours_kept`` busiest hours; None keeps all.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                 fmt: str = "parquet", materialize: bool | None = None):
+                 fmt: str = "parquet", materialize: bool | None = None,
+                 correlations_kept: int | None = 200, hours_kept: int | None = 100):
         self.spark = configure(spark)
         self.root = root
         self.as_of = as_of
         self.materialize = materialize
+        self.correlations_kept, self.hours_kept = correlations_kept, hours_kept
         self.feeds = Feeds(spark, root, fmt)
 
     # Staging and model layer.
@@ -144,11 +149,11 @@ class Layers:
     # Evidence documents.
     @cached_property
     def busiest_hours(self) -> DataFrame:
-        return reports.busiest_incident_hours(self.incident_summary)
+        return reports.busiest_incident_hours(self.incident_summary, limit=self.hours_kept)
 
     @cached_property
     def correlation_docs(self) -> DataFrame:
-        return documents.correlation_documents(self.records)
+        return documents.correlation_documents(self.records, limit=self.correlations_kept)
 
     @cached_property
     def alert_docs(self) -> DataFrame:

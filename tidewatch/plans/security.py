@@ -113,6 +113,12 @@ def correlate_exfiltration(spark: SparkSession, root: str) -> DataFrame:
     return correlate.correlate_exfiltration(lay.flagged_logs, lay.as_of)
 
 
+def correlate_user_exfiltration(spark: SparkSession, root: str) -> DataFrame:
+    """Large exports within two hours of the same user's impossible travel."""
+    lay = Layers(spark, root)
+    return correlate.correlate_exfiltration(lay.flagged_logs, lay.as_of, same_user=True)
+
+
 def correlate_brute_force_failure(spark: SparkSession, root: str) -> DataFrame:
     """Failed runs paired with brute-force events in the hour before."""
     lay = Layers(spark, root)
