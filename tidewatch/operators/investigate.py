@@ -10,9 +10,8 @@ from tidewatch.config import CRITICAL_JOBS, FAILURE_CAUSES
 from tidewatch.functions import parse_time_text
 from tidewatch.operators.bandjoin import band_gap_seconds, band_join
 from tidewatch.operators.staging import SECURITY_FLAG_COLUMNS
-from tidewatch.operators.windows import (BUCKET, OWN, SEC, dense_positions,
-                                         replicate_by_position, replicate_by_time,
-                                         trailing_counts)
+from tidewatch.operators.windows import (BUCKET, OWN, SEC, replicate_by_time,
+                                         trailing_baseline, trailing_counts)
 
 
 def login_failure_bursts(logs: DataFrame, key: str = "source_ip", n: int = 10,
@@ -87,6 +86,12 @@ def suspicious_exports(exports: DataFrame, admin: DataFrame, logs: DataFrame,
     """Risky exports with the same user's permission, risky-login and token events before."""
     risky = export_reasons(exports).filter(F.size("reasons") > 0).select(
         "export_id", "user_email", "export_time", "reasons")
+    return _with_activity(risky, admin, logs, tokens, within)
+
+
+def _with_activity(exports: DataFrame, admin: DataFrame, logs: DataFrame, tokens: DataFrame,
+                   within: int) -> DataFrame:
+    """``exports`` with counts of the user's events in the ``within`` seconds before."""
     perms = admin.filter(F.col("action").isin(list(PERMISSION_ACTIONS))).select(
         F.col("admin_user").alias("key"), F.col("event_time").alias("time"))
     logins = logs.filter(F.col("event_type").isin(list(RISKY_LOGIN_TYPES))
@@ -95,11 +100,39 @@ def suspicious_exports(exports: DataFrame, admin: DataFrame, logs: DataFrame,
     toks = tokens.filter(F.col("event_type").isin(list(TOKEN_USE_TYPES))).select(
         F.col("user_email").alias("key"), parse_time_text("event_time").alias("time")
     ).filter(F.col("time").isNotNull())
-    return trailing_counts(risky, "user_email", "export_time",
+    return trailing_counts(exports, "user_email", "export_time",
                            {"permission_events": perms, "risky_logins": logins,
                             "token_events": toks}, within)
 
 
+SENSITIVE_DATASETS = ("customer_profiles", "payments_curated")
+EXTERNAL_DESTINATIONS = ("external_sftp", "email_attachment", "api_client")
+
+
+def triage_exports(exports: DataFrame, unusual: DataFrame, admin: DataFrame, logs: DataFrame,
+                   tokens: DataFrame, within: int = 3600, domain: str = "@corp.example") -> DataFrame:
+    """Severity of every risky or unusually large export, with the findings behind it.
+
+    ``unusual`` holds the export_id of exports above their user's baseline.  Any
+    finding makes an export critical; users outside ``domain`` are external.
+    """
+    large = unusual.select("export_id").distinct().withColumn("_large", F.lit(True))
+    chosen = (export_reasons(exports).join(large, "export_id", "left")
+              .filter((F.size("reasons") > 0) | F.col("_large"))
+              .select("export_id", "user_email", "export_time", "dataset_name", "destination", "_large"))
+    found = {
+        "sensitive_external": (F.col("dataset_name").isin(list(SENSITIVE_DATASETS))
+                               & F.col("destination").isin(list(EXTERNAL_DESTINATIONS))),
+        "suspicious_activity": F.col("permission_events") + F.col("risky_logins") > 0,
+        "external_vendor": ~F.col("user_email").endswith(domain),
+        "unusual_volume": F.col("_large"),
+    }
+    findings = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in found.items()]))
+    return (_with_activity(chosen, admin, logs, tokens, within).withColumn("findings", findings)
+            .select("export_id", "user_email", "export_time", "dataset_name", "destination", "findings",
+                    F.when(F.size("findings") > 0, "critical").otherwise("medium").alias("severity")))
+
+
 TIMELINE_COLUMNS = ("run_id", "source", "event_id", "event_time", "event_type", "actor",
                     "seconds_before")
 
@@ -196,25 +229,11 @@ def triage_failures(runs: DataFrame, counts: DataFrame) -> DataFrame:
 def baseline_anomalies(runs: DataFrame, metric: str = "records_processed", lookback: int = 20,
                        z: float = 3.0, min_history: int = 5,
                        block_rows: int = 100000) -> DataFrame:
-    """Runs whose metric lies more than ``z`` sample deviations from the previous ``lookback``.
-
-    Runs get dense positions per job; frames of the previous ``lookback``
-    positions run per (job, block of positions) with the preceding rows copied
-    in, so a job with most of the runs still spreads over many tasks.
-    """
+    """Runs whose metric lies more than ``z`` sample deviations from the previous ``lookback``."""
     base = runs.filter(F.col("start_time").isNotNull()).select(
         "run_id", "pipeline_name", "start_time", F.col(metric).cast("double").alias("value"))
-    pos = dense_positions(base, ["pipeline_name"], "start_time", "run_id")
-    rows = replicate_by_position(pos, lookback, block_rows)
-    frame = Window.partitionBy("pipeline_name", BUCKET).orderBy("_pos").rowsBetween(
-        -lookback, -1)
-    out = rows.withColumns({"baseline_mean": F.avg("value").over(frame),
-                            "baseline_stddev": F.stddev_samp("value").over(frame),
-                            "_n": F.count("value").over(frame)})
-    out = out.filter(F.col(OWN) & F.col("value").isNotNull() & (F.col("_n") >= min_history)
-                     & (F.col("baseline_stddev") > 0))
-    out = out.withColumn("z_score", (F.col("value") - F.col("baseline_mean"))
-                         / F.col("baseline_stddev"))
+    out = trailing_baseline(base, ["pipeline_name"], "start_time", "run_id", lookback,
+                            min_history, block_rows)
     return out.filter(F.abs(F.col("z_score")) > z).select(
         "run_id", "pipeline_name", "start_time", "value", "baseline_mean", "baseline_stddev",
         "z_score")

@@ -95,3 +95,22 @@ def replicate_by_position(df: DataFrame, lookback: int, block_rows: int = 100000
     out = df.withColumn(BUCKET, F.explode(F.sequence(
         F.floor(F.col("_pos") / block_rows), F.floor((F.col("_pos") + lookback) / block_rows))))
     return out.withColumn(OWN, F.col(BUCKET) == F.floor(F.col("_pos") / block_rows))
+
+
+def trailing_baseline(df: DataFrame, keys: list[str], ts: str, tiebreak: str, lookback: int,
+                      min_history: int, block_rows: int = 100000) -> DataFrame:
+    """Rows with the mean and deviation of ``value`` over the key's previous ``lookback`` rows.
+
+    Frames run per (key, block of positions) with the preceding rows copied in, so a
+    key with most of the rows still spreads over many tasks.  Rows without a value,
+    with under ``min_history`` earlier ones or with a constant baseline are left out.
+    """
+    rows = replicate_by_position(dense_positions(df, keys, ts, tiebreak), lookback, block_rows)
+    frame = Window.partitionBy(*keys, BUCKET).orderBy("_pos").rowsBetween(-lookback, -1)
+    out = rows.withColumns({"baseline_mean": F.avg("value").over(frame),
+                            "baseline_stddev": F.stddev_samp("value").over(frame),
+                            "_n": F.count("value").over(frame)})
+    out = out.filter(F.col(OWN) & F.col("value").isNotNull() & (F.col("_n") >= min_history)
+                     & (F.col("baseline_stddev") > 0))
+    return out.withColumn("z_score", (F.col("value") - F.col("baseline_mean"))
+                          / F.col("baseline_stddev"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.operators import correlate, investigate
+from tidewatch.operators import baselines, correlate, episodes, investigate
 from tidewatch.plans.layers import Layers
 
 
@@ -65,3 +65,37 @@ def failure_cause_summary(spark: SparkSession, root: str) -> DataFrame:
     lay = Layers(spark, root)
     return investigate.failure_cause_summary(
         investigate.triage_failures(lay.shared_runs, _counts(lay)))
+
+
+def job_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Each job's outages, from the first failed run to the next that does not fail."""
+    return episodes.job_outages(Layers(spark, root).shared_runs)
+
+
+def change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Failure rates of a job in the day before and after each configuration change."""
+    lay = Layers(spark, root)
+    return episodes.change_impact(lay.clean_admin, lay.shared_runs)
+
+
+def attack_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes of one user's suspicious events that combine several kinds of attack."""
+    return episodes.attack_chains(Layers(spark, root).clean_logs)
+
+
+def export_user_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Exports far larger than the same user's previous twenty."""
+    return baselines.export_user_baseline(Layers(spark, root).feeds.warehouse_exports)
+
+
+def triage_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Severity and findings of every risky or unusually large export."""
+    lay = Layers(spark, root)
+    exports = lay.feeds.warehouse_exports
+    return investigate.triage_exports(exports, baselines.export_user_baseline(exports),
+                                      lay.clean_admin, lay.clean_logs, lay.feeds.api_token_events)
+
+
+def landing_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which a feed landed far fewer or more rows than in the day before."""
+    return baselines.landing_volume_anomalies(Layers(spark, root).landed())
