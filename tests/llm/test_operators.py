@@ -236,13 +236,24 @@ def test_quality(spark, docs, texts, empty, repeated):
 def test_a_host_that_mostly_fails_gets_no_leniency(spark):
     draw = random.Random(4)
     good = lambda: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(60))
-    rows = [(i, good() + " #" * (20 if i % 10 == 0 else 0), "en", "fine", 0, "", 0) for i in range(100)]
-    rows += [(i, good() + " #" * (20 if i % 10 else 0), "en", "bad", 0, "", 0) for i in range(100, 200)]
-    rows += [(200, good() + " #" * 20, "en", "new", 0, "", 0)]
+    rows = [(i, good() + "\nmore" * (20 if i % 10 == 0 else 0), "en", "fine", 0, "", 0) for i in range(100)]
+    rows += [(i, good() + "\nmore" * (20 if i % 10 else 0), "en", "bad", 0, "", 0) for i in range(100, 200)]
+    rows += [(200, good() + "\nmore" * 20, "en", "new", 0, "", 0)]
     kept = {r.doc_id for r in quality.judged(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
     assert kept == {*range(100), *range(100, 200, 10)} | (kept & {200})
 
 
+def test_symbol_junk_is_rejected_on_good_hosts(spark):
+    # Junk made up for the test: one document in ten of every host.
+    draw = random.Random(4)
+    good = lambda: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(60))
+    rows = [(i, good() + " #" * (20 if i % 10 == 0 else 0), "en", f"h{i % 7}", 0, "", 0) for i in range(210)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    want = {i for i in range(210) if i % 10}
+    assert {r.doc_id for r in quality.judged(docs).where("kept").collect()} == want
+    assert {r.doc_id for r in quality.good_documents(docs).collect()} == want
+
+
 def test_languages(spark, empty, repeated):
     draw = random.Random(6)
     parts = {"aa": ["tion", "the", "ing", "ou"], "bb": ["sch", "ung", "ei", "ich"], "ru": ["ого", "ств", "ние", "про"]}

@@ -3,7 +3,8 @@
 Every document is held against a few rules.  Their failures are summed up by host,
 and each host's failure rate is shrunk towards that of all hosts by a beta prior
 fitted to them, so a host with three documents is not judged on those alone.  The
-verdict goes back to the documents: a host that mostly fails gets no leniency.
+verdict goes back to the documents: a host that mostly fails gets no leniency for
+repeated lines and odd word lengths.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ SYMBOLS = b"#*$%&|<>"
 NOT_COUNTED = b"\t\n\v\f\r " + bytes(range(0x80, 0xC0))
 FEATURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
-#: Each is enough to reject a document.
-HARD = ("n_words < 50", "100 * n_repeat_words > 50 * n_words")
+#: Too little text, or too repetitive: enough to reject a document.
+BASE = ("n_words < 50", "100 * n_repeat_words > 50 * n_words")
+#: Each is enough to reject a document.  Symbol junk is spread over all hosts.
+HARD = (*BASE, "10 * n_symbols > n_words")
 #: These reject a document only if its host mostly fails.
-SOFT = ("10 * n_symbols > n_words", "10 * n_dup_lines > 3 * n_lines",
-        "word_chars < 3 * n_words", "word_chars > 12 * n_words")
+SOFT = ("10 * n_dup_lines > 3 * n_lines", "word_chars < 3 * n_words", "word_chars > 12 * n_words")
 
 
 def _repeated(words: np.ndarray, window: int = 3) -> int:
@@ -106,16 +108,16 @@ def host_verdicts(checked: DataFrame, most: float = 0.5) -> DataFrame:
 def judged(docs: DataFrame, host: str = "source", most: float = 0.5) -> DataFrame:
     """(doc_id, host, FEATURES, base_failed, host_rate, kept) for each row of ``docs``.
 
-    ``base_failed`` tells if a HARD rule fails.  A document is kept unless it is,
-    or unless it fails a SOFT rule and its host's shrunk failure rate is above
+    ``base_failed`` tells if a BASE rule fails.  A document is kept unless it fails
+    a HARD rule, or a SOFT one while its host's shrunk failure rate is above
     ``most``.  Null texts have no words; a null host is a host.
     """
     found = saved(in_small_batches(docs).select("doc_id", F.col(host).cast("string").alias("host"), features(utf8()).alias("f")), "features")
-    found = found.withColumns({"base_failed": _any(HARD, "f"), "failed": _any(HARD + SOFT, "f")})
+    found = found.withColumns({"base_failed": _any(BASE, "f"), "rejected": _any(HARD, "f"), "failed": _any(HARD + SOFT, "f")})
     verdicts = host_verdicts(found, most).withColumnRenamed("host", "of_host")
     return found.join(verdicts, F.col("host").eqNullSafe(F.col("of_host"))).select(
         "doc_id", "host", "f.*", "base_failed", "host_rate",
-        (~F.col("base_failed") & ~(F.col("failed") & F.col("host_failed"))).alias("kept"))
+        (~F.col("rejected") & ~(F.col("failed") & F.col("host_failed"))).alias("kept"))
 
 
 def good_documents(docs: DataFrame, host: str = "source", most: float = 0.5) -> DataFrame:
