@@ -155,6 +155,36 @@ def test_passages_meet_across_batches():
     assert [(int(s) >> 32, int(s) & 0xFFFFFFFF) for row in first for s in row["start"]] == [(0, 25)]
 
 
+def test_windows_match_by_their_whole_hash():
+    # Two windows with one anchor, whose hashes differ in a single high bit.
+    full, window = 1 << 64, 20
+    back = pow(0xD6E8FEB86659FD93, -1, full)
+
+    def unmixed(h):
+        for _ in range(2):
+            h = (h ^ h >> 32) * back % full
+        return h ^ h >> 32
+
+    words = np.random.default_rng(1).integers(0, full, (40, window), np.uint64)
+    anchor = lambda own: int(substring._sequences(own, 10).min())
+    for own in words:
+        other = own.copy()
+        total = unmixed(int(substring._sequences(own, window)[0]))
+        wanted = unmixed(int(substring._sequences(own, window)[0]) ^ 1 << 50)
+        other[-1] = (int(own[-1]) + (wanted - total) * pow(substring.BASE, 1 - window, full)) % full
+        if anchor(own) == anchor(other):
+            break
+    assert anchor(own) == anchor(other)
+    assert int(substring._sequences(own, window)[0] ^ substring._sequences(other, window)[0]) == 1 << 50
+    assert all("hashes" in row for row in substring._send([(0, 0, 0, own), (1, 0, 0, other)], window, 10, 8))
+
+    def found(*texts):
+        sent = [row for i, t in enumerate(texts) for row in substring._send([(i, 0, 0, t)], window, 10, 8)]
+        rows = [{k: v if k == "block" else v.tobytes() for k, v in row.items()} for row in sent]
+        return sum(batch.num_rows for batch in substring._parse_block(rows, window))
+    assert (found(own, own), found(own, other)) == (1, 0)
+
+
 def test_byte_bpe(spark, docs, texts, empty, repeated):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     with open(path, "rb") as lines:

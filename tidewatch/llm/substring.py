@@ -10,7 +10,8 @@ blocks, and a document meets exactly the blocks that can hold a match:
 * the anchor picks the block, and consecutive windows mostly share it, so a
   document reaches a block as a few runs of consecutive window hashes;
 * a block orders its windows by first appearance and parses each run greedily:
-  a factor goes on while the next window also appeared earlier.
+  a factor goes on while the next window also appeared earlier.  Windows are equal
+  if all 64 bits of their hashes are.
 
 A factor ends where a run ends, although the passage may go on in another block.
 Every window lies in one run, so the windows across such a boundary are checked
@@ -37,8 +38,6 @@ from tidewatch.llm.words import overlapping_runs
 
 #: An odd multiplier: powers of it have inverses modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
-#: A window's hash within its anchor's block takes this many bytes in the shuffle.
-SHORT = 5
 #: Words that a task parses at once.
 BATCH = 1 << 19
 
@@ -110,8 +109,7 @@ def _factors(doc: np.ndarray, start: np.ndarray, window: int) -> tuple[np.ndarra
 #: A document, whose tag tells apart rows with equal ids, and a run of windows.
 DOC = np.dtype([("id", "<i8"), ("tag", "<u4")])
 #: What a task sends to a block: a task's own factors have spans in ``start`` and no hashes.
-SENT = ("block int, ids binary, tags binary, doc binary, start binary, windows binary, "
-        "anchor binary, hashes binary")
+SENT = "block int, ids binary, tags binary, doc binary, start binary, windows binary, hashes binary"
 SENT_SCHEMA = pa.schema([(name, pa.int32() if kind == "int" else pa.binary())
                          for name, kind in (column.split() for column in SENT.split(","))])
 
@@ -127,9 +125,9 @@ def _send(pieces: list, window: int, anchor_words: int, blocks: int) -> Iterator
     at = np.flatnonzero(owner[:len(owner) - window + 1] == owner[window - 1:])
     doc, start = owner[at], at - (np.cumsum(sizes) - sizes - first)[owner[at]]
     anchor = _lowest(_sequences(words, anchor_words), window - anchor_words + 1)[at]
-    short = _sequences(words, window)[at] & np.uint64((1 << 8 * SHORT) - 1)
+    hashes = _sequences(words, window)[at]
 
-    known = _known(docs, doc, start, _mixed(anchor) ^ short)
+    known = _known(docs, doc, start, hashes)
     if known.any():
         found, spans = _factors(doc[known], start[known], window)
         yield {"block": int(found[0]) % blocks, "ids": docs["id"][found], "tags": docs["tag"][found],
@@ -137,8 +135,7 @@ def _send(pieces: list, window: int, anchor_words: int, blocks: int) -> Iterator
     block = (anchor % np.uint64(blocks)).astype(np.int64)
     order = np.flatnonzero(~known)
     order = order[np.argsort(block[order], kind="stable")]
-    block, doc, start, anchor = block[order], doc[order], start[order], anchor[order]
-    short = short[order].view(np.uint8).reshape(-1, 8)[:, :SHORT]
+    block, doc, start, anchor, hashes = block[order], doc[order], start[order], anchor[order], hashes[order]
     edges = np.append(np.flatnonzero(np.append(True, block[1:] != block[:-1])), len(block))
     for a, b in zip(edges, edges[1:]):
         runs = _breaks(doc[a:b], anchor[a:b], start=start[a:b])
@@ -147,7 +144,7 @@ def _send(pieces: list, window: int, anchor_words: int, blocks: int) -> Iterator
                "tags": docs["tag"][own], "doc": index.astype("<u2"),
                "start": start[a:b][runs].astype("<u4"),
                "windows": np.diff(np.append(runs, b - a)).astype("<u2"),
-               "anchor": anchor[a:b][runs], "hashes": short[a:b]}
+               "hashes": hashes[a:b]}
 
 
 def _parse_block(rows: list[dict], window: int) -> Iterator[pa.RecordBatch]:
@@ -165,11 +162,10 @@ def _parse_block(rows: list[dict], window: int) -> Iterator[pa.RecordBatch]:
         own["id"], own["tag"] = np.cumsum(read(row["ids"], "<i8")), read(row["tags"], "<u4")
         windows = read(row["windows"], "<u2").astype(np.int64)
         before = np.cumsum(windows) - windows
-        short = np.zeros((int(windows.sum()), 8), np.uint8)
-        short[:, :SHORT] = read(row["hashes"], np.uint8).reshape(-1, SHORT)
+        hashes = read(row["hashes"], "<u8")
         parts.append((np.repeat(read(row["doc"], "<u2").astype(np.int64) + seen, windows),
-                      np.repeat(read(row["start"], "<u4") - before, windows) + np.arange(len(short)),
-                      np.repeat(_mixed(read(row["anchor"], "<u8")), windows) ^ short.view("<u8")[:, 0]))
+                      np.repeat(read(row["start"], "<u4") - before, windows) + np.arange(len(hashes)),
+                      hashes))
         docs.append(own)
         seen += len(own)
     if parts:
