@@ -302,6 +302,20 @@ def test_languages(spark, empty, repeated):
     assert {r.lang_pred for r in unlearned} == {"und"}
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    # Words made up for the test, of two invented languages.
+    draw = random.Random(9)
+    parts = {"aa": ["tion", "the", "ing", "ou"], "zz": ["sch", "ung", "ei", "ich"]}
+    text = lambda lang: " ".join("".join(draw.choices(parts[lang], k=2)) for _ in range(40))
+    rows = [(text("aa"), "aa") for _ in range(1500)] + [(text("zz"), "zz") for _ in range(3)]
+    learn = lambda rows: language.learn(spark.createDataFrame(rows, "text string, lang string"), sample=100, triples=20)
+    model = learn(rows)
+    assert model.langs == ["aa", "zz"]
+    assert [model.label(text(lang))[0] for lang in ("aa", "zz") * 5] == ["aa", "zz"] * 5
+    copied = learn(rows + rows[-1:] * 400)
+    assert copied.rows == model.rows and np.array_equal(copied.scores, model.scores)
+
+
 def test_viterbi_takes_the_best_path():
     draw = np.random.default_rng(8)
     model = language.LanguageModel({"abc": {"a": 1, "b": 1, "c": 1}}, switch=2.0)

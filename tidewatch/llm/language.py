@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.caches import WordCache
+from tidewatch.llm.shared import saved
 
 #: Code points of the scripts, first and last; those in no range are one more script.
 SCRIPTS = {
@@ -105,23 +106,32 @@ class LanguageModel:
         return self.langs[letters.argmax()], float(letters.max() / letters.sum()), spans
 
 
-def learn(docs: DataFrame, sample: int = 20_000, triples: int = 100_000, switch: float = 15.0) -> LanguageModel:
+def learn(docs: DataFrame, sample: int = 20_000, triples: int = 100_000, each: int = 10_000,
+          switch: float = 15.0) -> LanguageModel:
     """A model from the text and lang of ``docs``, where neither is null.
 
-    Reads about ``sample`` whole documents, chosen by a hash of their text, and keeps
-    the ``triples`` most frequent letter triples, which bounds the model.
+    Reads about ``sample`` whole texts of each language, chosen by a hash, or all if
+    it has no more; exact copies count once.  Keeps the ``triples`` most frequent letter
+    triples, and those that make up at least one in ``each`` of a language's, which are
+    at most ``each``.  So a rare language is learned as well as in a small table, and
+    the model grows only with the number of languages.
     """
-    labelled = docs.where("lang is not null and text is not null")
-    share = sample / max(labelled.select("lang").count(), 1)
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text")
+    shares = saved(labelled.groupBy("lang").agg((sample / F.approx_count_distinct("text")).alias("share")), "shares")
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
+    chosen = labelled.join(shares, "lang").where(draw < F.col("share")).select("lang", "text").distinct()
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000) if share < 1 else labelled
     counted = chosen.select("lang", words.alias("word")).groupBy("lang", "word").count()
     triple = F.explode(F.transform(F.sequence(F.lit(1), F.length("word")),
                                    lambda i: F.substring(F.concat(F.lit(" "), "word", F.lit(" ")), i, F.lit(3))))
-    found = counted.select("lang", "count", triple.alias("triple")).groupBy("triple", "lang").agg(F.sum("count").alias("n"))
-    by_triple = (found.groupBy("triple").agg(F.sum("n").alias("total"), F.map_from_entries(
-        F.collect_list(F.struct("lang", "n"))).alias("by")).orderBy(F.desc("total"), "triple").limit(triples))
-    return LanguageModel({row.triple: row.by for row in by_triple.collect()}, switch)
+    found = saved(counted.select("lang", "count", triple.alias("triple")).groupBy("triple", "lang")
+                  .agg(F.sum("count").alias("n")), "triples")
+    written = found.groupBy("lang").agg(F.sum("n").alias("written"))
+    by_triple = found.join(written, "lang").groupBy("triple").agg(
+        F.sum("n").alias("total"), F.max(F.col("n") * each >= F.col("written")).alias("common"),
+        F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
+    kept = by_triple.orderBy(F.desc("total"), "triple").limit(triples), by_triple.where("common").orderBy("triple")
+    return LanguageModel({row.triple: row.by for part in kept for row in part.select("triple", "by").collect()}, switch)
 
 
 def languages(docs: DataFrame, model: LanguageModel, *keep: str) -> DataFrame:
