@@ -202,6 +202,19 @@ def test_byte_bpe(spark, docs, texts, empty, repeated):
     assert byte_bpe.encode_texts(repeated, path, chunk=64, overlap=24).count() == 8
 
 
+def test_ordinary_long_texts_are_stitched(spark, monkeypatch):
+    draw = random.Random(3)
+    rows = [(i, " ".join("word" * draw.randint(1, 3) for _ in range(60 + i))) for i in range(60)]
+    docs, path = spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_file("byte_bpe_50k.tiktoken")
+    want = by_id(byte_bpe.encode_texts(docs, path), "ids")
+    tables, save = {}, byte_bpe.saved
+    monkeypatch.setattr(byte_bpe, "saved", lambda df, name: tables.setdefault(name, save(df, name)))
+    assert by_id(byte_bpe.encode_texts(docs, path, chunk=128, overlap=40), "ids") == want
+    stitches = tables["stitches"]
+    assert stitches.count() > 2 * len(rows)
+    assert stitches.where(stitches.start.isNull()).count() == 0
+
+
 def test_mix(docs, texts, empty, repeated):
     found = mixing.mix(docs).collect()
     source = {r.doc_id: r.source for r in docs.collect()}

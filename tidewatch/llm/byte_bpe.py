@@ -78,12 +78,12 @@ def decoder(ranks: str) -> Callable[[Column], Column]:
 
 
 @F.arrow_udf(StructType([StructField(part, ArrayType(IntegerType())) for part in ("head", "tail")]))
-def _boundaries(texts: pa.Array, chunk: pa.Array) -> pa.Array:
-    """Pre-token boundaries in a chunk's first characters, which it shares with the
-    chunk before, and in those after ``chunk`` characters, shared with the next."""
+def _boundaries(texts: pa.Array, chunk: pa.Array, overlap: pa.Array) -> pa.Array:
+    """Pre-token boundaries in a chunk's first ``overlap`` characters, which it shares with
+    the chunk before, and in those after ``chunk`` characters, shared with the next."""
     found = []
-    for text, size in zip(texts.to_pylist(), chunk.to_pylist()):
-        head, tail, shared = [0], [], len(text) - size
+    for text, size, shared in zip(texts.to_pylist(), chunk.to_pylist(), overlap.to_pylist()):
+        head, tail = [0], []
         for match in _split.finditer(text):
             end = match.end()
             if end + LOOKAHEAD > len(text):
@@ -111,11 +111,13 @@ def encode_texts(docs: DataFrame, ranks: str, ids: str = "ids", chunk: int = 1 <
     whole = in_small_batches(docs).where(short).withColumn(ids, encode(F.col("text")))
 
     long = saved(docs.where(~short).withColumn(row, F.monotonically_increasing_id()), "long-texts")
-    chunks = (long.select(row, "text", F.explode(F.sequence(F.lit(0), F.expr(f"int((length(text) - 1) div {chunk})"))).alias(at))
+    # The last chunk is the first that reaches the end, so it is longer than the overlap.
+    last = F.expr(f"int(greatest(length(text) - {overlap} - 1, 0) div {chunk})")
+    chunks = (long.select(row, "text", F.explode(F.sequence(F.lit(0), last)).alias(at))
               .select(row, at, F.substring("text", F.col(at) * chunk + 1, F.lit(chunk + overlap)).alias(piece))
               .repartition(row, at))
     in_order = Window.partitionBy(row).orderBy(at)
-    found = chunks.select(row, at, F.length(piece).alias(end), _boundaries(piece, F.lit(chunk)).alias(piece))
+    found = chunks.select(row, at, F.length(piece).alias(end), _boundaries(piece, F.lit(chunk), F.lit(overlap)).alias(piece))
     shared = F.array_min(F.array_intersect(f"{piece}.head", F.lag(f"{piece}.tail").over(in_order)))
     stitched = saved(
         found.withColumn(start, F.when(F.col(at) == 0, 0).otherwise(shared))
