@@ -134,3 +134,26 @@ class Bigrams:
         base = sum(math.log10((self.count[w] + 0.5) / (total + 0.5 * (len(self.count) + 1))) for w in own)
         return (len(own), sum(self.count[w] > 0 for w in own), base,
                 sum(math.log10(self.chance(a, w)) for a, w in zip(["\n", *own], own)))
+
+
+def resampled(texts, target, percent=25, least=20, buckets=10_000, seed=7):
+    """(features, weight, score, rank) by id."""
+    def features(text):
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        return own, [zlib.crc32(f.encode()) % buckets for f in own + [f"{a} {b}" for a, b in zip(own, own[1:])]]
+
+    s, t = (Counter(b for text in of for b in features(text)[1]) for of in (texts.values(), target))
+    all_s, all_t, found, able = sum(s.values()) + buckets, sum(t.values()) + buckets, {}, []
+    for name, text in texts.items():
+        own, hashed = features(text)
+        gains = [math.floor(1000 * math.log((t[b] + 1) * all_s / ((s[b] + 1) * all_t))) for b in hashed]
+        weight = sum(gains) // len(gains) if gains else 0
+        h = int(sha(f"{seed}:{name}")[:8], 16)
+        score = weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 2 ** 32)))
+        found[name] = len(gains), weight, score, None
+        if len(own) >= least:
+            able.append((-score, name))
+    for rank, (_, name) in enumerate(sorted(able)[:percent * len(able) // 100], 1):
+        found[name] = *found[name][:3], rank
+    return found

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidewatch.llm import (byte_bpe, language, mixing, ngram_lm, quality, simhash, sketch, substring,
+from tidewatch.llm import (byte_bpe, language, mixing, ngram_lm, quality, resampling, simhash, sketch, substring,
                            token_counts, token_files)
 from tidewatch.llm.shared import shared_folder, utf8
 
@@ -126,3 +126,9 @@ def perplexity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", "found.n_tokens", "found.n_known",
                         F.lit(model.tokens).cast("long").alias("train_tokens"), "found.base_score", "found.score",
                         F.pow(10.0, -F.col("found.score") / F.col("found.n_tokens")).alias("perplexity"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the documents, those most like the texts of ``benchmark``."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet").select("text")
+    return resampling.resample(documents(spark, folder), target, percent=25)

@@ -38,10 +38,8 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
     ``shingle`` words has one shingle, all its words; one with none gives 0.
     """
     ones, total = np.zeros(64, np.int64), 0
-    for start, words in overlapping_runs(text.lower(), shingle - 1):
+    for _, words in overlapping_runs(text.lower(), shingle - 1):
         if len(words) < shingle:
-            if start or not words:
-                continue
             shingles = [b" ".join(words)]
         else:
             shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle))))

@@ -28,10 +28,17 @@ def word_runs(text: bytes, size: int = 1 << 22) -> Iterator[list[bytes]]:
 
 def overlapping_runs(text: bytes, keep: int, size: int = 1 << 22) -> Iterator[tuple[int, list[bytes]]]:
     """(index of the first word, words) of runs that each begin with the last
-    ``keep`` words of the run before, so no window of ``keep + 1`` words is cut."""
-    start, tail = 0, []
+    ``keep`` words of the run before, so no window of ``keep + 1`` words is cut.
+
+    Every run has more than ``keep`` words; only a text that has no more gives one
+    run of them all.
+    """
+    start, words = 0, []
     for run in word_runs(text, size):
-        words = tail + run
+        words += run
+        if len(words) > keep:
+            yield start, words
+            start += len(words) - keep
+            words = words[len(words) - keep:]
+    if words and not start:
         yield start, words
-        tail = words[max(0, len(words) - keep):] if keep else []
-        start += len(words) - len(tail)
