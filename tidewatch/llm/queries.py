@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidewatch.llm import (byte_bpe, language, mixing, ngram_lm, quality, resampling, simhash, sketch, substring,
-                           token_counts, token_files)
+                           token_counts, token_files, web_archives)
 from tidewatch.llm.shared import shared_folder, utf8
 
 
@@ -132,3 +132,11 @@ def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
     """Draw a quarter of the documents, those most like the texts of ``benchmark``."""
     target = spark.read.parquet(f"{folder}/benchmark.parquet").select("text")
     return resampling.resample(documents(spark, folder), target, percent=25)
+
+
+def web_archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and list the records read back from them."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    written = web_archives.write_archives(pages, shared_folder(spark, "web-archives"))
+    return web_archives.read_archives(written, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
