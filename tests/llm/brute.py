@@ -157,3 +157,39 @@ def resampled(texts, target, percent=25, least=20, buckets=10_000, seed=7):
     for rank, (_, name) in enumerate(sorted(able)[:percent * len(able) // 100], 1):
         found[name] = *found[name][:3], rank
     return found
+
+
+def repaired(rows):
+    """(gaps, blank, duplicate, truncated, illegal, cost, audit, digest) of one conversation's
+    rows (turn, role, text), by trying edits in order of cost."""
+    rows = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "", r[2] or ""))
+    turns, faults, seen = {r[0] for r in rows} - {None}, [], set()
+    for _, role, text in rows:
+        own = (text or "").strip(" \t\n\v\f\r")
+        faults.append("blank" if not own else "duplicate" if (role, text) in seen else "" if own[-1] in ".!?" else "truncated")
+        seen.add((role, text))
+    initials = [(role or " ")[:1] for _, role, _ in rows]
+    illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:]))
+    sound, best = re.compile(r"(s?(ua)+)?"), None
+    stack = [(0, 0, "", ())]
+    while stack:
+        cost, at, audit, out = stack.pop()
+        roles = "".join(role[0] for role, _ in out)
+        if best and (cost, audit) > best[:2] or not any(sound.fullmatch(roles + rest) for rest in ("", "a", "ua")):
+            continue
+        if at == len(rows):
+            if sound.fullmatch(roles):
+                best = min(best or (math.inf,), (cost, audit, out))
+        else:
+            _, role, text = rows[at]
+            stack.append((cost + 3, at + 1, audit + "D", out))
+            if faults[at] not in ("blank", "duplicate"):
+                more = cost + (faults[at] == "truncated")
+                stack += [(more + 2, at + 1, audit + "R", (*out, (name, text))) for name in ("user", "assistant")]
+                if initials[at] in "sua":
+                    stack.append((more, at + 1, audit + "K", (*out, (role, text))))
+        if cost < 3 * len(rows):  # deleting everything is enough
+            stack += [(cost + 2, at, audit + "I", (*out, (name, ""))) for name in ("user", "assistant")]
+    gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
+    count = [faults.count(f) for f in ("blank", "duplicate", "truncated")]
+    return (gaps, *count, illegal, best[0], best[1], sha("\n".join(f"{role}:{text}" for role, text in best[2])))

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidewatch.llm import (byte_bpe, language, mixing, ngram_lm, quality, resampling, simhash, sketch, substring,
-                           token_counts, token_files, web_archives)
+from tidewatch.llm import (byte_bpe, conversations, language, mixing, ngram_lm, quality, resampling, simhash,
+                           sketch, substring, token_counts, token_files, web_archives)
 from tidewatch.llm.shared import shared_folder, utf8
 
 
@@ -140,3 +140,13 @@ def web_archive_records(spark: SparkSession, folder: str) -> DataFrame:
     written = web_archives.write_archives(pages, shared_folder(spark, "web-archives"))
     return web_archives.read_archives(written, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Faults of every conversation, the cheapest edits that mend it, and a digest of the result."""
+    plans = conversations.repair_plans(turns)
+    found = conversations.digests(conversations.repaired(turns, plans)).withColumnRenamed("conv_id", "of")
+    nothing = hashlib.sha256().hexdigest()
+    return (plans.join(found, F.col("conv_id").eqNullSafe(F.col("of")), "left")
+            .select("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+                    F.coalesce("sha256", F.lit(nothing)).alias("repaired_sha256")))
