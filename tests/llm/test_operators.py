@@ -276,7 +276,7 @@ def test_quality(spark, docs, texts, empty, repeated):
     assert quality.judged(repeated).count() == 8
 
 
-def test_a_host_that_mostly_fails_gets_no_leniency(spark):
+def test_a_host_that_fails_more_than_others_gets_no_leniency(spark):
     draw = random.Random(4)
     good = lambda: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(60))
     rows = [(i, good() + "\nmore" * (20 if i % 10 == 0 else 0), "en", "fine", 0, "", 0) for i in range(100)]
@@ -356,3 +356,23 @@ def test_bigram_model(spark, docs, texts, empty, repeated):
     assert sum(plain.chance("\n", w) for w in [*plain.count, "not a word"]) == pytest.approx(1)
     assert scored(empty, docs).where("n_known = 0 and score <= 0").count() == len(texts)
     assert scored(repeated, repeated).count() == 8
+
+
+def test_a_long_run_of_windows_with_one_anchor(spark):
+    # The ten-word run has a very low hash, so all 99,000 words of this made-up text go to one block as few long runs.
+    text = " ".join("w2276071 " * 10 + f"n{i}" for i in range(9000))
+    docs = spark.createDataFrame([(1, text), (2, "x " * 5 + text)], "doc_id long, text string")
+    found = by_id(substring.without_repeats(docs), "n_words", "n_removed")
+    want = brute.repeats({1: text, 2: "x " * 5 + text})
+    assert found == {i: row[:2] for i, row in want.items()}
+
+
+def test_a_first_word_longer_than_one_run():
+    text = "X" * (5 << 20) + " and two more words " + "y" * (4 << 20)
+    assert simhash.fingerprint(text.encode()) == brute.simhash(text)
+
+
+def test_long_documents_are_repeated_sooner(spark):
+    docs = spark.range(3000).selectExpr("id doc_id", "repeat('w ', if(id % 2 = 0, 10, 90)) text", "'s' source")
+    often = dict(mixing.mix(docs).groupBy("size").avg("copies").collect())
+    assert often[90] > often[10] + 0.1

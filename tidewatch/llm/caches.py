@@ -23,7 +23,7 @@ class WordCache:
         """A dict that holds a value for each of ``keys``."""
         if self.held > self.size:
             self.newer, self.older, self.held = {}, self.newer, 0
-        missing = set(keys).difference(self.newer)
+        missing = {key for key in keys if key not in self.newer}
         self.held += sum(map(len, missing)) + self.ENTRY * len(missing)
         if self.older:
             known = [k for k in missing if k in self.older]

@@ -2,13 +2,14 @@
 
 Each source takes a number of words.  What it takes beyond whole copies of all its
 documents is sampled: a document's inclusion odds follow from the share that is
-still missing, and documents rank by random odds divided by inclusion odds.  Those
-that rank first, up to the missing words, are taken once more.
+still missing and grow with its size, and documents rank by random odds divided by
+inclusion odds.  Those that rank first, up to the missing words, are taken once more.
+Long documents are so repeated sooner than short ones, which are learned by heart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.shared import columns_of, saved
@@ -21,7 +22,7 @@ BINS = 4096
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
                    most: float = 2.0) -> DataFrame:
-    """(source, source_size, target) of each source in ``sizes`` (source, size).
+    """(source, source_size, mean_size, target) of each source in ``sizes`` (source, size).
 
     Sources in order of code points, null last, have ``weights`` in turn and share
     ``share`` times all words.  None gets over ``most`` times its own words; what
@@ -30,7 +31,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
     highest that any point in the order of their limits gives.
     """
     place = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)
-    sources = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
                .withColumn("weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), place + 1))
                .withColumn("limit", F.col("source_size") * most))
     order = Window.orderBy(F.col("limit") / F.col("weight"), F.col("source"))
@@ -40,16 +41,18 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
     left = share * F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
     return (sources.withColumn("unit", left / F.sum("weight").over(onward))
             .withColumn("unit", F.max("unit").over(everything))
-            .select("source", "source_size", F.least("limit", F.col("unit") * F.col("weight")).alias("target")))
+            .select("source", "source_size", "mean_size", F.least("limit", F.col("unit") * F.col("weight")).alias("target")))
 
 
 def _ranked(rows: DataFrame, seed: int) -> DataFrame:
-    """``rows`` (doc_id, digest, chance) with their ``rank``, null if ``chance`` is 0.
+    """``rows`` (doc_id, digest, size, chance, mean_size) with their ``rank``, null if ``chance`` is 0.
 
-    The ratio of odds is mapped to 0 to 1, which keeps the order.
+    A document of its source's mean size has the odds of ``chance``, one of twice
+    that size has twice those odds.  The ratio is mapped to 0 to 1, which keeps the order.
     """
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "digest"), 11) + 0.5) / float(1 << 53)
-    odds = draw / (1 - draw) * (1 - F.col("chance")) / F.col("chance")
+    inclusion = F.col("chance") / (1 - F.col("chance")) * F.greatest("size", F.lit(1)) / F.col("mean_size")
+    odds = draw / (1 - draw) / inclusion
     return rows.withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)))
 
 
@@ -104,18 +107,18 @@ def mixing_plan(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     return saved(sources.join(last, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "missing"), "plan")
 
 
-def sized(docs: DataFrame) -> DataFrame:
-    """(doc_id, digest, source, size): the words of each text, and a hash of it."""
+def sized(docs: DataFrame, *more: Column) -> DataFrame:
+    """(doc_id, digest, source, size): the words of each text, and a hash of it; and ``more`` columns."""
     return docs.select("doc_id", F.xxhash64("text").alias("digest"), F.col("source").cast("string").alias("source"),
-                       F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                       F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *more)
 
 
 def copies(rows: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """``rows`` (doc_id, digest, source and others) with their source's plan and
+    """``rows`` (doc_id, digest, source, size and others) with their source's plan and
     ``copies``, how often the mix takes each."""
     more = F.col("rank").isNotNull() & F.coalesce(F.struct("rank", "doc_id", "digest") <= F.col("last"), F.lit(True))
     return (_ranked(_for_source(rows, plan), seed).withColumn("copies", F.col("whole") + more.cast("long"))
-            .drop("rank", "last", "whole", "chance", "weight", "limit", "unit"))
+            .drop("rank", "last", "whole", "chance", "mean_size"))
 
 
 def mix(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
@@ -137,7 +140,6 @@ def mixed(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     Only the sources' plan, a row for each, is joined to the documents.
     """
     plan = mixing_plan(saved(sized(docs), "sizes"), seed=seed, **targets)
-    rows = docs.select(F.struct(*columns_of(docs)).alias("row"), "doc_id", F.xxhash64("text").alias("digest"),
-                       F.col("source").cast("string").alias("source"))
+    rows = sized(docs, F.struct(*columns_of(docs)).alias("row"))
     return (copies(rows, plan, seed).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*"))

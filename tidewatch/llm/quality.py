@@ -3,8 +3,8 @@
 Every document is held against a few rules.  Their failures are summed up by host,
 and each host's failure rate is shrunk towards that of all hosts by a beta prior
 fitted to them, so a host with three documents is not judged on those alone.  The
-verdict goes back to the documents: a host that mostly fails gets no leniency for
-repeated lines and odd word lengths.
+verdict goes back to the documents: a host that fails more often than the corpus as a
+whole gets no leniency for repeated lines and odd word lengths.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ FEATURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_r
 BASE = ("n_words < 50", "100 * n_repeat_words > 50 * n_words")
 #: Each is enough to reject a document.  Symbol junk is spread over all hosts.
 HARD = (*BASE, "10 * n_symbols > n_words")
-#: These reject a document only if its host mostly fails.
+#: These reject a document only if its host fails more often than others.
 SOFT = ("10 * n_dup_lines > 3 * n_lines", "word_chars < 3 * n_words", "word_chars > 12 * n_words")
 
 
@@ -96,21 +96,24 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean * weight, (1 - mean) * weight
 
 
-def host_verdicts(checked: DataFrame, most: float = 0.5) -> DataFrame:
-    """(host, host_rate, host_failed) from ``checked`` (host, failed), a row for each document."""
+def host_verdicts(checked: DataFrame, most: float = 1.1) -> DataFrame:
+    """(host, host_rate, host_failed) from ``checked`` (host, failed), a row for each document.
+
+    A host fails if its shrunk rate is over ``most`` times the rate of all documents.
+    """
     hosts = saved(checked.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("long")).alias("failed")),
                   "hosts")
     a, b = beta_prior(hosts)
     rate = (F.col("failed") + a) / (F.col("n") + a + b)
-    return saved(hosts.select("host", rate.alias("host_rate"), (rate > most).alias("host_failed")), "verdicts")
+    return saved(hosts.select("host", rate.alias("host_rate"), (rate > most * a / (a + b)).alias("host_failed")), "verdicts")
 
 
-def judged(docs: DataFrame, host: str = "source", most: float = 0.5) -> DataFrame:
+def judged(docs: DataFrame, host: str = "source", most: float = 1.1) -> DataFrame:
     """(doc_id, host, FEATURES, base_failed, host_rate, kept) for each row of ``docs``.
 
     ``base_failed`` tells if a BASE rule fails.  A document is kept unless it fails
-    a HARD rule, or a SOFT one while its host's shrunk failure rate is above
-    ``most``.  Null texts have no words; a null host is a host.
+    a HARD rule, or a SOFT one while its host's shrunk failure rate is above ``most``
+    times that of all documents.  Null texts have no words; a null host is a host.
     """
     found = saved(in_small_batches(docs).select("doc_id", F.col(host).cast("string").alias("host"), features(utf8()).alias("f")), "features")
     found = found.withColumns({"base_failed": _any(BASE, "f"), "rejected": _any(HARD, "f"), "failed": _any(HARD + SOFT, "f")})
@@ -120,7 +123,7 @@ def judged(docs: DataFrame, host: str = "source", most: float = 0.5) -> DataFram
         (~F.col("rejected") & ~(F.col("failed") & F.col("host_failed"))).alias("kept"))
 
 
-def good_documents(docs: DataFrame, host: str = "source", most: float = 0.5) -> DataFrame:
+def good_documents(docs: DataFrame, host: str = "source", most: float = 1.1) -> DataFrame:
     """The rows of ``docs`` that :func:`judged` keeps, unchanged.
 
     Texts are measured twice rather than shuffled: only host verdicts are joined.

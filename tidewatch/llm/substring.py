@@ -143,7 +143,7 @@ def _send(pieces: list, window: int, anchor_words: int, blocks: int) -> Iterator
         yield {"block": int(block[a]), "ids": np.diff(docs["id"][own], prepend=0),
                "tags": docs["tag"][own], "doc": index.astype("<u2"),
                "start": start[a:b][runs].astype("<u4"),
-               "windows": np.diff(np.append(runs, b - a)).astype("<u2"),
+               "windows": np.diff(np.append(runs, b - a)).astype("<u4"),
                "hashes": hashes[a:b]}
 
 
@@ -160,7 +160,7 @@ def _parse_block(rows: list[dict], window: int) -> Iterator[pa.RecordBatch]:
             continue
         own = np.empty(len(row["tags"]) // 4, DOC)
         own["id"], own["tag"] = np.cumsum(read(row["ids"], "<i8")), read(row["tags"], "<u4")
-        windows = read(row["windows"], "<u2").astype(np.int64)
+        windows = read(row["windows"], "<u4").astype(np.int64)
         before = np.cumsum(windows) - windows
         hashes = read(row["hashes"], "<u8")
         parts.append((np.repeat(read(row["doc"], "<u2").astype(np.int64) + seen, windows),
@@ -258,7 +258,8 @@ def without_repeats(docs: DataFrame, n_words: str = "n_words", n_removed: str =
         return pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i, (_, kind) in enumerate(kinds)],
                                           [name for name, _ in kinds])
 
-    joined = docs.join(spans, [ident, tag], "left").withColumn(span, shortened(utf8(), F.col(span)))
+    # Called nondeterministic so that no filter on the result computes it a second time.
+    joined = docs.join(spans, [ident, tag], "left").withColumn(span, shortened.asNondeterministic()(utf8(), F.col(span)))
     text = F.when(F.col("text").isNotNull(), F.col(f"{span}.text").cast("string"))
     return (joined.withColumns({"text": text, n_words: F.col(f"{span}.n_words"), n_removed: F.col(f"{span}.n_removed")})
             .drop(ident, tag, span))
