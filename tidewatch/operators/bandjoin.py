@@ -60,3 +60,20 @@ def band_join(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str,
 def band_gap_seconds(left_ts: str, right_ts: str) -> Column:
     """``left_ts - right_ts`` in whole seconds, as used by :func:`band_join`."""
     return epoch_seconds(left_ts) - epoch_seconds(right_ts)
+
+
+def interval_join(intervals: DataFrame, events: DataFrame, start: str, end: str, ts: str,
+                  keys: Sequence[tuple[str, str]] = (), bucket_seconds: int = 3600) -> DataFrame:
+    """All pairs of an interval and an event with ``start <= ts <= end``, both ends included.
+
+    Intervals differ in length, so each is copied to every bucket of time that it
+    touches, while an event has one: no pair comes twice, and a long interval meets
+    its events in many tasks.  Names and ``keys`` are as for :func:`band_join`.
+    """
+    bucket = lambda c: F.floor(epoch_seconds(c) / bucket_seconds)
+    spread = intervals.filter(F.col(start) <= F.col(end)).withColumn(
+        _LB, F.explode(F.sequence(bucket(start), bucket(end))))
+    cond = (F.col(_LB) == F.col(_RB)) & F.col(ts).between(F.col(start), F.col(end))
+    for left_key, right_key in keys:
+        cond = cond & (F.col(left_key) == F.col(right_key))
+    return spread.join(events.withColumn(_RB, bucket(ts)), cond).drop(_LB, _RB)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.operators.windows import dense_positions, trailing_counts
+from tidewatch.functions import parse_time_text
+from tidewatch.operators.bandjoin import interval_join
+from tidewatch.operators.windows import dense_positions, series_by_gap, trailing_counts
 
 ATTACK_STAGES = ("api_token_rotation", "brute_force", "impossible_travel", "large_data_export",
                  "privilege_escalation")
 CONFIG_ACTIONS = ("config_changed", "config_change")
+TOKEN_FAILURES = ("token_expired", "token_revoked", "token_failed_auth")
 
 
 def job_outages(runs: DataFrame) -> DataFrame:
@@ -85,11 +88,10 @@ def attack_chains(logs: DataFrame, gap: int = 7200, exfiltration_within: int = 7
     exports = trailing_counts(events.filter(F.col("_until").isNotNull()), "user_email", "_until",
                               {"_pairs": travel}, 2 * near)
     rest = events.filter(F.col("_until").isNull()).withColumn("_pairs", F.lit(0).cast("bigint"))
-    # Times are whole seconds, so half a second less keeps events exactly ``gap`` apart separate.
-    episode = F.session_window("event_time", f"{gap * 1000 - 500} milliseconds")
     firsts = F.array(*[F.struct(F.min(F.when(kind == stage, F.col("event_time"))).alias("at"),
                                 F.lit(stage).alias("stage")) for stage in ATTACK_STAGES])
-    return (exports.unionByName(rest).groupBy("user_email", episode.alias("_episode")).agg(
+    placed = series_by_gap(exports.unionByName(rest), "user_email", "event_time", gap - 1)
+    return (placed.groupBy("user_email", "_series").agg(
         F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"),
         F.count(F.lit(1)).alias("event_count"), firsts.alias("_firsts"),
         F.array_sort(F.collect_set("region")).alias("regions"),
@@ -99,3 +101,24 @@ def attack_chains(logs: DataFrame, gap: int = 7200, exfiltration_within: int = 7
         .filter(F.size("stages") > 1)
         .select("user_email", "started_at", "ended_at", "event_count", "stages", "regions",
                 "exfiltration_pairs"))
+
+
+def shared_token_failures(tokens: DataFrame, runs: DataFrame, within: int = 1800) -> DataFrame:
+    """Episodes in which one API token fails in several services, with those services' failed runs.
+
+    A token's failures at most ``within`` seconds apart are one episode.  ``failed_runs``
+    counts failed runs of its services from its start to ``within`` seconds after its end.
+    """
+    failures = tokens.filter(F.col("event_type").isin(list(TOKEN_FAILURES))).select(
+        "token_id", "service_name", parse_time_text("event_time").alias("event_time"))
+    episodes = (series_by_gap(failures, "token_id", "event_time", within).groupBy("token_id", "_series").agg(
+        F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"),
+        F.count(F.lit(1)).alias("failures"), F.array_sort(F.collect_set("service_name")).alias("services"))
+        .filter(F.size("services") > 1).drop("_series"))
+    spans = episodes.select("token_id", "started_at", F.explode("services").alias("_service"),
+                            (F.col("ended_at") + F.make_dt_interval(secs=F.lit(within))).alias("_until"))
+    failed = runs.filter(F.col("status") == "failed").select("pipeline_name", "start_time")
+    counts = interval_join(spans, failed, "started_at", "_until", "start_time", [("_service", "pipeline_name")])
+    counts = counts.groupBy("token_id", "started_at").agg(F.count(F.lit(1)).alias("failed_runs"))
+    return episodes.join(counts, ["token_id", "started_at"], "left").fillna(0, ["failed_runs"]).select(
+        "token_id", "started_at", "ended_at", "failures", "services", "failed_runs")

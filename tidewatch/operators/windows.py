@@ -114,3 +114,26 @@ def trailing_baseline(df: DataFrame, keys: list[str], ts: str, tiebreak: str, lo
                      & (F.col("baseline_stddev") > 0))
     return out.withColumn("z_score", (F.col("value") - F.col("baseline_mean"))
                           / F.col("baseline_stddev"))
+
+
+def series_by_gap(df: DataFrame, key: str, ts: str, within: int,
+                  bucket_seconds: int = 86400) -> DataFrame:
+    """Add ``_series``: a number shared by a key's rows that follow each other closely.
+
+    In time order a row belongs to the series of the row before it if at most
+    ``within`` seconds lie between them.  Each bucket of time finds the starts among its
+    own rows, given the rows just before it; the starts in all buckets before are then
+    added, of which there is one count for each bucket.  Rows without a time are left out.
+    """
+    rows = replicate_by_time(df, ts, back=within, ahead=0, bucket_seconds=max(bucket_seconds, within))
+    in_order = Window.partitionBy(key, BUCKET).orderBy(SEC)
+    before = F.lag(SEC).over(in_order)
+    starts = F.when(before.isNull() | (F.col(SEC) - before > within), 1).otherwise(0)
+    # Rows of the same second share one count, whichever of them is the start.
+    rows = rows.withColumn("_start", starts).filter(OWN).withColumn("_local", F.sum("_start").over(in_order))
+    earlier = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(key, BUCKET).agg(F.sum("_start").alias("_n")).select(
+        F.col(key).alias("_of"), F.col(BUCKET).alias("_at"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return (rows.join(offsets, F.col(key).eqNullSafe(F.col("_of")) & (F.col(BUCKET) == F.col("_at")))
+            .withColumn("_series", F.col("_off") + F.col("_local"))
+            .drop(SEC, BUCKET, OWN, "_start", "_local", "_of", "_at", "_off"))

@@ -99,3 +99,9 @@ def triage_exports(spark: SparkSession, root: str) -> DataFrame:
 def landing_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Hours in which a feed landed far fewer or more rows than in the day before."""
     return baselines.landing_volume_anomalies(Layers(spark, root).landed())
+
+
+def shared_token_failures(spark: SparkSession, root: str) -> DataFrame:
+    """API tokens that fail in several services within a short time, and those services' failed runs."""
+    lay = Layers(spark, root)
+    return episodes.shared_token_failures(lay.feeds.api_token_events, lay.clean_runs)

@@ -21,18 +21,20 @@ class Layers:
     through exchange reuse when both branches land in one plan.
 
     Evidence documents cover the ``correlations_kept`` best correlations and the
-    ``hours_kept`` busiest hours; None keeps all.
+    ``hours_kept`` busiest hours; None keeps all.  With ``landed_until`` only rows that
+    had landed by then count, as if the job had run at that time.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                  fmt: str = "parquet", materialize: bool | None = None,
-                 correlations_kept: int | None = 200, hours_kept: int | None = 100):
+                 correlations_kept: int | None = 200, hours_kept: int | None = 100,
+                 landed_until: str | None = None):
         self.spark = configure(spark)
         self.root = root
         self.as_of = as_of
         self.materialize = materialize
         self.correlations_kept, self.hours_kept = correlations_kept, hours_kept
-        self.feeds = Feeds(spark, root, fmt)
+        self.feeds = Feeds(spark, root, fmt, landed_until)
 
     # Staging and model layer.
     @cached_property

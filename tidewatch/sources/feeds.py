@@ -9,6 +9,7 @@ default landing format; CSV landing folders are read with the same types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, L, D, B, TS = (T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(),
@@ -108,17 +109,24 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 class Feeds:
-    """Lazy access to all tables of one data folder, each read once per plan."""
+    """Lazy access to all tables of one data folder, each read once per plan.
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
-        self.spark, self.root, self.fmt = spark, root, fmt
+    ``landed_until`` leaves out rows of the landed feeds that arrived later.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 landed_until: str | None = None):
+        self.spark, self.root, self.fmt, self.landed_until = spark, root, fmt, landed_until
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name, self.fmt)
+            table = read_table(self.spark, self.root, name, self.fmt)
+            if self.landed_until and "landed_at" in table.columns:
+                table = table.filter(F.col("landed_at") <= F.to_timestamp(F.lit(self.landed_until)))
+            self._cache[name] = table
         return self._cache[name]
 
     def table(self, name: str) -> DataFrame:

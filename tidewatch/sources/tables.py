@@ -3,7 +3,9 @@
 Every write goes to a new folder (``version=<id>`` or ``attempt=<id>``) with
 ``errorifexists``, so earlier output is never removed: a table is replaced by
 publishing a newer version and pointing the catalog (or the reader) at it.
-Version ids start with the UTC write time, so they sort by age.
+Version ids start with the UTC write time, so they sort by age.  A version counts
+once a row in the small table ``_finished`` beside it names it, so one whose write was
+stopped is never read, and readers list no other version's files.
 """
 
 from __future__ import annotations
@@ -41,8 +43,22 @@ def write_new(df: DataFrame, path: str, fmt: str = "parquet",
 def write_version(df: DataFrame, base: str, fmt: str = "parquet",
                   partition_by: tuple[str, ...] = (), version: str | None = None) -> str:
     """Write ``df`` as a new version folder under ``base``; returns the folder."""
-    return write_new(df, f"{base.rstrip('/')}/version={version or new_version_id()}", fmt,
-                     partition_by)
+    version = version or new_version_id()
+    path = write_new(df, f"{base.rstrip('/')}/version={version}", fmt, partition_by)
+    finish_version(df.sparkSession, base, version)
+    return path
+
+
+def finish_version(spark: SparkSession, base: str, version: str) -> None:
+    """Record that ``version`` under ``base`` is complete."""
+    row = spark.range(1).select(F.lit(version).alias("version"))
+    row.coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}/_finished")
+
+
+def finished_versions(spark: SparkSession, base: str) -> list[str]:
+    """The complete versions under ``base``, oldest first."""
+    found = read_if_present(spark, f"{base.rstrip('/')}/_finished")
+    return [] if found is None else sorted(r.version for r in found.distinct().collect())
 
 
 def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
@@ -83,15 +99,12 @@ def count_rows(df: DataFrame, **labels: str) -> DataFrame:
 
 
 def latest_version(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
-    """The newest version written by :func:`write_version` under ``base``.
+    """The newest complete version written by :func:`write_version` under ``base``."""
+    versions = finished_versions(spark, base)
+    return spark.read.format(fmt).load(f"{base.rstrip('/')}/version={versions[-1]}") if versions else None
 
-    Versions are found from the committed file listing, so an empty newest
-    version (a schema-only file) still wins over older, non-empty ones.
-    """
-    found = read_if_present(spark, base, fmt)
-    if found is None:
-        return None
-    versions = {seg.split("=", 1)[1] for f in found.inputFiles() for seg in f.split("/")
-                if seg.startswith("version=")}
-    newest = max(versions)
-    return spark.read.format(fmt).load(f"{base.rstrip('/')}/version={newest}")
+
+def republished(df: DataFrame, base: str) -> DataFrame:
+    """``df`` published as the newest version under ``base``, read back from there."""
+    write_version(df, base)
+    return latest_version(df.sparkSession, base)
