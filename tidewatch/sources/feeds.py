@@ -49,6 +49,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "query_history": _schema(
         ("question_id", L), ("question", S), ("answer", S), ("sources_used", S),
         ("asked_at", TS), ("response_time_ms", I)),
+    "evidence_chunks": _schema(("chunk_id", L), ("doc_id", S), ("source", S), ("chunk_index", I),
+                               ("chunk_text", S), ("embedding", T.ArrayType(T.FloatType()))),
+    "question_vectors": _schema(("question_id", L), ("embedding", T.ArrayType(T.FloatType()))),
     "playbooks": _schema(("playbook_id", L), ("path", S), ("title", S), ("body", S)),
 }
 
