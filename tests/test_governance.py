@@ -3,7 +3,7 @@
 import datetime as dt
 
 from rows import landed
-from tidewatch.operators import assertions, governance
+from tidewatch.operators import assertions, governance, staging
 
 AS_OF = "2026-06-01 00:00:00"
 
@@ -68,3 +68,11 @@ def test_contract_flags_broken_terms(spark):
     assert got[("unique", "order_id")] == 1 and got[("required", "customer_id")] == 1
     assert got[("allowed_values", "currency")] == 1 and got[("constraint", "amount_positive")] == 1
     assert got[("type", "amount")] == 0 and got[("min_rows", "*")] == 1
+
+
+def test_orders_without_a_customer_column_are_quarantined(spark):
+    orders = landed(spark, "order_feed", [
+        {"order_id": "O1", "amount": 5.0, "currency": "USD", "created_at": "2026-05-03 10:00:00"}]).drop("customer_id")
+    [row] = governance.quarantine_bad_rows(orders).collect()
+    assert row.failed_rules == ["missing_customer_id"]
+    assert staging.stage_orders(orders).first().customer_id is None

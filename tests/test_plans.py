@@ -3,6 +3,9 @@
 import pytest
 
 from tidewatch.plans import evidence, investigations, security
+from tidewatch.plans.layers import Layers
+from tidewatch.plans.publish import table_path
+from tidewatch.sources.tables import finished_versions, latest_version
 
 
 def plan(df) -> str:
@@ -20,7 +23,7 @@ def test_no_nested_loop_join(spark, tiny, job):
     assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
 
 
-@pytest.mark.parametrize("job", [security.all_correlations, security.all_alerts,
+@pytest.mark.parametrize("job", [lambda s, d: Layers(s, d).correlations, lambda s, d: Layers(s, d).alerts,
                                  evidence.retrieve_top_k, investigations.suspicious_exports])
 def test_no_python_evaluation(spark, tiny, job):
     p = plan(job(spark, tiny))
@@ -31,3 +34,11 @@ def test_scan_reads_only_needed_columns(spark, tiny):
     p = plan(security.correlate_lateral_movement(spark, tiny))
     scans = [line for line in p.splitlines() if "FileScan" in line]
     assert scans and all("device_type" not in s and "risk_score" not in s for s in scans)
+
+
+def test_a_second_run_replaces_the_published_table(spark, tiny):
+    base = table_path(spark, tiny, "all_alerts")
+    before = len(finished_versions(spark, base))
+    rows = [security.all_alerts(spark, tiny).count() for _ in range(2)]
+    assert len(finished_versions(spark, base)) == before + 2
+    assert rows[0] == rows[1] == latest_version(spark, base).count() == Layers(spark, tiny).alerts.count()

@@ -12,7 +12,7 @@ from tidewatch.sources.bronze import bronze_counts, write_bronze
 from tidewatch.sources.documents import document_export, documents_path, read_documents
 from tidewatch.sources.feeds import LANDED_FEEDS
 from tidewatch.sources.serving import serving_refresh
-from tidewatch.sources.tables import latest_version, publish_table, table_scan
+from tidewatch.sources.tables import finished_versions, latest_version, publish_table, table_scan
 
 
 def _latest(spark, base):
@@ -104,7 +104,7 @@ def test_model_builds_keep_one_growing_history(spark, tiny, tmp_path):
                   batch.model_build_run(spark, tiny, str(tmp_path / day)).collect()}
     found = _latest(spark, str(tmp_path / "incident_snapshots"))
     assert found.count() == counts["incident_status_snapshot"] == found.select("event_id").distinct().count()
-    assert len(os.listdir(tmp_path / "incident_snapshots")) == 2
+    assert len(finished_versions(spark, str(tmp_path / "incident_snapshots"))) == 2
 
 
 def test_an_absent_column_is_seen_and_empties_no_table(spark, tiny, tmp_path):

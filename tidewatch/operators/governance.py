@@ -13,6 +13,7 @@ from tidewatch.functions import as_timestamp, is_valid_timestamp, parse_time_tex
 from tidewatch.functions.predicates import TIME_TEXT_PATTERN
 from tidewatch.operators.assertions import assert_unique
 from tidewatch.operators.combine import union_all
+from tidewatch.sources.feeds import with_absent_columns
 
 
 def quarantine_bad_rows(orders: DataFrame, as_of: str = DEFAULT_AS_OF,
@@ -20,8 +21,10 @@ def quarantine_bad_rows(orders: DataFrame, as_of: str = DEFAULT_AS_OF,
     """Every landed order with the ordered list of rules it breaks.
 
     Good rows have an empty list.  The rules are evaluated as one array of
-    conditional literals, so the split costs one pass and no shuffle.
+    conditional literals, so the split costs one pass and no shuffle.  A column that
+    the feed lacks counts as full of NULLs.
     """
+    orders = with_absent_columns(orders, "order_feed")
     created = parse_time_text("created_at")
     currency = F.upper(F.trim("currency"))
     rules = F.array_compact(F.array(

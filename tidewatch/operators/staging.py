@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.config import ACCEPTED_CURRENCIES, ADMIN_FLAGS, DEFAULT_AS_OF, SECURITY_FLAGS
 from tidewatch.functions import as_timestamp, flag_event, is_valid_timestamp, parse_time_text
+from tidewatch.sources.feeds import with_absent_columns
 
 SECURITY_FLAG_COLUMNS = tuple(name for name, _ in SECURITY_FLAGS)
 
@@ -25,8 +26,11 @@ def text_to_boolean(c, trim: bool = True):
 
 
 def stage_orders(orders: DataFrame) -> DataFrame:
-    """Typed orders: decimal amount, upper-case currency, parsed times; NULL ids dropped."""
-    return orders.filter(F.col("order_id").isNotNull()).select(
+    """Typed orders: decimal amount, upper-case currency, parsed times; NULL ids dropped.
+
+    A column that the feed lacks counts as full of NULLs.
+    """
+    return with_absent_columns(orders, "order_feed").filter(F.col("order_id").isNotNull()).select(
         "order_id", "customer_id", "service_name", "order_status",
         F.col("amount").try_cast("decimal(18,2)").alias("amount"),
         F.upper("currency").alias("currency"),

@@ -8,7 +8,6 @@ whose tables are already committed.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from tidewatch.operators import (assertions, cleanse, correlate, detect, documen
                                  summary)
 from tidewatch.operators.combine import union_all
 from tidewatch.plans.layers import Layers
+from tidewatch.plans.publish import source_id
 from tidewatch.session import work_dir
 from tidewatch.sources.bronze import with_lineage
 from tidewatch.sources.documents import document_export
@@ -86,13 +86,15 @@ def landed_state(lay: Layers) -> str:
 
 def _out(spark: SparkSession, job: str, root: str, as_of: str, out: str | None) -> str:
     """Output folder of one run: per job, input folder and ``as_of`` day."""
-    source = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return out or f"{work_dir(spark)}/tidewatch/{job}/{source}/{as_of[:10]}"
+    return out or f"{work_dir(spark)}/tidewatch/{job}/{source_id(root)}/{as_of[:10]}"
 
 
-def full_batch_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def full_batch_run(spark: SparkSession, root: str, out: str | None = None,
+                   correlations_kept: int | None = 200, hours_kept: int | None = 100) -> DataFrame:
     """Ingest, clean, grade, score, flag, detect, correlate, serve and publish.
 
+    The published evidence covers the ``correlations_kept`` best correlations and the
+    ``hours_kept`` busiest hours; None keeps all.
     Returns (stage, table_name, row_count) for every table of the run.
     """
     lay = Layers(spark, root)
@@ -141,8 +143,9 @@ def full_batch_run(spark: SparkSession, root: str, out: str | None = None) -> Da
     refresh_serving({"data_quality_results": flags, "security_alerts": alert_events,
                      "correlations": corr, "incident_summary": hourly}, f"{out}/serving")
     docs = documents.evidence_documents(
-        documents.correlation_documents(corr), documents.alert_documents(alert_events),
-        documents.incident_documents(reports.busiest_incident_hours(hourly)),
+        documents.correlation_documents(corr, limit=correlations_kept),
+        documents.alert_documents(alert_events),
+        documents.incident_documents(reports.busiest_incident_hours(hourly, limit=hours_kept)),
         documents.runbook_corpus(lay.feeds.playbooks))
     summary_doc = documents.quality_summary_document(
         checks, reliability.run_failure_rates(runs), incident_rows, runs, as_of)

@@ -11,11 +11,12 @@ from tidewatch.functions import as_timestamp
 from tidewatch.operators import assertions, governance, history
 from tidewatch.operators.combine import union_all
 from tidewatch.plans.layers import Layers
+from tidewatch.plans.publish import published, table_path
 from tidewatch.session import work_dir
 from tidewatch.sources.bronze import bronze_ingest as bronze_report
 from tidewatch.sources.bronze import write_bronze
 from tidewatch.sources.feeds import LANDED_FEEDS
-from tidewatch.sources.tables import write_new
+from tidewatch.sources.tables import write_new, write_version
 
 # Daily runs replayed into the flagged-event history, and the default reads of it.
 SNAPSHOT_FIRST_RUN = "2026-05-02"
@@ -63,9 +64,14 @@ def validate_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed order with the ordered list of rules it breaks."""
+    """Every landed order with the ordered list of rules it breaks.
+
+    Good rows replace the table ``accepted_orders`` and bad ones ``quarantined_orders``.
+    """
     lay = Layers(spark, root)
     checked = governance.quarantine_bad_rows(lay.feeds.order_feed, lay.as_of)
+    for name, rows in zip(("accepted_orders", "quarantined_orders"), governance.split_quarantine(checked)):
+        write_version(rows, table_path(spark, root, name))
     return checked.select("order_id", "source_file", "landed_at", "failed_rules", "quarantined")
 
 
@@ -98,6 +104,7 @@ def replay_snapshot_runs(logs: DataFrame, cutoffs: list[str], out_root: str) ->
     return hist
 
 
+@published
 def incident_status_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 history of flagged events after the daily runs of May and early June.
 
@@ -106,14 +113,17 @@ def incident_status_snapshot(spark: SparkSession, root: str) -> DataFrame:
     :func:`tidewatch.plans.batch.model_build_run`, and
     :func:`replay_snapshot_runs` re-merges run by run.
     """
-    lay = Layers(spark, root)
-    return history.replay_daily_runs(lay.feeds.security_logs, SNAPSHOT_FIRST_RUN,
+    return _history(spark, root)
+
+
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    return history.replay_daily_runs(Layers(spark, root).feeds.security_logs, SNAPSHOT_FIRST_RUN,
                                      SNAPSHOT_LAST_RUN)
 
 
 def history_as_of(spark: SparkSession, root: str, ts: str = HISTORY_READ_AT) -> DataFrame:
     """The flagged-event history as it stood at ``ts``."""
-    return history.history_as_of(incident_status_snapshot(spark, root), ts)
+    return history.history_as_of(_history(spark, root), ts)
 
 
 def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:

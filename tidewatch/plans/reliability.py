@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.operators import incidents, reliability
 from tidewatch.plans.layers import Layers
+from tidewatch.plans.publish import published
 
 
 def order_quality_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -18,11 +19,13 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     return Layers(spark, root).run_checks
 
 
+@published
 def quality_check_results(spark: SparkSession, root: str) -> DataFrame:
     """The ten-row check table with details, ids and run time."""
     return Layers(spark, root).check_results
 
 
+@published
 def score_runs(spark: SparkSession, root: str) -> DataFrame:
     """Reliability score and penalty flags of every cleaned run."""
     return Layers(spark, root).scored_runs
@@ -63,6 +66,7 @@ def check_incidents(spark: SparkSession, root: str) -> DataFrame:
     return Layers(spark, root).check_incident_rows
 
 
+@published
 def incident_events(spark: SparkSession, root: str) -> DataFrame:
     """The data reliability incident diary: run and check incidents."""
     return Layers(spark, root).incident_events

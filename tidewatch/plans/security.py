@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.operators import correlate, detect
 from tidewatch.plans.layers import Layers
+from tidewatch.plans.publish import published
 
 
 def stage_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -38,16 +39,19 @@ def flag_admin_events(spark: SparkSession, root: str) -> DataFrame:
     return Layers(spark, root).flagged_admin
 
 
+@published
 def order_quality_flags(spark: SparkSession, root: str) -> DataFrame:
     """Quality flag of every valid order."""
     return Layers(spark, root).quality_flags
 
 
+@published
 def security_alert_events(spark: SparkSession, root: str) -> DataFrame:
     """The served alert-event table: flagged events with at least one flag."""
     return Layers(spark, root).alert_events
 
 
+@published
 def hourly_incident_summary(spark: SparkSession, root: str) -> DataFrame:
     """Security events per hour and region, with four flag counts."""
     return Layers(spark, root).incident_summary
@@ -83,6 +87,7 @@ def detect_config_change(spark: SparkSession, root: str) -> DataFrame:
     return detect.detect_config_change(lay.flagged_admin, lay.as_of)
 
 
+@published
 def all_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The alerts table: all five rules."""
     return Layers(spark, root).alerts
@@ -131,11 +136,13 @@ def correlate_token_failure(spark: SparkSession, root: str) -> DataFrame:
     return correlate.correlate_token_failure(lay.clean_runs, lay.feeds.api_token_events)
 
 
+@published
 def all_correlations(spark: SparkSession, root: str) -> DataFrame:
     """The correlations table: config-change, lateral-movement and exfiltration rules."""
     return Layers(spark, root).correlations
 
 
+@published
 def correlation_records(spark: SparkSession, root: str) -> DataFrame:
     """The served fourteen-column correlation records."""
     return correlate.correlation_records(Layers(spark, root).correlations)

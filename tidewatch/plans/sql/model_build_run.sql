@@ -156,6 +156,9 @@ WHERE rn = 1) h)
 )
 SELECT stage, table_name, row_count FROM r
 UNION ALL
+-- The report has a row for each of the fourteen declared assertions.
+SELECT 'assert', 'assertion_report', 14
+UNION ALL
 SELECT 'assert' AS stage, model || '.' || column_name || '.' || test AS table_name, failures AS row_count
 FROM (WITH v AS (SELECT * FROM (SELECT order_id, customer_id, service_name, order_status,
        CAST(amount AS DECIMAL(18,2)) AS amount, upper(currency) AS currency, region,

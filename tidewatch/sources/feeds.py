@@ -97,6 +97,12 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return reader.format(fmt).load(path)
 
 
+def with_absent_columns(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the declared columns of table ``name`` that it lacks, full of NULLs."""
+    return df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in SCHEMAS[name].fields
+                           if f.name not in df.columns})
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV folder with a header; empty fields become NULL.
 
