@@ -14,6 +14,8 @@ from collections import Counter
 from xxhash import xxh64_intdigest
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Columns of the documents that tests make up.
+SCHEMA = "doc_id long, text string, lang string, source string, size long, `odd.name` string, rank int"
 
 
 def words(text):

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 import brute
-from test_operators import by_id, docs, empty, repeated, texts  # noqa: F401  (fixtures)
+from test_operators import by_id
 from tidewatch.llm import resampling
 from tidewatch.llm.quickselect import kth_key, numbered
 
@@ -33,7 +33,7 @@ def test_rows_are_numbered_across_ranges(spark):
     assert {r.place: r.part for r in found} == {i + 1: 999 - i for i in range(1000)}
 
 
-def test_resample(spark, docs, texts, empty, repeated):  # noqa: F811
+def test_resample(spark, docs, texts, empty, repeated):
     target = [texts[1], texts[2], None, "Naïve CAFÉ-42 café"]
     wanted = spark.createDataFrame([(t, 1) for t in target], "text string, doc_id int")
     want = brute.resampled(texts, target, percent=40)
