@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tidewatch.operators.bandjoin import band_join
+from tidewatch.operators.bandjoin import band_join, split_dense
 
 BASE = dt.datetime(2026, 5, 1)
 
@@ -34,12 +34,13 @@ rows = st.lists(st.tuples(st.sampled_from(["a", "b", None]),
 
 
 @settings(max_examples=25, deadline=None)
-@given(rows, rows, st.integers(-8000, 8000), st.integers(0, 8000), st.booleans())
-def test_band_join_equals_brute_force(spark, left, right, lo, width, keyed):
+@given(rows, rows, st.integers(-8000, 8000), st.integers(0, 8000), st.booleans(),
+       st.sampled_from([1, 7, 100_000_000]))
+def test_band_join_equals_brute_force(spark, left, right, lo, width, keyed, pairs_per_task):
     hi = lo + width
     keys = [("l_k", "r_k")] if keyed else []
     out = band_join(frame(spark, left, "l"), frame(spark, right, "r"), "l_t", "r_t", lo, hi,
-                    keys=keys)
+                    keys=keys, pairs_per_task=pairs_per_task)
     got = sorted((r.l_id, r.r_id) for r in out.select("l_id", "r_id").collect())
     assert got == brute(left, right, lo, hi, keyed)
 
@@ -57,3 +58,15 @@ def test_plan_is_an_equi_join(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
     assert "HashJoin" in plan or "SortMergeJoin" in plan
+
+
+def test_a_dense_bucket_is_dealt_to_many_parts(spark):
+    left = spark.range(1000).selectExpr("id l_id", "if(id < 900, 1L, id) l_b")
+    right = spark.range(300).selectExpr("id r_id", "if(id < 200, 1L, id + 700) r_b")
+    a, b = split_dense(left, right, ["l_b"], ["r_b"], pairs_per_task=2500)
+    dense = a.join(b, (a.l_b == b.r_b) & (a._band_lpart == b._band_rpart)).filter("l_b = 1")
+    sizes = [r["count"] for r in dense.groupBy("_band_lpart").count().collect()]
+    assert sum(sizes) == 900 * 200
+    assert len(sizes) == 18 * 4 and max(sizes) < 2 * 2500
+    # Other buckets are neither copied nor split.
+    assert a.filter("l_b <> 1").count() == 100 and b.filter("r_b <> 1").count() == 100

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.config import CRITICAL_JOBS, FAILURE_CAUSES
-from tidewatch.functions import parse_time_text
+from tidewatch.functions import epoch_seconds, parse_time_text
 from tidewatch.operators.bandjoin import band_gap_seconds, band_join
 from tidewatch.operators.staging import SECURITY_FLAG_COLUMNS
 from tidewatch.operators.windows import (BUCKET, OWN, SEC, replicate_by_time,
@@ -39,22 +39,25 @@ def login_failure_bursts(logs: DataFrame, key: str = "source_ip", n: int = 10,
                 (F.coalesce(F.col("_after"), F.lit(0)) > 0).alias("followed_by_success"))
 
 
-def region_hops(logs: DataFrame, within: int = 3600, bucket_seconds: int = 86400) -> DataFrame:
+def region_hops(logs: DataFrame, within: int = 3600, bucket_seconds: int = 600) -> DataFrame:
     """Consecutive events of one user in different regions less than ``within`` s apart.
 
-    The previous event comes from ``lag`` per (user, day); events in the last
-    ``within`` seconds of a day are copied into the next day so the first
-    events of a day still see their predecessor whenever it is close enough.
+    Each user's events are put in order within short buckets of time.  A bucket's last
+    event is carried on to the buckets that begin at most ``within`` seconds later, where
+    the first event finds it, so a busy user's history spreads over many tasks.
     """
-    ev = logs.filter(F.col("user_email").isNotNull() & F.col("region").isNotNull()).select(
-        "user_email", "event_id", "region", "event_time")
-    rows = replicate_by_time(ev, "event_time", back=within, ahead=0,
-                             bucket_seconds=bucket_seconds)
+    event = ["event_time", "event_id", "region", SEC]
+    rows = logs.filter(F.col("user_email").isNotNull() & F.col("region").isNotNull()).withColumn(
+        SEC, epoch_seconds("event_time")).select(
+        "user_email", F.floor(F.col(SEC) / bucket_seconds).alias(BUCKET), *event)
+    last = rows.groupBy("user_email", BUCKET).agg(F.max(F.struct(*event)).alias("_last"))
+    reach = -(-within // bucket_seconds)
+    carried = last.select("user_email", F.explode(F.sequence(F.col(BUCKET) + 1, F.col(BUCKET) + reach)).alias(BUCKET),
+                          "_last.*", F.lit(False).alias(OWN))
     w = Window.partitionBy("user_email", BUCKET).orderBy("event_time", "event_id")
-    prev = F.lag(F.struct("event_id", "region", "event_time", SEC)).over(w)
-    out = rows.withColumn("_prev", prev).filter(F.col(OWN) & F.col("_prev").isNotNull())
+    out = rows.withColumn(OWN, F.lit(True)).unionByName(carried).withColumn("_prev", F.lag(F.struct(*event)).over(w))
     gap = F.col(SEC) - F.col("_prev")[SEC]
-    return out.filter((F.col("_prev.region") != F.col("region")) & (gap < within)).select(
+    return out.filter(F.col(OWN) & (F.col("_prev.region") != F.col("region")) & (gap < within)).select(
         "user_email", F.col("_prev.event_id").alias("from_event_id"),
         F.col("event_id").alias("to_event_id"), F.col("_prev.region").alias("from_region"),
         F.col("region").alias("to_region"), F.col("_prev.event_time").alias("from_time"),
