@@ -4,6 +4,7 @@ All users, ids and events are made up for the tests.
 """
 
 import datetime as dt
+import random
 
 from rows import landed
 from tidewatch.operators import baselines, cleanse, episodes, investigate
@@ -104,3 +105,60 @@ def test_landing_volume_counts_silent_hours(spark):
         {"orders": feed([0, 1, 2, 3, 5]), "admin_events": feed([4, 5, 6, 7, 7]), "empty": feed([])}, lookback=3)
     assert sorted((r.dataset_name, r.landing_hour, r.records, r.change) for r in got.collect()) == [
         ("admin_events", at(3600 * 7), 2, "surge"), ("orders", at(3600 * 4), 0, "drop")]
+
+
+def test_outage_impact_counts_orders_before_recovery(spark):
+    outages = spark.createDataFrame(
+        [("R1", "orders-pipeline", at(100), at(5000)), ("R2", "payments-pipeline", at(4999), None),
+         ("R3", "orders-pipeline", at(90000), at(90000))],
+        "first_run_id string, pipeline_name string, started_at timestamp, recovered_at timestamp")
+    orders = spark.createDataFrame(
+        [("c1", "USD", 2.0, at(100), True), ("c1", "USD", 3.0, at(4999), None), (None, "USD", 1.0, at(200), False),
+         ("c2", "EUR", 4.0, at(5000), True), ("c3", "USD", 9.0, at(99), True), ("c4", "XXX", 9.0, at(300), True),
+         ("c5", "USD", -1.0, at(300), True), ("c6", "USD", float("inf"), at(300), True),
+         ("c7", "USD", float("nan"), at(300), True), ("c8", "INR", 5.0, at(9000), True)],
+        "customer_id string, currency string, amount double, created_at timestamp, is_priority_order boolean")
+    got = {(r.first_run_id, r.currency): (r.recovered_at, r.orders, r.priority_orders, r.customers, r.amount)
+           for r in episodes.outage_impact(outages, orders, as_of=str(at(9000))).collect()}
+    assert got == {("R1", "USD"): (at(5000), 3, 1, 1, 6.0), ("R2", "USD"): (None, 1, 0, 1, 3.0),
+                   ("R2", "EUR"): (None, 1, 1, 1, 4.0)}
+
+
+def _attacks(events, failed, n, within, after):
+    """Brute-force attacks of (address, second, kind, user, region) events, one by one."""
+    out = {}
+    for ip in {e[0] for e in events if e[0]}:
+        own = sorted((e for e in events if e[0] == ip), key=lambda e: e[1])
+        series = []
+        for e in (e for e in own if e[2] in ("login_failure", "brute_force")):
+            if series and e[1] - series[-1][-1][1] <= within:
+                series[-1].append(e)
+            else:
+                series.append([e])
+        for s in series:
+            if any(sum(a[1] <= b[1] <= a[1] + within for b in s) >= n for a in s):
+                start, end = s[0][1], s[-1][1]
+                inside = {e[3].strip().lower() for e in own
+                          if e[2] == "login_success" and e[3] and start < e[1] <= end + after}
+                out[ip, at(start)] = (at(end), len(s), sorted({e[3].strip().lower() for e in s if e[3]}), sorted(inside),
+                                      sorted({e[4] for e in own if e[4]}), sum(start <= f <= end + after for f in failed),
+                                      "critical" if inside else "high")
+    return out
+
+
+def test_brute_force_triage_equals_one_by_one(spark):
+    rng = random.Random(3)
+    kinds = ["login_failure"] * 5 + ["brute_force", "login_success", "api_call"]
+    events = [(rng.choice(["10.0.0.1", "10.0.0.1", "10.0.0.2", None]), rng.choice([0, 3000, 86000]) + rng.randrange(900),
+               rng.choice(kinds), rng.choice(["a@x", " A@x ", "b@x", None]), rng.choice(["r1", "r2", None]))
+              for _ in range(160)]
+    failed = [rng.randrange(90000) for _ in range(60)] + [3000] * 3
+    logs = spark.createDataFrame([(ip, at(t), *rest) for ip, t, *rest in events],
+                                 "source_ip string, event_time timestamp, event_type string, user_email string, region string")
+    runs = spark.createDataFrame([("failed", at(t)) for t in failed] + [("success", at(5))],
+                                 "status string, start_time timestamp")
+    want = _attacks(events, failed, 4, 60, 500)
+    got = {(r.source_ip, r.started_at): tuple(r)[2:]
+           for r in episodes.triage_brute_force(logs, runs, n=4, within=60, after=500).collect()}
+    assert got == want
+    assert {w[-1] for w in want.values()} == {"critical", "high"}

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from rows import landed
-from tidewatch.operators import cleanse, documents
+from tidewatch.operators import cleanse, correlate, documents
 from tidewatch.plans import refresh
 from tidewatch.plans.layers import Layers
 from tidewatch.sources.dated import DATE, DatedTable
@@ -85,3 +85,27 @@ def test_synced_evidence_equals_a_full_index(spark, tiny, tmp_path):
     refresh.evidence_index_sync(spark, tiny, out=str(tmp_path))
     docs = refresh._evidence(Layers(spark, tiny, correlations_kept=None, hours_kept=None))
     assert same(EvidenceIndex(spark, str(tmp_path)).chunks(), documents.chunk_documents(docs.distinct()).distinct())
+
+
+def test_signals_name_what_changed(spark):
+    def table(rows):
+        return spark.createDataFrame(rows, "correlation_id string, correlation_type string, error_message string, "
+                                           "recommendation string")
+    old = table([("same", "t", None, "x"), ("same", "t", None, "x"), ("gone", "t", "e", "x"), ("other", "t", "e", "x"),
+                 ("fewer", "t", "e", "x"), ("fewer", "t", None, "x")])
+    new = table([("same", "t", None, "y"), ("other", "t", None, "x"), ("fewer", "t", "e", "x"), ("fresh", "t", "e", "x")])
+    signals = correlate.correlation_signals(old, new)
+    assert {r.correlation_id: r.signal for r in signals.collect()} == {
+        "gone": "withdrawn", "other": "changed", "fewer": "changed", "fresh": "raised"}
+    applied = correlate.apply_signals(old, new, signals).drop("recommendation").distinct()
+    assert same(applied, new.drop("recommendation").distinct())
+
+
+def test_stored_correlations_follow_the_landed_rows(spark, odd, tmp_path):
+    base = f"{tmp_path}/correlations"
+    signals = refresh.correlation_signals(spark, odd, out=base)
+    assert signals.count() > 0
+    current = Layers(spark, odd).correlations
+    aside = ("correlated_at", "recommendation")
+    assert same(latest_version(spark, base).drop(*aside).distinct(), current.drop(*aside).distinct())
+    assert refresh.refresh_correlations(current, base).count() == 0

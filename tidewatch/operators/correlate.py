@@ -119,13 +119,17 @@ def security_pair_rows(pairs: DataFrame, corr_prefix: str, corr_type: str, event
         as_timestamp(as_of).alias("correlated_at")))
 
 
+def lateral_movement_pairs(flagged: DataFrame, within: int = 600) -> DataFrame:
+    """Each escalation (``e_*``) with the same user's token rotations (``t_*``) up to ``within`` s later."""
+    esc = _labelled(flagged, "privilege_escalation", "e")
+    rot = _labelled(flagged, "api_token_rotation", "t")
+    return band_join(rot, esc, "t_time", "e_time", 0, within, keys=[("t_user", "e_user")])
+
+
 def correlate_lateral_movement(flagged: DataFrame, as_of: str = DEFAULT_AS_OF,
                                within: int = 600) -> DataFrame:
     """Privilege escalations followed by a token rotation of the same user within ``within`` s."""
-    esc = _labelled(flagged, "privilege_escalation", "e")
-    rot = _labelled(flagged, "api_token_rotation", "t")
-    pairs = band_join(rot, esc, "t_time", "e_time", 0, within, keys=[("t_user", "e_user")])
-    return security_pair_rows(pairs, "CORR2_", "lateral_movement",
+    return security_pair_rows(lateral_movement_pairs(flagged, within), "CORR2_", "lateral_movement",
                           "privilege_escalation_then_token_rotation", "e", "t",
                           band_gap_seconds("t_time", "e_time"), 0.88,
                           "Check the new rights and rotated tokens of %s", as_of)
@@ -222,3 +226,27 @@ def correlation_summary(corr: DataFrame) -> DataFrame:
                  F.avg("confidence_score").alias("avg_confidence"),
                  F.max("confidence_score").alias("max_confidence"))
             .orderBy(F.col("count").desc(), F.col("correlation_type").asc()))
+
+
+def correlation_signals(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Correlations raised, changed or withdrawn between two states of the correlations table.
+
+    A correlation has changed if its distinct rows differ, apart from when it was
+    computed and its advice.
+    """
+    columns = [c for c in new.columns if c not in ("correlated_at", "recommendation")]
+    sides = [df.select(*columns, F.lit(side).alias("_old")) for df, side in ((old, True), (new, False))]
+    rows = sides[0].unionByName(sides[1]).groupBy(*columns).agg(
+        F.bool_or("_old").alias("_old"), F.bool_or(~F.col("_old")).alias("_new"))
+    found = rows.groupBy("correlation_id").agg(
+        F.max("correlation_type").alias("correlation_type"), F.bool_or("_old").alias("_was"),
+        F.bool_or("_new").alias("_is"), F.bool_or(F.col("_old") != F.col("_new")).alias("_differs"))
+    signal = F.when(~F.col("_was"), "raised").when(~F.col("_is"), "withdrawn").otherwise("changed")
+    return found.filter("_differs").select("correlation_id", "correlation_type", signal.alias("signal"))
+
+
+def apply_signals(old: DataFrame, new: DataFrame, signals: DataFrame) -> DataFrame:
+    """``old`` with the signalled correlations taken from ``new``, or left out if withdrawn."""
+    current = signals.filter(F.col("signal") != "withdrawn")
+    return (old.join(signals, "correlation_id", "left_anti")
+            .unionByName(new.join(current, "correlation_id", "left_semi")))

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions import parse_time_text
+from tidewatch.config import ACCEPTED_CURRENCIES, DEFAULT_AS_OF
+from tidewatch.functions import as_timestamp, parse_time_text
 from tidewatch.operators.bandjoin import interval_join
-from tidewatch.operators.windows import dense_positions, series_by_gap, trailing_counts
+from tidewatch.operators.windows import (counts_until, dense_positions, series_by_gap,
+                                         trailing_counts)
+from tidewatch.session import materialize
 
 ATTACK_STAGES = ("api_token_rotation", "brute_force", "impossible_travel", "large_data_export",
                  "privilege_escalation")
@@ -122,3 +125,67 @@ def shared_token_failures(tokens: DataFrame, runs: DataFrame, within: int = 1800
     counts = counts.groupBy("token_id", "started_at").agg(F.count(F.lit(1)).alias("failed_runs"))
     return episodes.join(counts, ["token_id", "started_at"], "left").fillna(0, ["failed_runs"]).select(
         "token_id", "started_at", "ended_at", "failures", "services", "failed_runs")
+
+
+def outage_impact(outages: DataFrame, orders: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Orders placed during each outage, by currency, with their customers and value.
+
+    An outage lasts from its first failed run to just before the run that ended it, or
+    until ``as_of`` while it is open.  Only orders with a positive, finite amount in an
+    accepted currency count.
+    """
+    tick = F.expr("interval 1 microsecond")
+    spans = outages.select("first_run_id", "pipeline_name", "started_at", "recovered_at",
+                           (F.coalesce("recovered_at", as_timestamp(as_of)) - tick).alias("_until"))
+    valued = orders.filter((F.col("amount") > 0) & (F.col("amount") < float("inf"))
+                           & F.col("currency").isin(list(ACCEPTED_CURRENCIES))).select(
+        "customer_id", "currency", "amount", "created_at", "is_priority_order")
+    return interval_join(spans, valued, "started_at", "_until", "created_at").groupBy(
+        "first_run_id", "currency", "pipeline_name", "started_at", "recovered_at").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("is_priority_order").cast("boolean")).alias("priority_orders"),
+        F.count_distinct("customer_id").alias("customers"), F.sum("amount").alias("amount"))
+
+
+def triage_brute_force(logs: DataFrame, runs: DataFrame, n: int = 10, within: int = 300,
+                       after: int = 1800) -> DataFrame:
+    """Every brute-force attack: who was attacked, who got in, where else the address appears.
+
+    An address's failures at most ``within`` seconds apart are one series; it is an attack
+    if ``n`` of them fall into some span of ``within`` seconds.  Successful logins and
+    failed runs count until ``after`` seconds past its end.
+    """
+    key, user = ["source_ip", "started_at"], F.lower(F.trim("user_email"))
+    known = logs.filter(F.col("source_ip").isNotNull())
+    failures = known.filter(F.col("event_type").isin("login_failure", "brute_force")).select(
+        "source_ip", "event_time", user.alias("_user"))
+    recent = trailing_counts(failures, "source_ip", "event_time", {"_recent": failures.select(
+        F.col("source_ip").alias("key"), F.col("event_time").alias("time"))}, within)
+    attacks = series_by_gap(recent, "source_ip", "event_time", within).groupBy("source_ip", "_series").agg(
+        F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"),
+        F.count(F.lit(1)).alias("failures"), F.array_sort(F.collect_set("_user")).alias("targets"),
+        F.max("_recent").alias("_most")).filter(F.col("_most") >= n).drop("_series", "_most")
+    attacks = materialize(attacks)  # read for logins, regions and runs
+
+    until, tick = F.col("ended_at") + F.make_dt_interval(secs=F.lit(after)), F.expr("interval 1 microsecond")
+    logins = known.filter(F.col("event_type") == "login_success").select(
+        F.col("source_ip").alias("_ip"), F.col("event_time").alias("_at"), user.alias("_user"))
+    spans = attacks.select(*key, (F.col("started_at") + tick).alias("_from"), until.alias("_until"))
+    entered = interval_join(spans, logins, "_from", "_until", "_at", [("source_ip", "_ip")]).groupBy(*key).agg(
+        F.array_sort(F.collect_set("_user")).alias("compromised"))
+    regions = known.join(attacks.select("source_ip").distinct(), "source_ip", "left_semi").groupBy("source_ip").agg(
+        F.array_sort(F.collect_set("region")).alias("regions"))
+
+    # Failed runs up to the end, less those before the start.
+    ends = attacks.select(*key, F.explode(F.array(
+        F.struct(F.lit(-1).alias("sign"), (F.col("started_at") - tick).alias("at")),
+        F.struct(F.lit(1).alias("sign"), until.alias("at")))).alias("_end")).select(*key, "_end.*")
+    failed = runs.filter(F.col("status") == "failed").select(F.col("start_time").alias("time"))
+    failed_runs = counts_until(ends, "at", failed, "_runs").groupBy(*key).agg(
+        F.sum(F.col("sign") * F.col("_runs")).alias("failed_runs"))
+
+    nobody = F.array().cast("array<string>")
+    out = attacks.join(entered, key, "left").join(regions, "source_ip").join(failed_runs, key)
+    return out.withColumn("compromised", F.coalesce("compromised", nobody)).select(
+        *key, "ended_at", "failures", "targets", "compromised", "regions", "failed_runs",
+        F.when(F.size("compromised") > 0, "critical").otherwise("high").alias("severity"))

@@ -71,6 +71,26 @@ def trailing_counts(anchors: DataFrame, anchor_key: str, anchor_ts: str,
     return out.select("_anchor.*", *[F.col(n).cast("bigint").alias(n) for n in events])
 
 
+def counts_until(points: DataFrame, ts: str, times: DataFrame, name: str,
+                 bucket_seconds: int = 3600) -> DataFrame:
+    """``points`` with the number of ``times`` (one column ``time``) at or before each one's ``ts``.
+
+    Counts run within each bucket of time; the totals of the buckets before, one row
+    for each, are then added.  No pairs of points and times are made.
+    """
+    at = points.select(F.unix_micros(ts).alias("_at"), F.lit(0).cast("bigint").alias("_n"),
+                       F.struct(*points.columns).alias("_point"))
+    counted = times.filter("time is not null").groupBy(F.unix_micros("time").alias("_at")).agg(
+        F.count(F.lit(1)).alias("_n")).withColumn("_point", F.lit(None).cast(at.schema["_point"].dataType))
+    rows = at.unionByName(counted).withColumn(BUCKET, F.floor(F.col("_at") / (bucket_seconds * 1_000_000)))
+    totals = rows.groupBy(BUCKET).agg(F.sum("_n").alias("_total"))
+    earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(BUCKET, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    running = F.sum("_n").over(Window.partitionBy(BUCKET).orderBy("_at"))
+    return (rows.withColumn("_n", running).filter("_point is not null").join(offsets, BUCKET)
+            .select("_point.*", (F.col("_n") + F.col("_before")).alias(name)))
+
+
 def dense_positions(df: DataFrame, keys: list[str], ts: str, tiebreak: str,
                     bucket_seconds: int = 86400) -> DataFrame:
     """Add ``_pos``: the 1-based position of each row in its key's (ts, tiebreak) order.

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewatch.operators import baselines, correlate, episodes, investigate
+from tidewatch.config import CRITICAL_JOBS
+from tidewatch.operators import baselines, cases, correlate, episodes, investigate
 from tidewatch.plans.layers import Layers
+from tidewatch.plans.publish import table_path
+from tidewatch.session import materialize
+from tidewatch.sources.tables import republished
 
 
 def login_failure_bursts(spark: SparkSession, root: str) -> DataFrame:
@@ -105,3 +110,31 @@ def shared_token_failures(spark: SparkSession, root: str) -> DataFrame:
     """API tokens that fail in several services within a short time, and those services' failed runs."""
     lay = Layers(spark, root)
     return episodes.shared_token_failures(lay.feeds.api_token_events, lay.clean_runs)
+
+
+def outage_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, customers and order value affected by each outage of a business-critical job."""
+    lay = Layers(spark, root)
+    runs = materialize(lay.clean_runs.filter(F.col("pipeline_name").isin(list(CRITICAL_JOBS))))
+    return episodes.outage_impact(episodes.job_outages(runs), lay.clean_orders, lay.as_of)
+
+
+def triage_brute_force(spark: SparkSession, root: str) -> DataFrame:
+    """Targets, compromised users, regions, failed runs and severity of every brute-force attack."""
+    lay = Layers(spark, root)
+    return episodes.triage_brute_force(lay.clean_logs, lay.clean_runs)
+
+
+def incident_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Linked failures, changes, token events and security events as cases.
+
+    The table ``incident_case_events`` beside the input's other published tables gives
+    each event its case.
+    """
+    lay = Layers(spark, root)
+    links = materialize(cases.case_links(
+        correlate.correlate_config_failure(lay.shared_runs, lay.flagged_admin, lay.as_of, match="exact"),
+        correlate.correlate_token_failure(lay.shared_runs, lay.feeds.api_token_events),
+        correlate.lateral_movement_pairs(lay.flagged_logs)))
+    events = republished(cases.case_events(links), table_path(spark, root, "incident_case_events"))
+    return cases.incident_cases(links, events)
