@@ -9,10 +9,12 @@ than one extra pass over it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tidewatch.config import DEFAULT_AS_OF
 from tidewatch.functions import as_of_date, as_timestamp, parse_time_text
@@ -102,6 +104,15 @@ def _passes(df: DataFrame, rule: CleaningRule) -> Column:
     return ok
 
 
+def latest_first(df: DataFrame, key: str) -> WindowSpec:
+    """A window over the copies of each ``key``, the one that counts first."""
+    lineage = [F.col(c).desc_nulls_last() for c in ("landed_at", "source_file")
+               if c in df.columns]
+    rest = [F.col(c).asc_nulls_last() for c in df.columns
+            if c not in (key, "landed_at", "source_file") and not c.startswith("_")]
+    return Window.partitionBy(key).orderBy(*lineage, *rest)
+
+
 def latest_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``: the latest ``landed_at``, then the greatest ``source_file``.
 
@@ -111,12 +122,7 @@ def latest_per_key(df: DataFrame, key: str) -> DataFrame:
     shuffle, so repeated copies are dropped map-side.  Keys are ids, so no
     key is hot.
     """
-    lineage = [F.col(c).desc_nulls_last() for c in ("landed_at", "source_file")
-               if c in df.columns]
-    rest = [F.col(c).asc_nulls_last() for c in df.columns
-            if c not in (key, "landed_at", "source_file") and not c.startswith("_")]
-    w = Window.partitionBy(key).orderBy(*lineage, *rest)
-    return (df.withColumn("_rank", F.row_number().over(w))
+    return (df.withColumn("_rank", F.row_number().over(latest_first(df, key)))
             .filter(F.col("_rank") == 1).drop("_rank"))
 
 
@@ -127,6 +133,15 @@ def deduplicate(df: DataFrame, key_candidates: tuple[str, ...]) -> DataFrame:
 
 
 def _clean(df: DataFrame, rule: CleaningRule, as_of: str) -> DataFrame:
+    return clean_copies(df, rule, lambda kept: deduplicate(kept, rule.key_candidates)).withColumns({
+        "silver_load_timestamp": as_timestamp(as_of),
+        "silver_load_date": as_of_date(as_of),
+    })
+
+
+def clean_copies(df: DataFrame, rule: CleaningRule,
+                 choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows with a valid time and the required fields, standardized; ``choose`` picks the copies."""
     df = normalize_columns(df)
     t = resolve_event_time(df, rule)
     kept = df.withColumn("_time", t if t is not None else F.lit(None).cast("timestamp"))
@@ -135,14 +150,11 @@ def _clean(df: DataFrame, rule: CleaningRule, as_of: str) -> DataFrame:
     for c in rule.required:
         if c in df.columns:
             kept = kept.filter(F.col(c).isNotNull())
-    kept = deduplicate(kept, rule.key_candidates)
+    kept = choose(kept)
     kept = kept.withColumn(rule.time_column, F.col("_time")).drop("_time")
     changes = {c: F.lower(F.trim(c)) for c in rule.lower if c in df.columns}
     changes.update({c: F.upper(F.trim(c)) for c in rule.upper if c in df.columns})
-    return kept.withColumns(changes).withColumns({
-        "silver_load_timestamp": as_timestamp(as_of),
-        "silver_load_date": as_of_date(as_of),
-    })
+    return kept.withColumns(changes)
 
 
 def _select(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ costs one scan however many checks it has.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -96,34 +97,44 @@ def _grade(check: Check, n: Column, rows: Column, m: Column) -> Column:
 
 
 def _rows(counts: DataFrame, dataset: str, checks: tuple[Check, ...],
-          measures: dict[str, tuple[str, str]]) -> DataFrame:
+          measures: dict[str, tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
     structs = []
     for c in checks:
         n_col, m_col = measures[c.name]
         structs.append(_grade(c, F.col(n_col), F.col("rows"),
                               F.col(m_col) if m_col else F.lit(0).cast("bigint")))
-    return counts.select(F.lit(dataset).alias("dataset_name"),
-                         F.inline(F.array(*structs))).select(*CHECK_COLUMNS)
+    return counts.select(*keep, F.lit(dataset).alias("dataset_name"),
+                         F.inline(F.array(*structs))).select(*keep, *CHECK_COLUMNS)
 
 
 def order_quality_checks(orders: DataFrame,
                          currencies: tuple[str, ...] = ACCEPTED_CURRENCIES) -> DataFrame:
     """Five graded checks of the cleaned orders, from one aggregate."""
+    return grade_orders(order_counts(orders, currencies))
+
+
+def order_counts(orders: DataFrame, currencies: tuple[str, ...] = ACCEPTED_CURRENCIES,
+                 by: Sequence[str] = ()) -> DataFrame:
+    """What the order checks count, over all cleaned orders or for each group."""
     amount, currency = F.col("amount"), F.col("currency")
-    counts = orders.agg(
+    return orders.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(amount < 0).alias("neg"),
         F.count_if(currency.isNotNull() & ~currency.isin(list(currencies))).alias("cur"),
         F.count_if(amount.isNull()).alias("nul"),
         F.count_distinct("order_id").alias("ids"),
-        F.max(F.col("order_id").isNull().cast("int")).alias("has_null_id"),
-    ).withColumns({
+        F.max(F.col("order_id").isNull().cast("int")).alias("has_null_id"))
+
+
+def grade_orders(counts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The five order checks of each row of counts, beside its ``keep`` columns."""
+    counts = counts.withColumns({
         "dup": F.col("rows") - F.col("ids") - F.coalesce(F.col("has_null_id"), F.lit(0)),
-    }).withColumn("bad", F.col("neg") + F.col("cur") + F.col("nul"))
+        "bad": F.col("neg") + F.col("cur") + F.col("nul")})
     return _rows(counts, "orders", ORDER_CHECKS, {
         "negative_amount": ("neg", None), "invalid_currency": ("cur", None),
         "null_spike_amount": ("nul", None), "duplicate_records": ("dup", None),
-        "bad_record_ratio": ("bad", None)})
+        "bad_record_ratio": ("bad", None)}, keep)
 
 
 def job_latest_runs(runs: DataFrame) -> DataFrame:
@@ -148,29 +159,42 @@ def run_quality_checks(runs: DataFrame, order_columns: list[str] | None = None,
     orders and runs tables; expected columns missing from them fail the
     schema-drift check.  They default to ``runs.columns`` and no order check.
     """
-    run_columns = run_columns if run_columns is not None else runs.columns
+    if "start_time" in runs.columns and "pipeline_name" in runs.columns:
+        stale = job_latest_runs(runs).agg(
+            F.count_if(F.col("hours_since_last_run") > stale_hours).alias("stale"))
+    else:
+        stale = runs.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("stale"))
+    missing = missing_columns(run_columns if run_columns is not None else runs.columns, order_columns)
+    return grade_runs(merge_single_rows(run_counts(runs), stale), missing)
+
+
+def missing_columns(run_columns: list[str], order_columns: list[str] | None = None) -> int:
+    """How many expected columns the landed tables lack."""
     missing = [c for c in EXPECTED_RUN_COLUMNS if c not in run_columns]
     if order_columns is not None:
         missing += [c for c in EXPECTED_ORDER_COLUMNS if c not in order_columns]
+    return len(missing)
+
+
+def run_counts(runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What the run checks count, over all cleaned runs or for each group."""
     err = F.col("error_message") if "error_message" in runs.columns else F.lit(None)
     status = F.col("status") if "status" in runs.columns else F.lit(None)
-    counts = runs.agg(
+    return runs.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(status == "failed").alias("failed"),
         F.count_if(err.isin(list(ROW_COUNT_ERRORS))).alias("anomaly"),
         F.count_if(err.isin(list(NULL_SPIKE_ERRORS))).alias("spike"),
         F.count_if(err.isin(list(SCHEMA_DRIFT_ERRORS))).alias("drift"))
-    if "start_time" in runs.columns and "pipeline_name" in runs.columns:
-        stale = job_latest_runs(runs).agg(
-            F.count_if(F.col("hours_since_last_run") > stale_hours).alias("stale"))
-    else:
-        stale = runs.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("stale"))
-    counts = merge_single_rows(counts, stale).withColumn(
-        "missing", F.lit(len(missing)).cast("bigint"))
+
+
+def grade_runs(counts: DataFrame, missing: int, keep: Sequence[str] = ()) -> DataFrame:
+    """The five run checks of each row of counts, beside its ``keep`` columns."""
+    counts = counts.withColumn("missing", F.lit(missing).cast("bigint"))
     return _rows(counts, "pipeline_logs", RUN_CHECKS, {
         "pipeline_failure_rate": ("failed", None), "row_count_anomaly": ("anomaly", None),
         "null_spike_pipeline": ("spike", None), "schema_drift": ("drift", "missing"),
-        "freshness_failure": ("stale", None)})
+        "freshness_failure": ("stale", None)}, keep)
 
 
 def check_details() -> Column:

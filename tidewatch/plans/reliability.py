@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewatch.operators import check_history as history
 from tidewatch.operators import incidents, reliability
 from tidewatch.plans.layers import Layers
 from tidewatch.plans.publish import published
@@ -81,3 +82,11 @@ def security_incidents(spark: SparkSession, root: str) -> DataFrame:
 def incident_type_summary(spark: SparkSession, root: str) -> DataFrame:
     """Incident counts by source, type and severity, most frequent first."""
     return incidents.incident_type_summary(Layers(spark, root).incident_events)
+
+
+@published
+def check_history(spark: SparkSession, root: str, first: str = "2026-05-02 00:00:00",
+                  last: str = "2026-06-08 00:00:00") -> DataFrame:
+    """The ten reliability checks at every midnight, with when each got worse or better."""
+    feeds = Layers(spark, root).feeds
+    return history.check_history(feeds.order_feed, feeds.pipeline_logs, first, last)
