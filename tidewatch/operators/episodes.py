@@ -159,11 +159,15 @@ def triage_brute_force(logs: DataFrame, runs: DataFrame, n: int = 10, within: in
     known = logs.filter(F.col("source_ip").isNotNull())
     failures = known.filter(F.col("event_type").isin("login_failure", "brute_force")).select(
         "source_ip", "event_time", user.alias("_user"))
-    recent = trailing_counts(failures, "source_ip", "event_time", {"_recent": failures.select(
+    # One row per address and second, so that a busy address does not widen the frames.
+    seconds = failures.groupBy("source_ip", "event_time").agg(
+        F.count(F.lit(1)).alias("_failures"), F.collect_set("_user").alias("_users"))
+    recent = trailing_counts(seconds, "source_ip", "event_time", {"_recent": failures.select(
         F.col("source_ip").alias("key"), F.col("event_time").alias("time"))}, within)
     attacks = series_by_gap(recent, "source_ip", "event_time", within).groupBy("source_ip", "_series").agg(
         F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"),
-        F.count(F.lit(1)).alias("failures"), F.array_sort(F.collect_set("_user")).alias("targets"),
+        F.sum("_failures").alias("failures"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("_users")))).alias("targets"),
         F.max("_recent").alias("_most")).filter(F.col("_most") >= n).drop("_series", "_most")
     attacks = materialize(attacks)  # read for logins, regions and runs
 

@@ -19,24 +19,25 @@ def login_failure_bursts(logs: DataFrame, key: str = "source_ip", n: int = 10,
     """Failed logins completing ``n`` or more failures of one key within ``within`` s.
 
     ``followed_by_success`` tells whether a successful login with the same key
-    came in the ``within`` seconds after.  Range frames run per (key, hour), so
-    an address with a third of all failures still spreads over many tasks.
+    came in the ``within`` seconds after.  Logins are first counted per key and
+    second, so a frame holds at most one row for each of its seconds however busy
+    an address is; the counts then go back to the failures of that second.
     """
-    ev = logs.filter(F.col(key).isNotNull()
-                     & F.col("event_type").isin("login_failure", "login_success")).select(
-        "event_id", F.col(key).alias("key_value"), "event_time",
-        (F.col("event_type") == "login_failure").cast("int").alias("_fail"),
-        (F.col("event_type") == "login_success").cast("int").alias("_ok"))
-    rows = replicate_by_time(ev, "event_time", back=within, ahead=within,
-                             bucket_seconds=bucket_seconds)
+    kind, second = F.col("event_type"), F.date_trunc("second", "event_time").alias("_second")
+    logins = logs.filter(F.col(key).isNotNull() & kind.isin("login_failure", "login_success"))
+    counts = logins.groupBy(F.col(key).alias("key_value"), second).agg(
+        F.count_if(kind == "login_failure").alias("_fail"), F.count_if(kind == "login_success").alias("_ok"))
+    rows = replicate_by_time(counts, "_second", back=within, ahead=within, bucket_seconds=bucket_seconds)
     w = Window.partitionBy("key_value", BUCKET).orderBy(SEC)
-    out = rows.withColumns({
+    bursts = rows.withColumns({
         "failures_in_window": F.sum("_fail").over(w.rangeBetween(-within, 0)),
-        "_after": F.sum("_ok").over(w.rangeBetween(1, within))})
-    return out.filter(F.col(OWN) & (F.col("_fail") == 1) & (F.col("failures_in_window") >= n)) \
-        .select("event_id", "key_value", "event_time",
-                F.col("failures_in_window").cast("bigint").alias("failures_in_window"),
-                (F.coalesce(F.col("_after"), F.lit(0)) > 0).alias("followed_by_success"))
+        "followed_by_success": F.coalesce(F.sum("_ok").over(w.rangeBetween(1, within)), F.lit(0)) > 0})
+    bursts = bursts.filter(F.col(OWN) & (F.col("_fail") > 0) & (F.col("failures_in_window") >= n)).select(
+        "key_value", "_second", "failures_in_window", "followed_by_success")
+    failures = logins.filter(kind == "login_failure").select(
+        "event_id", F.col(key).alias("key_value"), "event_time", second)
+    return failures.join(bursts, ["key_value", "_second"]).select(
+        "event_id", "key_value", "event_time", "failures_in_window", "followed_by_success")
 
 
 def region_hops(logs: DataFrame, within: int = 3600, bucket_seconds: int = 600) -> DataFrame:
