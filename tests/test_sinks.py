@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.operators.incidents import security_incidents
+from tidewatch.operators.reports import table_preview
 from tidewatch.plans import batch, governance
 from tidewatch.plans.layers import Layers
 from tidewatch.sources.bronze import bronze_counts, write_bronze
-from tidewatch.sources.documents import document_export, documents_path, read_documents
+from tidewatch.sources.documents import document_export, document_scan, documents_path, read_documents
 from tidewatch.sources.feeds import LANDED_FEEDS
 from tidewatch.sources.serving import serving_refresh
 from tidewatch.sources.tables import finished_versions, latest_version, publish_table, table_scan
@@ -144,3 +145,18 @@ def test_csv_landing_reads_like_parquet(spark, tiny, tmp_path):
     assert from_parquet.exceptAll(from_csv).count() == 0
     inferred = csv_scan(spark, str(tmp_path / "order_feed.csv"))
     assert inferred.count() == lay.feeds.order_feed.count()
+
+
+def test_a_folder_of_texts_is_read_as_whole_documents(spark, tmp_path):
+    texts = {"a.md": "# Title\n\nline two\n", "b.txt": "é", "empty.txt": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    rows = document_scan(spark, str(tmp_path), source="notes").collect()
+    # A file without any text has no document.
+    assert {r.doc_id: r.text for r in rows if r.text} == {n: t for n, t in texts.items() if t}
+    assert {r.source for r in rows} == {"notes"}
+
+
+def test_preview_shows_the_first_rows_in_order(spark):
+    df = spark.createDataFrame([(3, "c"), (None, "z"), (1, "b"), (1, "a")], "n int, s string").repartition(3)
+    assert [tuple(r) for r in table_preview(df, ["n", "s"], limit=3).collect()] == [(None, "z"), (1, "a"), (1, "b")]

@@ -143,7 +143,16 @@ def job_latest_runs(runs: DataFrame) -> DataFrame:
     The newest start over all runs is a scalar subquery over the grouped
     table (one row per job), so no join or global window touches the runs.
     """
-    latest = runs.groupBy("pipeline_name").agg(F.max("start_time").alias("latest_run_time"))
+    return hours_behind(latest_starts(runs))
+
+
+def latest_starts(runs: DataFrame) -> DataFrame:
+    """Per job: the latest run start."""
+    return runs.groupBy("pipeline_name").agg(F.max("start_time").alias("latest_run_time"))
+
+
+def hours_behind(latest: DataFrame) -> DataFrame:
+    """``latest`` with each job's hours between its latest start and the newest of any job."""
     newest = latest.agg(F.max("latest_run_time")).scalar()
     return latest.withColumn(
         "hours_since_last_run",

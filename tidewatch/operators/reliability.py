@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tidewatch.config import (DEFAULT_AS_OF, NULL_SPIKE_ERRORS, ROW_COUNT_ERRORS,
                               SCHEMA_DRIFT_ERRORS)
 from tidewatch.functions import as_timestamp
-from tidewatch.operators.quality import job_latest_runs
+from tidewatch.operators.quality import hours_behind, latest_starts
+from tidewatch.session import materialize
 
 def p90_exact():
     """Smallest duration with at least 90% of the job's durations at or below it."""
@@ -42,8 +43,11 @@ def run_stats(runs: DataFrame, exact: bool = False, accuracy: int = 10000) -> Da
 
 
 def run_freshness(runs: DataFrame) -> DataFrame:
-    """Per job: latest run start and hours since, measured from the newest run overall."""
-    return job_latest_runs(runs)
+    """Per job: latest run start and hours since, measured from the newest run overall.
+
+    Only the latest start of each job is stored for the second look, not the runs.
+    """
+    return hours_behind(materialize(latest_starts(runs)))
 
 
 def run_failure_rates(runs: DataFrame) -> DataFrame:
