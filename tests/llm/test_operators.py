@@ -97,6 +97,25 @@ def test_token_counts(docs, texts, empty, repeated):
     assert token_counts.token_counts(repeated, path).count() == 8
 
 
+def test_token_counts_of_very_long_words():
+    model = token_counts.Unigram({"a": -3.0, "ab": -2.5, "b": -3.5, "bab": -4.0, "é": -6.0, "abba": -3.2})
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abé☃", [9, 9, 1, 1], k=k)) for k in (0, 1, 3, 40, 4096, 4097, 9000)]
+
+    def plain(word):
+        best = [(0.0, 0)]
+        for end in range(1, len(word) + 1):
+            spelled = len(word[end - 1].encode())
+            ways = [(best[end - 1][0] + spelled * model.rare, best[end - 1][1] - spelled)]
+            ways += [(best[end - len(p)][0] + own, best[end - len(p)][1] - 1)
+                     for p, own in model.scores.items() if word[:end].endswith(p)]
+            best.append(max(ways))
+        return -best[-1][1]
+
+    assert list(model.counts(words)) == [plain(w) for w in words]
+    assert [model.count(w) for w in words] == [plain(w) for w in words]
+
+
 def test_repeated_passages(docs, texts, empty, repeated):
     found = substring.without_repeats(docs, "n", "cut")
     assert found.columns == [*docs.columns, "n", "cut"]

@@ -24,6 +24,9 @@ from tidewatch.llm.words import word_runs
 #: Stands for the white space before a word.
 MARK = "▁"
 
+#: Longer pre-tokens share hardly any prefix; each is scored alone, without a trie.
+SHARED_LENGTH = 4096
+
 
 class Unigram:
     """Pieces with log-probabilities.  A character that no piece covers is spelled
@@ -33,40 +36,54 @@ class Unigram:
         self.scores = scores
         self.rare = min(scores.values(), default=0.0) - math.log(256)
         self.sizes = sorted({len(piece) for piece in scores})
-
-    def extended(self, text: str, best: list[tuple[float, int]]) -> tuple[float, int]:
-        """The best (score, minus the number of pieces) of ``text``, given those of
-        all its shorter prefixes.  Of equal scores, fewer pieces win."""
-        end = len(text)
-        spelled = len(text[-1].encode())
-        score, count = best[end - 1]
+        self.longest = max(self.sizes, default=1)
+
+    def extended(self, tail: str, best: list[tuple[float, int]]) -> tuple[float, int]:
+        """The best (score, minus the number of pieces) of a text that ends in ``tail``,
+        given those of its shorter prefixes, the longest last.  ``tail`` is as long as
+        the longest piece, if the text is.  Of equal scores, fewer pieces win."""
+        spelled = len(tail[-1].encode())
+        score, count = best[-1]
         found = score + spelled * self.rare, count - spelled
         for size in self.sizes:
-            if size > end:
+            if size > len(tail):
                 break
-            if (own := self.scores.get(text[end - size:])) is not None:
-                score, count = best[end - size]
+            if (own := self.scores.get(tail[-size:])) is not None:
+                score, count = best[-size]
                 found = max(found, (score + own, count - 1))
         return found
 
+    def count(self, word: str) -> int:
+        """The number of pieces in the best cut of ``word``, in memory that doesn't grow with it."""
+        best = [(0.0, 0)]
+        for end in range(1, len(word) + 1):
+            best.append(self.extended(word[max(end - self.longest, 0):end], best))
+            if len(best) > 2 * self.longest:
+                del best[:-self.longest]
+        return -best[-1][1]
+
     def counts(self, words: list[str]) -> Iterator[int]:
         """The number of pieces in the best cut of each of ``words``."""
         trie: dict = {}
+        found = [0] * len(words)
         for i, word in enumerate(words):
+            if len(word) > SHARED_LENGTH:
+                found[i] = self.count(word)
+                continue
             node = trie
             for letter in word:
                 node = node.setdefault(letter, {})
             node.setdefault("", []).append(i)
-        found = [0] * len(words)
-        best, visits = [(0.0, 0)], [("", trie)]
+        best, visits = [(0.0, 0)], [("", 0, trie)]
         while visits:
-            prefix, node = visits.pop()
-            if prefix:
-                del best[len(prefix):]
-                best.append(self.extended(prefix, best))
+            tail, depth, node = visits.pop()
+            if depth:
+                del best[depth:]
+                best.append(self.extended(tail, best))
+            kept = tail if depth < self.longest else tail[1:]
             for letter, below in node.items():
                 if letter:
-                    visits.append((prefix + letter, below))
+                    visits.append((kept + letter, depth + 1, below))
                 else:
                     for i in below:
                         found[i] = -best[-1][1]
