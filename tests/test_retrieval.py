@@ -63,3 +63,35 @@ def test_bm25_equals_scoring_every_chunk(spark):
     for k in (1, 5):
         found = {(r.question_id, r.rank): (r.doc_id, r.chunk_index, round(r.score, 6)) for r in bm25_top_k(asked, held, k).collect()}
         assert found == bm25(questions, chunks, k)
+
+
+def most_rows(df):
+    """The most rows that a step of the plan made while ``df`` was collected."""
+    df.collect()
+    waiting, most = [df._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        name = node.nodeName()
+        inner = node.executedPlan() if name.startswith("Adaptive") else node.plan() if "QueryStage" in name else None
+        found = node.metrics().get("numOutputRows")
+        most = max(most, found.get().value() if found.isDefined() else 0)
+        waiting += [inner] if inner else [node.children().apply(i) for i in range(node.children().size())]
+    return most
+
+
+def test_pairs_of_questions_and_chunks_are_never_rows(spark):
+    # Every chunk holds a term of every question, and no other term decides.
+    asked = spark.range(300).selectExpr("id question_id", "concat('type user ', id) question")
+    held = spark.range(5000).selectExpr("string(id) doc_id", "0 chunk_index", "concat(if(id % 2 = 0, 'type', 'user'), ' event') chunk_text")
+    assert most_rows(bm25_top_k(asked, held)) < 300 * 100
+
+
+def test_cells_of_several_questions_and_chunks_find_the_same(spark, monkeypatch):
+    from tidewatch.operators import grid
+    draw = np.random.default_rng(5)
+    frame = lambda n, name: spark.createDataFrame([(i, draw.normal(size=3).tolist()) for i in range(n)], f"{name} long, embedding array<float>")
+    asked, held = frame(40, "question_id").localCheckpoint(), frame(300, "chunk_id").localCheckpoint()
+    whole = cosine_top_k(asked, held).collect()
+    monkeypatch.setattr(grid, "CHUNKS", 50)
+    monkeypatch.setattr(grid, "QUESTIONS", 15)
+    assert sorted(cosine_top_k(asked, held).collect()) == sorted(whole) and len(whole) == 200

@@ -1,23 +1,21 @@
-"""The nearest vectors of each question by cosine similarity, exactly and in blocks.
+"""The nearest vectors of each question by cosine similarity, exactly.
 
-Vectors are packed into blocks where they lie.  Every block of questions has to meet
-every block of chunks once; the pairs are dealt out over a grid of tasks, and each is
-one matrix product, of which only the best ``k`` chunks per question are kept.
+Every question has to meet every chunk once.  The pairs are dealt out over a grid of
+tasks (:mod:`tidewatch.operators.grid`), each works them off in matrix products, and only
+the best ``k`` chunks per question are kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors of one block.
-ROWS = 1024
-#: Scores are ranked at this many decimals.
-DECIMALS = 6
+from tidewatch.operators.grid import DECIMALS, Search, best_per_question, search_cells
+
+#: Scores of one matrix product.
+SCORES = 4_000_000
 
 
 def usable(vector: str) -> Column:
@@ -27,40 +25,40 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(v, lambda x: x != 0), F.lit(False))
 
 
-def _packed(vectors: DataFrame, name: str) -> DataFrame:
-    """(size, ids, vectors): blocks of unit vectors of one size from ``vectors`` (id, vector)."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, column = batch.column(0).to_numpy(), batch.column(1)
-            ends = np.asarray(column.offsets) - column.offsets[0].as_py()
-            sizes, flat = np.diff(ends), column.flatten().to_numpy()
-            for size in np.unique(sizes):
-                own = np.flatnonzero(sizes == size)
-                for rows in (own[i:i + ROWS] for i in range(0, len(own), ROWS)):
-                    found = flat[ends[rows][:, None] + np.arange(size)].astype("<f8")
-                    found /= np.abs(found).max(axis=1, keepdims=True)  # no square overflows or vanishes
-                    found /= np.linalg.norm(found, axis=1, keepdims=True)
-                    yield pa.RecordBatch.from_pydict({
-                        "size": [int(size)], "ids": [ids[rows].astype("<i8").tobytes()], "vectors": [found.tobytes()]})
-
-    blocks = vectors.mapInArrow(pack, "size long, ids binary, vectors binary")
-    return blocks.select("size", *[F.col(c).alias(f"{name}_{c}") for c in ("ids", "vectors")])
-
-
-def _best(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            asked, chunks = (np.frombuffer(row[f"{side}_ids"], "<i8") for side in ("question", "chunk"))
-            a, b = (np.frombuffer(row[f"{side}_vectors"], "<f8").reshape(-1, row["size"]) for side in ("question", "chunk"))
-            scores = np.round(a @ b.T, DECIMALS) + 0.0
-            least = -np.partition(-scores, min(k, len(chunks)) - 1, axis=1)[:, min(k, len(chunks)) - 1]
-            q, c = np.nonzero(scores >= least[:, None])
-            order = np.lexsort((chunks[c], -scores[q, c], q))
-            q, c = q[order], c[order]
-            first = np.searchsorted(q, q)  # where each question's chunks begin
-            q, c = q[(top := np.arange(len(q)) - first < k)], c[top]
-            yield pa.RecordBatch.from_arrays([pa.array(asked[q]), pa.array(chunks[c]), pa.array(scores[q, c])],
-                                             ["question_id", "chunk_id", "score"])
+def _unit(column: pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The row numbers and unit vectors of each size."""
+    lists = column.combine_chunks()
+    ends, flat = np.asarray(lists.offsets) - lists.offsets[0].as_py(), lists.flatten().to_numpy()
+    found, sizes = {}, np.diff(ends)
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        vectors = flat[ends[rows][:, None] + np.arange(size)].astype("f8")
+        vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # no square overflows or vanishes
+        found[int(size)] = rows, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return found
+
+
+def _nearest(k: int) -> Search:
+    def search(asked: pa.Table, held: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = [(np.empty(0, "i8"), np.empty(0, "i8"), np.empty(0))]
+        if not len(asked) or not len(held):
+            return found[0]
+        chunks = _unit(held["embedding"])
+        for size, (rows, vectors) in _unit(asked["embedding"]).items():
+            if size not in chunks:
+                continue
+            own, others = chunks[size]
+            step = max(SCORES // len(own), 1)
+            for at in range(0, len(rows), step):
+                scores = vectors[at:at + step] @ others.T
+                # The k-th best of some chunks is a score that k of all chunks reach.
+                some = scores[:, ::16] if len(own) >= 16 * k else scores
+                bar = np.partition(some, -k, axis=1)[:, -k, None] if len(own) >= k else -2.0
+                q, c = np.nonzero(scores >= bar - 2 * 10.0 ** -DECIMALS)
+                near = np.round(scores[q, c], DECIMALS) + 0.0
+                best = best_per_question(q, own[c], near, k)
+                found.append((rows[at + q[best]], own[c[best]], near[best]))
+        return tuple(np.concatenate(part) for part in zip(*found))
 
     return search
 
@@ -72,15 +70,8 @@ def cosine_top_k(questions: DataFrame, chunks: DataFrame, k: int = 5) -> DataFra
     Scores are rounded to six decimals; of equal ones the lower chunk_id comes first.
     Unusable vectors are left out, and vectors of different sizes do not compare.
     """
-    spark = questions.sparkSession
-    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    asked = _packed(questions.filter(usable("embedding")).select("question_id", "embedding")
-                    .repartition(F.floor(F.col("question_id") / ROWS)), "question")
-    held = _packed(chunks.filter(usable("embedding")).select("chunk_id", "embedding"), "chunk")
-    # A cell of the grid is a column, which a chunk block picks, and all question blocks of its size.
-    cells = asked.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    placed = held.withColumn("cell", F.pmod(F.xxhash64("chunk_ids"), F.lit(spread)).cast("int"))
-    found = placed.join(cells, ["size", "cell"]).mapInArrow(_best(k), "question_id long, chunk_id long, score double")
+    found = search_cells(questions.filter(usable("embedding")).select("question_id", "embedding"),
+                         chunks.filter(usable("embedding")).select("chunk_id", "embedding"), ["chunk_id"], _nearest(k))
     order = Window.partitionBy("question_id").orderBy(F.col("score").desc(), "chunk_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("question_id", "rank", "chunk_id", "score"))
