@@ -115,3 +115,15 @@ def test_evidence_is_counted_within_half_an_hour(spark):
         + ", ".join(f"{c} boolean" for c in flags))
     counts = investigate.evidence_counts(runs, admin, tokens, flagged)
     assert [tuple(r) for r in counts.collect()] == [("R", 3, 1, 2)]
+
+
+def test_trailing_counts_sum_each_row_once(spark):
+    import re
+
+    from tidewatch.operators.windows import trailing_counts
+    points = spark.range(5).selectExpr("'a' key", "timestamp_seconds(id * 10) time")
+    counts = trailing_counts(points, "key", "time", {"n": points}, within=20)
+    assert sorted(r.n for r in counts.collect()) == [1, 2, 3, 3, 3]
+    # A frame that slides is summed anew for every row; one that only grows is not.
+    frames = re.findall(r"RangeFrame, ([^,]+),", counts._jdf.queryExecution().optimizedPlan().toString())
+    assert frames and set(frames) == {"unboundedpreceding$()"}
