@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from tidewatch.operators.cleanse import RULES
 from tidewatch.operators.detect import ALERT_COLUMNS
 from tidewatch.operators.summary import summary_aggregates
 from tidewatch.sources.feeds import SCHEMAS
-from tidewatch.streaming.sinks import file_sink, read_upserted, upsert_sink
+from tidewatch.streaming.sinks import BATCH, file_sink, read_batches, read_upserted, upsert_sink
 
 # Lateness accepted behind the newest valid event time seen.
 LATENESS = "10 days"
@@ -31,27 +34,16 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _first_arrival(lateness_ms: int | None, order: list[str]):
-    """Per event id: emit the earliest landed copy once, then remember the id."""
-    import pandas as pd
-
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = list(batches)
-        if state.exists:
-            return
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(order, na_position="last", kind="mergesort")
-        state.update((True,))
-        if lateness_ms is not None:
-            newest = int(pd.Timestamp(rows["landed_at"].max()).value // 1_000_000)
-            state.setTimeoutTimestamp(max(newest, state.getCurrentWatermarkMs()) + lateness_ms)
-        yield rows.head(1)
-
-    return step
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started meanwhile keep their state in RocksDB, so it may outgrow the executors' heap."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def ingest_security_logs(spark: SparkSession, landing: str, bronze: str, checkpoint: str,
@@ -59,39 +51,48 @@ def ingest_security_logs(spark: SparkSession, landing: str, bronze: str, checkpo
                          lateness: str | None = None) -> None:
     """Append newly landed security events to bronze, dropping re-delivered ids.
 
-    Rows are keyed by event id in streaming state: the first arrival (least
-    ``landed_at``, then least ``source_file``) is emitted once and later copies
-    are dropped.  With ``lateness`` (for example ``"10 days"``) an id is
-    forgotten once the landing-time watermark has passed it by that much;
-    without it ids are kept for good, which is exact for re-sends at any
-    distance.  Rows without an id are kept.  Progress and state are
-    checkpointed and the file sink commits each batch once, so a restart
+    Streaming state holds the event ids seen, and only those.  Each batch asks it which
+    of its ids are new and appends the first arrival of each (least ``landed_at``, then
+    least ``source_file``); later copies are dropped.  With ``lateness`` (for example
+    ``"10 days"``) an id is forgotten once the landing-time watermark has passed it by
+    that much; without it ids are kept for good, which is exact for re-sends at any
+    distance.  Rows without an id are kept.  Progress and state are checkpointed and one
+    attempt of each batch is read (:func:`read_bronze_security_logs`), so a restart
     neither loses nor repeats rows.
     """
-    schema = SCHEMAS["security_logs"]
-    cols = [f.name for f in schema.fields]
+    cols = SCHEMAS["security_logs"].fieldNames()
     order = ["landed_at", "source_file"] + [c for c in cols
                                             if c not in ("event_id", "landed_at", "source_file")]
-    lateness_ms = None
-    if lateness is not None:
-        n, unit = lateness.split()
-        lateness_ms = int(n) * {"day": 86_400_000, "days": 86_400_000, "hour": 3_600_000,
-                                "hours": 3_600_000}[unit]
     logs = landed_stream(spark, landing, "security_logs", files_per_trigger)
+    ids = logs.filter(F.col("event_id").isNotNull()).select("event_id", "landed_at")
     if lateness is not None:
-        logs = logs.withWatermark("landed_at", lateness)
-    timeout = "EventTimeTimeout" if lateness is not None else "NoTimeout"
-    firsts = logs.filter(F.col("event_id").isNotNull()).groupBy("event_id").applyInPandasWithState(
-        _first_arrival(lateness_ms, order), outputStructType=schema,
-        stateStructType="seen boolean", outputMode="append", timeoutConf=timeout)
-    rows = firsts.unionByName(logs.filter(F.col("event_id").isNull()))
-    out = rows.withColumn("ingestion_timestamp", as_timestamp(as_of))
-    _run(file_sink(out, bronze, checkpoint))
+        ids = ids.withWatermark("landed_at", lateness).dropDuplicatesWithinWatermark(["event_id"])
+    else:
+        ids = ids.dropDuplicates(["event_id"])
+    # Both sides of the union read the same files in a batch.
+    news = ids.select("event_id", *[F.lit(None).cast(logs.schema[c].dataType).alias(c) for c in cols if c != "event_id"],
+                      F.lit(True).alias("_new"))
+    append = upsert_sink(bronze)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # The mark of a new id comes first, then its copies in order of arrival.
+        spread = F.when(F.col("event_id").isNull(), F.xxhash64(*cols))
+        arrival = Window.partitionBy("event_id", spread).orderBy(
+            F.col("_new").desc(), *[F.col(c).asc_nulls_last() for c in order])
+        first = F.coalesce(F.lag("_new").over(arrival), F.lit(False)) | F.col("event_id").isNull()
+        kept = batch.withColumn("_first", first).filter(F.col("_first") & ~F.col("_new"))
+        append(kept.select(*cols, as_timestamp(as_of).alias("ingestion_timestamp")), batch_id)
+
+    rows = logs.select(*cols, F.lit(False).alias("_new")).unionByName(news)
+    with _state_on_disk(spark):
+        query = (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        _run(query)
 
 
 def read_bronze_security_logs(spark: SparkSession, bronze: str) -> DataFrame:
     """The bronze security table written by :func:`ingest_security_logs`."""
-    return spark.read.parquet(bronze)
+    return read_batches(spark, bronze).drop(BATCH)
 
 
 def _flagged_stream(spark: SparkSession, landing: str, as_of: str, files: int) -> DataFrame:
