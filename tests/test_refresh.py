@@ -109,3 +109,18 @@ def test_stored_correlations_follow_the_landed_rows(spark, odd, tmp_path):
     aside = ("correlated_at", "recommendation")
     assert same(latest_version(spark, base).drop(*aside).distinct(), current.drop(*aside).distinct())
     assert refresh.refresh_correlations(current, base).count() == 0
+
+
+def test_signals_tell_where_a_null_stands(spark):
+    columns = "correlation_id string, correlation_type string, pipeline_name string, error_message string"
+    old = spark.createDataFrame([("C1", "t", None, "x"), ("C2", "t", "a", None)], columns)
+    new = spark.createDataFrame([("C1", "t", "x", None), ("C2", "t", "a", None), ("C2", "t", "a", None)], columns)
+    assert [tuple(r) for r in correlate.correlation_signals(old, new).collect()] == [("C1", "t", "changed")]
+
+
+def test_signals_shuffle_no_whole_rows(spark):
+    columns = "correlation_id string, correlation_type string, error_message string"
+    rows = spark.createDataFrame([("C1", "t", "x")], columns)
+    shuffles = [line for line in correlate.correlation_signals(rows, rows)._jdf.queryExecution().optimizedPlan()
+                .toString().splitlines() if "Repartition" in line]
+    assert len(shuffles) == 1 and "error_message" not in shuffles[0]
