@@ -124,3 +124,17 @@ def test_signals_shuffle_no_whole_rows(spark):
     shuffles = [line for line in correlate.correlation_signals(rows, rows)._jdf.queryExecution().optimizedPlan()
                 .toString().splitlines() if "Repartition" in line]
     assert len(shuffles) == 1 and "error_message" not in shuffles[0]
+
+
+def test_sync_compares_documents_without_shuffling_their_texts(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([("s", "d", "one two"), ("s", "d", "one two"), ("s", "e", "three")],
+                                 "source string, doc_id string, text string")
+    distinct = type(docs).distinct
+
+    def checked(df):
+        assert "text" not in df.columns
+        return distinct(df)
+    monkeypatch.setattr(type(docs), "distinct", checked)
+    index = EvidenceIndex(spark, str(tmp_path))
+    assert sorted(r.doc_id for r in index.sync(docs).collect()) == ["d", "e"]
+    assert index.chunks().count() == 2 and index.sync(docs).count() == 0
