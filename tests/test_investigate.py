@@ -127,3 +127,31 @@ def test_trailing_counts_sum_each_row_once(spark):
     # A frame that slides is summed anew for every row; one that only grows is not.
     frames = re.findall(r"RangeFrame, ([^,]+),", counts._jdf.queryExecution().optimizedPlan().toString())
     assert frames and set(frames) == {"unboundedpreceding$()"}
+
+
+def test_failure_evidence_is_numbered_before_it_meets_the_runs(spark):
+    # Made up for the test: runs of two jobs and one without a name, events all around them.
+    rnd = random.Random(9)
+    when = lambda: BASE + dt.timedelta(seconds=rnd.randint(0, 9000) // 60 * 60)
+    runs = [(f"R{i}", rnd.choice(["a", "b", None]), "failed", when()) for i in range(40)]
+    admin = [(f"A{i}", when(), "x", "u", rnd.choice(["a", "b", "c", None])) for i in range(150)]
+    tokens = [(f"T{i}", str(when()), "x", "u", rnd.choice(["a", "b"])) for i in range(100)]
+    alerts = [(f"S{i}", when(), "x", "u") for i in range(150)]
+    flags = investigate.SECURITY_FLAG_COLUMNS
+    got = investigate.failure_evidence_timeline(
+        spark.createDataFrame(runs, "run_id string, pipeline_name string, status string, start_time timestamp"),
+        spark.createDataFrame(admin, "admin_event_id string, event_time timestamp, action string, admin_user string, target_service string"),
+        spark.createDataFrame(tokens, "token_event_id string, event_time string, event_type string, user_email string, service_name string"),
+        spark.createDataFrame([(*a, *[True] * len(flags)) for a in alerts], "event_id string, event_time timestamp, event_type string, user_email string, "
+                              + ", ".join(f"{c} boolean" for c in flags)))
+    events = ([("admin", e, t, job) for e, t, _, _, job in admin] + [("security", e, t, "") for e, t, _, _ in alerts]
+              + [("token", e, dt.datetime.fromisoformat(t), job) for e, t, _, _, job in tokens])
+    want = set()
+    for run, job, _, start in runs:
+        seen = sorted((t, source, e) for source, e, t, of in events
+                      if (source == "security" or job and of == job) and 0 <= (start - t).total_seconds() <= 1800)
+        want |= {(run, seq, source, e, int((start - t).total_seconds())) for seq, (t, source, e) in enumerate(seen, 1)}
+    rows = got.collect()
+    assert {(r.run_id, r.seq, r.source, r.event_id, r.seconds_before) for r in rows} == want and len(rows) == len(want)
+    # Nothing is sorted or numbered after the join that makes the pairs.
+    assert "Window" not in got._jdf.queryExecution().optimizedPlan().toString()
