@@ -279,3 +279,17 @@ def test_cleaning_twice_changes_nothing(spark, sf001):
     cols = [c for c in once.columns if not c.startswith("silver_load")]
     assert once.select(cols).exceptAll(twice.select(cols)).count() == 0
     assert twice.select(cols).exceptAll(once.select(cols)).count() == 0
+
+
+def test_advice_of_a_pair_is_plain_joined_text(spark):
+    # Made up for the test: changes with and without a user, before one failed run.
+    noon = t("2026-05-02 12:00:00")
+    runs = spark.createDataFrame([("R", "a-pipeline", "failed", noon, "e")],
+                                 "run_id string, pipeline_name string, status string, start_time timestamp, error_message string")
+    changes = spark.createDataFrame(
+        [(i, user, "config_changed", "a-pipeline", noon, True) for i, user in (("1", "%s"), ("2", None))],
+        "admin_event_id string, admin_user string, action string, target_service string, event_time timestamp, is_config_change boolean")
+    found = correlate.correlate_config_failure(runs, changes)
+    assert {r.security_event_id: r.recommendation for r in found.collect()} == {
+        i: f"Review the recent change to a-pipeline made by {user} before rerunning the job" for i, user in (("1", "%s"), ("2", "null"))}
+    assert "format_string" not in found._jdf.queryExecution().optimizedPlan().toString()
