@@ -81,10 +81,14 @@ def timeline_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.timeline_metrics(reports.incident_timeline(lay.alert_events, lay.records))
 
 
+#: Tables that the search index derives from the operational ones.
+SEARCH_INDEX = ("evidence_chunks", "question_vectors")
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every operational table."""
     lay = Layers(spark, root)
-    return metrics.table_row_counts({name: lay.feeds.table(name) for name in SCHEMAS})
+    return metrics.table_row_counts({name: lay.feeds.table(name) for name in SCHEMAS if name not in SEARCH_INDEX})
 
 
 def ingestion_audit(spark: SparkSession, root: str) -> DataFrame:
