@@ -70,3 +70,13 @@ def test_a_dense_bucket_is_dealt_to_many_parts(spark):
     assert len(sizes) == 18 * 4 and max(sizes) < 2 * 2500
     # Other buckets are neither copied nor split.
     assert a.filter("l_b <> 1").count() == 100 and b.filter("r_b <> 1").count() == 100
+
+
+def test_many_pairs_of_few_rows_are_dealt_to_several_tasks(spark, monkeypatch):
+    from tidewatch.operators import bandjoin
+    monkeypatch.setattr(bandjoin, "PAIRS_TOGETHER", 1000)
+    times = lambda name: spark.range(400).selectExpr(f"id {name}_id", f"timestamp_seconds(id * 100) {name}_time")
+    pairs = band_join(times("l"), times("r"), "l_time", "r_time", 0, 2000)
+    sizes = pairs.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == sum(min(i, 20) + 1 for i in range(400))
+    assert max(sizes) < sum(sizes) / 2

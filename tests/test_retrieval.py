@@ -95,3 +95,24 @@ def test_cells_of_several_questions_and_chunks_find_the_same(spark, monkeypatch)
     monkeypatch.setattr(grid, "CHUNKS", 50)
     monkeypatch.setattr(grid, "QUESTIONS", 15)
     assert sorted(cosine_top_k(asked, held).collect()) == sorted(whole) and len(whole) == 200
+
+
+def test_terms_beyond_the_matrix_count_as_well(spark, monkeypatch):
+    from tidewatch.operators import retrieval
+    draw = random.Random(4)
+    text = lambda n: " ".join(f"w{int(40 * draw.random() ** 2)}" for _ in range(n))
+    chunks, questions = {(f"d{i:04}", 0): text(12) for i in range(900)}, {i: text(6) for i in range(30)}
+    asked = spark.createDataFrame(list(questions.items()), "question_id long, question string")
+    held = spark.createDataFrame([(*key, t) for key, t in chunks.items()], "doc_id string, chunk_index int, chunk_text string")
+    search = retrieval._bm25
+
+    def small(k):
+        # Set where the search runs, which is another process.
+        def cell(*tables):
+            retrieval.COMMON, retrieval.TOGETHER, retrieval.EXACT = 7, 4, 3
+            return search(k)(*tables)
+        return cell
+
+    monkeypatch.setattr(retrieval, "_bm25", small)
+    found = {(r.question_id, r.rank): (r.doc_id, r.chunk_index, round(r.score, 6)) for r in bm25_top_k(asked, held).collect()}
+    assert found == bm25(questions, chunks, 5)
