@@ -95,8 +95,15 @@ def read_bronze_security_logs(spark: SparkSession, bronze: str) -> DataFrame:
     return read_batches(spark, bronze).drop(BATCH)
 
 
-def _flagged_stream(spark: SparkSession, landing: str, as_of: str, files: int) -> DataFrame:
+def _flagged_stream(spark: SparkSession, landing: str, as_of: str, files: int,
+                    label: str | None = None) -> DataFrame:
+    """Flagged security events, or only those of one ``label``.
+
+    Labels are compared as landed, so times are parsed for the events asked for alone.
+    """
     logs = landed_stream(spark, landing, "security_logs", files)
+    if label is not None:
+        logs = logs.filter(F.col("event_type") == label)
     return staging.flag_security_logs(staging.stage_security_logs(logs), as_of)
 
 
@@ -228,8 +235,8 @@ def correlations(spark: SparkSession, security_landing: str, admin_landing: str,
     cfg = correlate.config_change_rows(j2, as_of)
 
     def labelled(label: str, p: str) -> DataFrame:
-        flagged = _flagged_stream(spark, security_landing, as_of, files_per_trigger)
-        return flagged.filter(F.col("event_type") == label).select(
+        flagged = _flagged_stream(spark, security_landing, as_of, files_per_trigger, label)
+        return flagged.select(
             F.col("event_id").alias(f"{p}_id"), F.col("user_email").alias(f"{p}_user"),
             F.col("event_time").alias(f"{p}_time")).withWatermark(f"{p}_time", wm)
 
