@@ -65,6 +65,35 @@ def test_region_hops_equal_brute_force(spark):
     assert got == want
 
 
+def test_region_hops_of_odd_rows(spark):
+    at = lambda *rows: [{"event_id": i, "user_email": u, "source_ip": "10.0.0.1", "region": r, "event_type": "login_success",
+                         "event_time": f"2026-05-10 {t}"} for i, u, r, t in rows]
+    rows = at(("A", "u", "r1", "10:00:00"), ("B", "u", None, "10:01:00"), ("C", "u", "r2", "10:59:59"),
+              ("D", "u", "r1", "11:59:59"), ("E", "u", "r1", "12:00:01"), ("F", "u", "r2", "12:00:01"),
+              ("F", "u", "r2", "12:00:01"), ("G", None, "r1", "12:00:02"), ("H", "v", "r1", "12:00:02"),
+              ("I", "u", "r2", "12:09:59"), ("J", "u", "r1", "12:10:00"), ("K", "u", "r2", "25:00:00"))
+    hops = investigate.region_hops(_logs(spark, rows))
+    assert sorted((r.from_event_id, r.to_event_id, r.gap_seconds) for r in hops.collect()) == [
+        ("A", "C", 3599), ("E", "F", 0), ("I", "J", 1)]
+    assert investigate.region_hops(_logs(spark, rows[:1])).isEmpty()
+
+
+def test_region_hops_of_a_busy_user_equal_brute_force(spark):
+    # Events run on past midnight, where a day's first one follows the last of the day before.
+    rows = [r | {"user_email": "svc"} for r in _random_events(4, 900)]
+    events = sorted((r["event_time"], r["event_id"], r["region"]) for r in rows)
+    want = {(a[1], b[1]) for a, b in zip(events, events[1:]) if a[2] != b[2]}
+    for seconds in (20, 600):
+        hops = investigate.region_hops(_logs(spark, rows), bucket_seconds=seconds)
+        assert {(r.from_event_id, r.to_event_id) for r in hops.collect()} == want
+
+
+def test_region_hops_shuffle_events_once_for_each_order(spark, tmp_path):
+    _logs(spark, _random_events(5, 20)).write.parquet(f"{tmp_path}/logs")
+    plan = investigate.region_hops(spark.read.parquet(f"{tmp_path}/logs"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 2
+
+
 def test_baseline_anomalies_equal_brute_force(spark):
     rnd = random.Random(3)
     rows = []

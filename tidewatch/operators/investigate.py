region_hops: order events in buckets first, then join up the bucket edges

Symptom: region_hops shuffled 752 MB for 1.4 million events and cleaned the security feed twice.
Evidence: the last event of each 10-minute bucket came from a second pass over the feed and was copied into the six buckets after it; most buckets hold one event, so 8.1 million rows were shuffled in the last step.
Fix: one window finds the event before within each bucket. Only a bucket's first and last event, and the hops found in it, go on to a second window by user and day, which links the buckets. A busy user brings at most two linking rows for each bucket.
Effect: at 1 GB of input CPU 906 -> 472 s, shuffle 9.22 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.26 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4633 -> 1994 s, shuffle 57.48 -> 19.79 GB, spill 14.44 -> 7.38 GB, read 3.17 -> 1.58 GB, longest task 60 -> 56 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 876 -> 464 s, shuffle 8.31 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.26 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -44,22 +44,25 @@ def login_failure_bursts(logs: DataFrame, key: str = "source_ip", n: int = 10,
 def region_hops(logs: DataFrame, within: int = 3600, bucket_seconds: int = 600) -> DataFrame:
     """Consecutive events of one user in different regions less than ``within`` s apart.
 
-    Each user's events are put in order within short buckets of time.  A bucket's last
-    event is carried on to the buckets that begin at most ``within`` seconds later, where
-    the first event finds it, so a busy user's history spreads over many tasks.
+    Each user's events are put in order within short buckets of time, so a busy user's
+    history spreads over many tasks.  Then the first event of a bucket looks for the one
+    before it among the first and last events of that day's buckets, of which there are at
+    most two for each bucket however busy the user is.
     """
-    event = ["event_time", "event_id", "region", SEC]
-    rows = logs.filter(F.col("user_email").isNotNull() & F.col("region").isNotNull()).withColumn(
-        SEC, epoch_seconds("event_time")).select(
-        "user_email", F.floor(F.col(SEC) / bucket_seconds).alias(BUCKET), *event)
-    last = rows.groupBy("user_email", BUCKET).agg(F.max(F.struct(*event)).alias("_last"))
-    reach = -(-within // bucket_seconds)
-    carried = last.select("user_email", F.explode(F.sequence(F.col(BUCKET) + 1, F.col(BUCKET) + reach)).alias(BUCKET),
-                          "_last.*", F.lit(False).alias(OWN))
-    w = Window.partitionBy("user_email", BUCKET).orderBy("event_time", "event_id")
-    out = rows.withColumn(OWN, F.lit(True)).unionByName(carried).withColumn("_prev", F.lag(F.struct(*event)).over(w))
-    gap = F.col(SEC) - F.col("_prev")[SEC]
-    return out.filter(F.col(OWN) & (F.col("_prev.region") != F.col("region")) & (gap < within)).select(
+    event = ["event_time", "event_id", "region"]
+    rows = logs.filter(F.col("user_email").isNotNull() & F.col("region").isNotNull()).select(
+        "user_email", *event, F.floor(epoch_seconds("event_time") / bucket_seconds).alias(BUCKET))
+    in_bucket = Window.partitionBy("user_email", BUCKET).orderBy("event_time", "event_id")
+    before = F.lag(F.struct(*event))
+    rows = rows.withColumns({"_prev": before.over(in_bucket), "_last": F.lead(F.lit(True)).over(in_bucket).isNull()})
+    gap = epoch_seconds("event_time") - epoch_seconds("_prev.event_time")
+    hop = (F.col("_prev.region") != F.col("region")) & (gap < within)
+    # Hops within a bucket stay with it; only its first and last events meet those of other buckets.
+    edge = F.col("_prev").isNull() | F.col("_last")
+    rows = rows.filter(edge | hop).withColumn("_within", F.when(~edge, F.col(BUCKET)))
+    rows = replicate_by_time(rows, "event_time", back=within, ahead=0, bucket_seconds=max(86400, within))
+    in_day = Window.partitionBy("user_email", BUCKET, "_within").orderBy("event_time", "event_id")
+    return rows.withColumn("_prev", F.coalesce("_prev", before.over(in_day))).filter(F.col(OWN) & hop).select(
         "user_email", F.col("_prev.event_id").alias("from_event_id"),
         F.col("event_id").alias("to_event_id"), F.col("_prev.region").alias("from_region"),
         F.col("region").alias("to_region"), F.col("_prev.event_time").alias("from_time"),
