@@ -1,9 +1,11 @@
 """The corpus operators against plain versions, on small rows with odd ones among them."""
 
 import base64
+import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -14,7 +16,7 @@ from tidewatch.llm import (byte_bpe, language, mixing, ngram_lm, quality, simhas
                            token_files)
 from tidewatch.llm.bktree import BKTree
 from tidewatch.llm.components import components
-from tidewatch.llm.queries import tokenizer_file
+from tidewatch.llm.queries import byte_bpe_round_trip, tokenizer_file
 from tidewatch.llm.shared import shared_folder, utf8
 
 def by_id(df, *columns):
@@ -181,6 +183,26 @@ def test_byte_bpe(spark, docs, texts, empty, repeated):
     assert byte_bpe.encode_texts(repeated, path, chunk=64, overlap=24).count() == 8
 
 
+def test_byte_bpe_round_trip(spark, docs, texts, repeated, tmp_path):
+    def found(df, name):
+        df.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        return byte_bpe_round_trip(spark, f"{tmp_path}/{name}")
+
+    sha256 = lambda data: hashlib.sha256(data).hexdigest()
+    ids = by_id(byte_bpe.encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken")), "ids")
+    assert by_id(found(docs, "docs"), "n_tokens", "ids_sha256", "decoded_sha256") == {
+        i: (len(ids[i][0]), sha256(" ".join(map(str, ids[i][0])).encode()), sha256((t or "").encode()))
+        for i, t in texts.items()}
+    assert sorted(r.decoded_sha256 for r in found(repeated, "repeated").collect()) == sorted(
+        sha256((r.text or "").encode()) for r in repeated.collect())
+
+
+def test_id_lists_of_null_empty_and_sliced_rows():
+    ids = pa.array([[7], None, [], [1, 2], [3]], pa.list_(pa.int32()))
+    assert [*byte_bpe.id_lists(ids)] == [[7], [], [], [1, 2], [3]]
+    assert [*byte_bpe.id_lists(ids[3:])] == [[1, 2], [3]]
+
+
 def test_ordinary_long_texts_are_stitched(spark, monkeypatch):
     draw = random.Random(3)
     rows = [(i, " ".join("word" * draw.randint(1, 3) for _ in range(60 + i))) for i in range(60)]

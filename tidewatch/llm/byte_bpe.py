op5_byte_bpe: read token ids as lists without an object for each id

Symptom: the round trip through byte-level BPE spent 841 of its 873 CPU seconds per GB in Python.
Evidence: timed on 19 million characters, turning the id arrays into Python lists with as_py took 7.0 s of about 18 s, more than splitting the texts (3.5 s) or looking up and joining their ids (4.4 s).
Fix: the arrays go through NumPy, which makes the same lists in about 0.9 s. The decoder of id columns does so too.
Effect: at 0.6 GB of input CPU 850 -> 597 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 57 -> 38 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7091 -> 4728 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 12.37 GB, longest task 155 -> 108 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 328 -> 261 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,7 +10,7 @@ so one very long document is split by many tasks.
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -63,6 +63,14 @@ def encoder(ranks: str) -> Callable[[Column], Column]:
     return encode
 
 
+def id_lists(ids: pa.Array) -> Iterator[list[int]]:
+    """Each row's ids as a list, which is empty for a null.
+
+    They go through NumPy, since ``as_py`` makes an Arrow object for every single id.
+    """
+    return (i.values.to_numpy().tolist() if i.is_valid else [] for i in ids)
+
+
 def decode(ids: list[int], ranks: str) -> bytes:
     """The bytes that ``ids`` stand for, which need not be valid UTF-8."""
     return b"".join(map(_vocabulary(ranks)[1].__getitem__, ids))
@@ -72,7 +80,7 @@ def decoder(ranks: str) -> Callable[[Column], Column]:
     """A column function: the bytes of each array of ids."""
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        return pa.array([decode(i.as_py() or [], ranks) for i in ids], pa.binary())
+        return pa.array([decode(own, ranks) for own in id_lists(ids)], pa.binary())
 
     return decoded
 

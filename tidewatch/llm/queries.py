@@ -68,7 +68,7 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     @F.arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
     def digests(ids: pa.Array) -> pa.Array:
         found = []
-        for own in (i.as_py() for i in ids):
+        for own in byte_bpe.id_lists(ids):
             said = hashlib.sha256(" ".join(map(str, own)).encode()).hexdigest()
             found.append((len(own), said, hashlib.sha256(byte_bpe.decode(own, ranks)).hexdigest()))
         kinds = pa.int64(), pa.string(), pa.string()
